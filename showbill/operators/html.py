@@ -200,13 +200,7 @@ LAYOUTS = {
     "cats_cradle": {
         "card": ("div", "col-12 eventWrapper rhpSingleEvent py-4 px-0"),
         "fields": {
-            "name": [
-                (
-                    "h2",
-                    "font1by25 font1By5remMD marginBottom3PX lineHeight12 "
-                    "font1By75RemSM font1By5RemXS mt-md-0 mb-md-2",
-                )
-            ],
+            "name": [("h2", "font1by25 font1By5remMD marginBottom3PX lineHeight12 font1By75RemSM font1By5RemXS mt-md-0 mb-md-2")],
             "date": [("div", "mb-0 eventMonth singleEventDate text-uppercase")],
             "cost": [
                 ("div", "col-12 d-inline-block eventsColor eventCost pt-md-0 mt-md-0 mb-md-2"),
@@ -294,3 +288,62 @@ def ticket_price(html: str) -> str | None:
     """Stripped text at :data:`TICKET_PRICE_PATH`, or ``None`` when absent."""
     element = xpath_first(parse(html), TICKET_PRICE_PATH)
     return None if element is None else element.text().strip()
+
+
+def page_cards_batches(batches):
+    """``mapInArrow`` body: listing pages in, one row of card structs per page out.
+
+    Input columns: snapshot_id, venue_id, url, layout, venue_order, html.
+    Output: the same keys without html, plus n_cards (cards matched by the
+    layout's selector) and cards (list of card structs in document order).
+    """
+    import pyarrow as pa
+
+    card_type = pa.struct(
+        [pa.field("card_pos", pa.int32())] + [pa.field(name, pa.string()) for name in CARD_FIELDS]
+    )
+    schema = pa.schema(
+        [
+            pa.field("snapshot_id", pa.int64()),
+            pa.field("venue_id", pa.int64()),
+            pa.field("url", pa.string()),
+            pa.field("layout", pa.string()),
+            pa.field("venue_order", pa.int32()),
+            pa.field("n_cards", pa.int32()),
+            pa.field("cards", pa.list_(card_type)),
+        ]
+    )
+    for batch in batches:
+        data = batch.to_pydict()
+        all_cards = [extract_cards(layout, html) or [] for layout, html in zip(data["layout"], data["html"])]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "snapshot_id": data["snapshot_id"],
+                "venue_id": data["venue_id"],
+                "url": data["url"],
+                "layout": data["layout"],
+                "venue_order": data["venue_order"],
+                "n_cards": [len(cards) for cards in all_cards],
+                "cards": all_cards,
+            },
+            schema=schema,
+        )
+
+
+def ticket_price_batches(batches):
+    """``mapInArrow`` body: ticket pages (snapshot_id, url, html) to their price."""
+    import pyarrow as pa
+
+    schema = pa.schema(
+        [pa.field("snapshot_id", pa.int64()), pa.field("url", pa.string()), pa.field("price", pa.string())]
+    )
+    for batch in batches:
+        data = batch.to_pydict()
+        yield pa.RecordBatch.from_pydict(
+            {
+                "snapshot_id": data["snapshot_id"],
+                "url": data["url"],
+                "price": [ticket_price(html) for html in data["html"]],
+            },
+            schema=schema,
+        )
