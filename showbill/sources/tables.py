@@ -168,6 +168,13 @@ class Inputs:
     data_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def replace(self, **tables: DataFrame) -> "Inputs":
+        """A copy whose named tables are the given DataFrames (e.g. a subset of pages)."""
+        copy = Inputs(self.spark, self.data_dir)
+        copy._cache.update(self._cache)
+        copy._cache.update(tables)
+        return copy
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
