@@ -307,3 +307,87 @@ def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changed = ~F.col("old_low").eqNullSafe(F.col("new_low")) | ~F.col("old_high").eqNullSafe(F.col("new_high"))
     return paired.where(F.col("_prev").isNotNull() & changed).drop("_prev")
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+
+_FLAT_EVENT_SQL = """
+    event.name AS name,
+    event.dates."start".localDate AS date,
+    event.classifications[1].genre.name AS genre,
+    event.priceRanges[1]."min" AS low_price,
+    event.priceRanges[1]."max" AS high_price,
+    event._embedded.venues[1].name AS venue,
+    event._embedded.venues[1].city.name AS city,
+    event._embedded.venues[1].state.name AS state,
+    event._embedded.venues[1].address.line1 AS address,
+    event._embedded.venues[1].location.latitude AS lat,
+    event._embedded.venues[1].location.longitude AS lon"""
+
+_REQUEST_WHERE_SQL = """
+    country_code = 'US' AND lower(classification) = 'music' AND state_code IS NOT NULL
+    AND start_ts >= TIMESTAMPTZ '2022-10-24 00:00:00+00' AND start_ts < TIMESTAMPTZ '2023-10-24 00:00:00+00'"""
+
+FLATTEN_CATALOG_EVENTS_SQL = f"SELECT event_id,{_FLAT_EVENT_SQL}\nFROM event_catalog"
+
+SEARCH_EVENTS_SQL = f"""
+SELECT event_id, state_code, start_ts, classification FROM event_catalog
+WHERE {_REQUEST_WHERE_SQL} AND state_code = 'DC'
+"""
+
+EARLIEST_EVENTS_SQL = f"""
+SELECT state_code, CAST(rank AS INTEGER) AS rank, event_id, start_ts FROM (
+    SELECT state_code, event_id, start_ts,
+           row_number() OVER (PARTITION BY state_code ORDER BY start_ts, event_id) AS rank
+    FROM event_catalog WHERE {_REQUEST_WHERE_SQL}
+) WHERE rank <= 100
+"""
+
+CATALOG_STATE_EVENTS_SQL = f"""
+SELECT state_code, CAST(rank AS INTEGER) AS rank, event_id,{_FLAT_EVENT_SQL}
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY state_code ORDER BY start_ts, event_id) AS rank
+    FROM event_catalog WHERE {_REQUEST_WHERE_SQL} AND state_code IN ('DC', 'NC')
+) WHERE rank <= 100
+"""
+
+CATALOG_DAILY_COUNTS_SQL = """
+SELECT state_code, day, count(*) AS events, count(*) FILTER (WHERE priced) AS priced FROM (
+    SELECT state_code,
+           CAST(try_strptime(event.dates."start".localDate, '%Y-%m-%d') AS DATE) AS day,
+           event.priceRanges[1] IS NOT NULL AS priced
+    FROM event_catalog
+    WHERE lower(classification) = 'music' AND state_code IS NOT NULL
+) WHERE day IS NOT NULL
+GROUP BY state_code, day
+"""
+
+CATALOG_VENUE_COUNTS_SQL = """
+SELECT state_code, venue, count(*) AS events, count(*) FILTER (WHERE priced) AS priced,
+       min(low) AS low, max(high) AS high
+FROM (
+    SELECT state_code, event._embedded.venues[1].name AS venue,
+           event.priceRanges[1] IS NOT NULL AS priced,
+           event.priceRanges[1]."min" AS low, event.priceRanges[1]."max" AS high
+    FROM event_catalog WHERE lower(classification) = 'music'
+) GROUP BY state_code, venue
+"""
+
+CATALOG_PRICE_BANDS_SQL = f"""
+SELECT state, genre, count(*) AS events, avg(low_price) AS avg_low, avg(high_price) AS avg_high
+FROM (SELECT{_FLAT_EVENT_SQL} FROM event_catalog WHERE lower(classification) = 'music')
+GROUP BY state, genre
+"""
+
+SCAN_EVENT_RESPONSES_SQL = """
+SELECT request_id, state_code, fetched_at, status,
+       CAST(CASE WHEN status = 'ok' THEN json_array_length(body, '$._embedded.events') ELSE 0 END AS INTEGER) AS n_events
+FROM (
+    SELECT *,
+           CASE WHEN body IS NULL THEN 'null'
+                WHEN NOT json_valid(body) THEN 'corrupt'
+                WHEN coalesce(json_type(body, '$._embedded.events') <> 'ARRAY', true) THEN 'empty'
+                ELSE 'ok' END AS status
+    FROM event_responses
+)
+"""

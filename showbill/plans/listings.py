@@ -36,22 +36,40 @@ LISTING_COLUMNS = ["name", "openers", "date", "doors", "cost", "location"]
 PAGE_KEYS = ["snapshot_id", "venue_id"]
 
 
+def parse_pages_to_rows(routed: DataFrame) -> DataFrame:
+    """Parse routed listing pages into one row per page with its card ``rows``."""
+    return card_rows(parse_listing_pages(routed)).drop("cards")
+
+
 class ListingBuild:
     """Parsed listing pages of the given layouts, materialised once."""
 
-    def __init__(self, inputs: Inputs, layouts=ALL_LAYOUTS):
+    def __init__(
+        self,
+        inputs: Inputs,
+        layouts=ALL_LAYOUTS,
+        parsed_pages: DataFrame | None = None,
+        prices: DataFrame | None = None,
+    ):
+        """``parsed_pages`` and ``prices`` let a caller that already parsed the
+        pages (for example a streaming job) supply them instead of landed pages."""
         self.inputs = inputs
         self.layouts = tuple(layouts)
+        self._parsed_pages = parsed_pages
+        self._prices = prices
 
     @cached_property
     def pages(self) -> DataFrame:
         """One row per kept listing page: keys, n_cards and ``rows`` (see card_rows)."""
+        if self._parsed_pages is not None:
+            return self._parsed_pages.where(F.col("layout").isin(*self.layouts))
         routed = pg.listing_pages(self.inputs.site_pages, self.inputs.venues, self.layouts)
-        parsed = card_rows(parse_listing_pages(routed))
-        return materialize(parsed.drop("cards"))
+        return materialize(parse_pages_to_rows(routed))
 
     @cached_property
     def ticket_prices(self) -> DataFrame:
+        if self._prices is not None:
+            return self._prices
         return ticket_prices(pg.ticket_pages(self.inputs.site_pages))
 
     def kept_pages(self, layouts=None, where=None) -> DataFrame:

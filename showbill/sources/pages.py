@@ -108,3 +108,42 @@ def ticket_pages(site_pages: DataFrame) -> DataFrame:
     """Kept pages whose URL contains ``dice`` (ticket pages linked from cards)."""
     rows = site_pages.where(is_valid_fetch() & F.col("url").contains("dice"))
     return _latest(rows.select("snapshot_id", "url", "fetched_at", "html"), ["snapshot_id", "url"])
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their names; each states what the function of the same name returns.
+
+SCAN_PAGES_SQL = """
+WITH ranked AS (
+    SELECT snapshot_id, url, fetched_at, html,
+           row_number() OVER (PARTITION BY snapshot_id, url ORDER BY fetched_at DESC, html DESC) AS rn
+    FROM site_pages
+    WHERE http_status = 200 AND html IS NOT NULL AND length(html) > 0
+), counts AS (
+    SELECT snapshot_id, url, count(*) AS fetches FROM site_pages GROUP BY snapshot_id, url
+)
+SELECT r.snapshot_id, r.url, r.fetched_at, length(r.html) AS html_chars, c.fetches
+FROM ranked r JOIN counts c USING (snapshot_id, url)
+WHERE r.rn = 1
+"""
+
+FETCH_REJECTS_SQL = """
+WITH flagged AS (
+    SELECT snapshot_id, url, fetched_at, http_status,
+           (http_status = 200 AND html IS NOT NULL AND length(html) > 0) AS ok
+    FROM site_pages
+), recovered AS (
+    SELECT snapshot_id, url, bool_or(ok) AS recovered FROM flagged GROUP BY snapshot_id, url
+)
+SELECT DISTINCT f.snapshot_id, f.url, f.fetched_at, f.http_status,
+       CASE WHEN f.http_status <> 200 THEN 'status' ELSE 'empty' END AS reason,
+       r.recovered
+FROM flagged f JOIN recovered r USING (snapshot_id, url)
+WHERE NOT f.ok
+"""
+
+ROUTE_VENUES_SQL = """
+SELECT DISTINCT p.snapshot_id, p.url, v.venue_id, v.venue, v.layout, v.venue_order
+FROM site_pages p JOIN venues v ON p.url = v.url
+WHERE p.http_status = 200 AND p.html IS NOT NULL AND length(p.html) > 0
+"""

@@ -81,3 +81,51 @@ def collect_related(related_responses: DataFrame) -> DataFrame:
     answers = related_answers(related_responses)
     names = F.transform("items", lambda r: r["name"])
     return answers.select("artist_id", names.alias("rel_names"), F.size("items").cast("int").alias("n_related"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+
+ARTIST_SEARCH_HITS_SQL = """
+WITH parsable AS (
+    SELECT query, searched_at, body FROM search_responses WHERE json_valid(body)
+), latest AS (
+    SELECT query, body,
+           row_number() OVER (PARTITION BY query ORDER BY searched_at DESC, body DESC) AS rn
+    FROM parsable
+), items AS (
+    SELECT query,
+           CASE WHEN json_type(body, '$.artists.items') = 'ARRAY'
+                THEN from_json(json_extract(body, '$.artists.items'),
+                               '[{"id": "VARCHAR", "name": "VARCHAR", "genres": ["VARCHAR"]}]') END AS hits
+    FROM latest WHERE rn = 1
+)
+SELECT query, CAST(i - 1 AS INTEGER) AS hit_pos, hits[i].id AS artist_id, hits[i].name AS artist_name,
+       hits[i].genres AS genres
+FROM items, range(1, len(hits) + 1) AS t(i)
+"""
+
+RELATED_LATEST_SQL = """
+WITH usable AS (
+    SELECT artist_id, fetched_at, body FROM related_responses
+    WHERE json_valid(body) AND json_type(body, '$.artists') = 'ARRAY'
+), latest AS (
+    SELECT artist_id, body,
+           row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM usable
+)
+SELECT artist_id,
+       from_json(json_extract(body, '$.artists'), '[{"id": "VARCHAR", "name": "VARCHAR"}]') AS rel
+FROM latest WHERE rn = 1
+"""
+
+ARTIST_RELATED_EDGES_SQL = f"""
+WITH answers AS ({RELATED_LATEST_SQL})
+SELECT artist_id, CAST(i - 1 AS INTEGER) AS rel_pos, rel[i].id AS rel_id, rel[i].name AS rel_name
+FROM answers, range(1, len(rel) + 1) AS t(i)
+"""
+
+COLLECT_RELATED_SQL = f"""
+WITH answers AS ({RELATED_LATEST_SQL})
+SELECT artist_id, list_transform(rel, lambda r: r.name) AS rel_names, CAST(len(rel) AS INTEGER) AS n_related
+FROM answers
+"""
