@@ -17,5 +17,28 @@ from pyspark.sql import DataFrame
 def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Writing checkpoint files recomputes the plan unless it is cached, so
+        # cache for the duration of the checkpoint; the result then reads the
+        # checkpoint files and the cache is released.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class IterationState:
+    """Per-round state of an iterative algorithm (graph labels, scores).
+
+    Every round's result goes through :func:`materialize`: with a shared
+    checkpoint folder it is checkpointed, which resets the logical plan to a
+    scan of the saved result.  Merely caching would keep the whole chain of
+    rounds in the plan, and Catalyst re-analyses that chain every round.
+    """
+
+    def __init__(self):
+        self.round = 0
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        self.round += 1
+        return materialize(df)

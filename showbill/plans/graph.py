@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.operators.reuse import materialize
+from showbill.operators.reuse import IterationState, materialize
 from showbill.plans.analytics import seed_artist
 from showbill.plans.listings import ListingBuild
 from showbill.sources import responses as rs
@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    labels = materialize(vertices.withColumn("label", F.col("id")))
+    state = IterationState()
+    labels = state.advance(vertices.withColumn("label", F.col("id")))
     while True:
         offered = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
@@ -69,10 +70,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         jumped = lowest.join(parent, lowest["label"] == parent["pid"], "left").select(
             "id", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        updated = materialize(jumped)
-        moved = updated.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = updated
-        if moved == 0:
+        previous = labels.withColumnRenamed("label", "old")
+        moved_flags = jumped.join(previous, "id").select("id", "label", (F.col("label") != F.col("old")).alias("moved"))
+        updated = state.advance(moved_flags)
+        labels = updated.select("id", "label")
+        if updated.where(F.col("moved")).isEmpty():
             return labels
 
 
@@ -87,32 +89,35 @@ def link_rank(edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: floa
 
     Duplicate edges and self-links are removed; every vertex starts at 1/N;
     each step gives (1 - d)/N + d * (inbound share + dangling mass / N).
+    The vertex table carries a ``dangling`` flag, so the dangling mass of a
+    round is a plain filtered sum over the round's scores.
     """
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    links = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    weighted = materialize(links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     vertices = materialize(
-        edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+        ends.join(out_degree.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left").select(
+            "id", F.coalesce("dangling", F.lit(True)).alias("dangling")
+        )
     )
     n = vertices.count()
-    if n == 0:
-        return vertices.withColumn("score", F.lit(0.0))
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = materialize(links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_out = out_degree.select(F.col("src").alias("id"))
-    scores = materialize(vertices.withColumn("score", F.lit(1.0 / n)))
-    for _ in range(iterations):
-        dangling = scores.join(has_out, "id", "left_anti").agg(F.sum("score")).first()[0] or 0.0
+    state = IterationState()
+    scores = state.advance(vertices.withColumn("score", F.lit(1.0 / n) if n else F.lit(0.0)))
+    for _ in range(iterations if n else 0):
+        dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
         inbound = (
-            weighted.join(scores, weighted["src"] == scores["id"])
+            weighted.join(scores.select("id", "score"), weighted["src"] == scores["id"])
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("w")).alias("share"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        scores = materialize(
+        scores = state.advance(
             vertices.join(inbound, vertices["id"] == inbound["dst"], "left").select(
-                "id", (F.lit(base) + damping * F.coalesce("share", F.lit(0.0))).alias("score")
+                "id", "dangling", (F.lit(base) + damping * F.coalesce("share", F.lit(0.0))).alias("score")
             )
         )
-    return scores
+    return scores.select("id", "score")
 
 
 def related_rank(spark: SparkSession, data_dir: str) -> DataFrame:
