@@ -288,11 +288,15 @@ def ticketed_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_event_versions(events)
 
 
-def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successive sightings of an event id whose first price range changed."""
-    events = response_events(Inputs(spark, data_dir).event_responses).where(
-        (F.size("errors") == 0) & F.col("id").isNotNull()
-    )
+def event_price_changes(responses: DataFrame) -> DataFrame:
+    """Consecutive sightings of an event id whose first price range differs.
+
+    Sightings of an id are ordered by fetch time, request and position; a
+    NULL price differs from a number and two NULLs are equal.  The window is
+    partitioned by event id, whose sightings are bounded by the responses
+    that contain the event.
+    """
+    events = response_events(responses).where((F.size("errors") == 0) & F.col("id").isNotNull())
     order = Window.partitionBy("id").orderBy("fetched_at", "request_id", "event_pos")
     paired = events.select(
         "id",
@@ -309,6 +313,11 @@ def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.where(F.col("_prev").isNotNull() & changed).drop("_prev")
 
 
+def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive sightings of an event id whose first price range changed."""
+    return event_price_changes(Inputs(spark, data_dir).event_responses)
+
+
 # Reference SQL (DuckDB dialect) over the landed tables registered as views.
 
 _FLAT_EVENT_SQL = """

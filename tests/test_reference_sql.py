@@ -35,8 +35,6 @@ CASES = {
 def _value(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,15 +43,13 @@ def _value(v):
         return v.isoformat()
     if isinstance(v, float):
         return round(v, 9)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_value(x) for x in v)
     return v
 
 
-def _rows(pdf):
-    return sorted((tuple(_value(v) for v in row) for row in pdf.itertuples(index=False)), key=repr)
+def _rows(rows):
+    return sorted((tuple(_value(v) for v in row) for row in rows), key=repr)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -72,7 +68,7 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, folder, duck, name):
     query, sql = CASES[name]
-    got = query(spark, folder).toPandas()
-    want = duck.execute(sql).fetchdf()
-    assert list(got.columns) == list(want.columns)
-    assert _rows(got) == _rows(want)
+    got = query(spark, folder)
+    result = duck.execute(sql)
+    assert got.columns == [d[0] for d in result.description]
+    assert _rows(got.collect()) == _rows(result.fetchall())
