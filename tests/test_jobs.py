@@ -49,18 +49,18 @@ def test_metro_job_writes_tables_and_exports(spark, small_dir, metro):
     written = spark.read.parquet(paths["shows"])
     assert written.count() == metro.count()
     exported = read_csv_export(spark, paths["shows_csv"], SHOW_EXPORT_COLUMNS)
-    got = sorted((r.row_index, r.name, r.cost, r.clean_date, r.indie) for r in exported.collect())
-    want = sorted(
+    got = sorted(((r.row_index, r.name, r.cost, r.clean_date, r.indie) for r in exported.collect()), key=repr)
+    want = sorted((
         (str(r.row_index), r.name, r.cost, r.clean_date and r.clean_date.isoformat(), str(r.indie).lower())
         for r in metro.collect()
-    )
+    ), key=repr)
     assert got == want
     top = read_csv_export(spark, paths["top_shows_csv"], SHOW_EXPORT_COLUMNS)
     assert top.count() == shows.top_shows_of(metro).count()
 
 
 def _history_rows(spark, path):
-    return sorted(tuple(r) for r in jobs.show_history(spark, path).collect())
+    return sorted((tuple(r) for r in jobs.show_history(spark, path).collect()), key=repr)
 
 
 def test_history_merge_is_idempotent_and_order_free(spark, metro):
@@ -105,6 +105,6 @@ def test_incremental_runs_over_growing_prefixes_equal_full_rebuild(spark, small_
         jobs.run_incremental_metro(prefix, state, run_id=run + 1)
     # A repeated run with nothing new changes nothing.
     jobs.run_incremental_metro(inputs, state, run_id=10)
-    got = sorted(tuple(r) for r in jobs.incremental_shows(spark, state).collect())
+    got = sorted((tuple(r) for r in jobs.incremental_shows(spark, state).collect()), key=repr)
     full = shows.metro_shows_df(ListingBuild(inputs, METRO_LAYOUTS)).select(*jobs.INCREMENTAL_COLUMNS)
-    assert got == sorted(tuple(r) for r in full.collect())
+    assert got == sorted((tuple(r) for r in full.collect()), key=repr)
