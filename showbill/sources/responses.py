@@ -15,22 +15,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEARCH_ITEMS = "array<struct<id:string,name:string,genres:array<string>>>"
-RELATED_ITEMS = "array<struct<id:string,name:string>>"
-
 
 def _variant(col: str) -> Column:
     return F.try_parse_json(F.col(col))
 
 
+def _field(element: Column, name: str, type_: str = "string") -> Column:
+    return F.try_variant_get(element, f"$.{name}", type_)
+
+
 def search_items(body: str = "body") -> Column:
-    """``artists.items`` of a search body as ranked structs; NULL if absent."""
-    return F.try_variant_get(_variant(body), "$.artists.items", SEARCH_ITEMS)
+    """``artists.items`` of a search body as ranked structs (id, name, genres).
+
+    NULL when the body does not parse or has no ``artists.items`` list; a
+    field of the wrong type is NULL on its own without hiding the hit.
+    """
+    items = F.try_variant_get(_variant(body), "$.artists.items", "array<variant>")
+    return F.transform(
+        items,
+        lambda e: F.struct(
+            _field(e, "id").alias("id"),
+            _field(e, "name").alias("name"),
+            _field(e, "genres", "array<string>").alias("genres"),
+        ),
+    )
 
 
 def related_items(body: str = "body") -> Column:
-    """``artists`` of a related-artists body; NULL for error or malformed bodies."""
-    return F.try_variant_get(_variant(body), "$.artists", RELATED_ITEMS)
+    """``artists`` of a related-artists body as (id, name) structs; NULL for
+    error objects and malformed bodies."""
+    items = F.try_variant_get(_variant(body), "$.artists", "array<variant>")
+    return F.transform(items, lambda e: F.struct(_field(e, "id").alias("id"), _field(e, "name").alias("name")))
 
 
 def _latest(rows: DataFrame, key: str, time_col: str) -> DataFrame:
