@@ -138,7 +138,8 @@ def merge_show_history(shows: DataFrame, history_path: str) -> None:
 
 def show_history(spark: SparkSession, history_path: str) -> DataFrame:
     """Summary per show key: first and last snapshot, times seen, latest price."""
-    sightings = spark.read.parquet(history_path)
+    # Partition discovery infers a narrower type; snapshot ids are bigint.
+    sightings = spark.read.parquet(history_path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
     latest = F.max(F.struct("snapshot_id", (-F.col("card_pos")).alias("neg_pos"), "cost", "clean_cost"))
     summary = sightings.groupBy(*HISTORY_KEY).agg(
         F.min("snapshot_id").alias("first_snapshot"),
@@ -167,7 +168,7 @@ INCREMENTAL_COLUMNS = ["snapshot_id", "venue_id", "card_pos", "row_index", "name
 def _latest_marks(spark: SparkSession, marks_path: str) -> DataFrame | None:
     if not _exists(spark, marks_path):
         return None
-    marks = spark.read.parquet(marks_path)
+    marks = spark.read.parquet(marks_path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
     newest = marks.agg(F.max("run").alias("run"))
     return marks.join(newest, "run").drop("run")
 
@@ -226,7 +227,9 @@ def run_incremental_metro(inputs: Inputs, state_dir: str, run_id: int | None = N
 def incremental_shows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current metro shows table kept by :func:`run_incremental_metro`."""
     marks = _latest_marks(spark, os.path.join(state_dir, "marks"))
-    shows = spark.read.parquet(os.path.join(state_dir, "shows"))
+    shows = spark.read.parquet(os.path.join(state_dir, "shows")).withColumn(
+        "snapshot_id", F.col("snapshot_id").cast("bigint")
+    )
     current = shows.join(marks.select("snapshot_id", "built_by"), ["snapshot_id", "built_by"])
     return current.select(*INCREMENTAL_COLUMNS)
 
