@@ -7,12 +7,11 @@ are joined per artist, not per listing), then every listing is left-joined to
 its profile on the name.
 
 That listing-to-profile join is the one place a hot key matters: a few acts
-appear on a large share of all cards.  The join is an equi-join on the name,
-so Spark either broadcasts the profile table when its measured size is under
-the session threshold, or plans a sort-merge join whose skewed name
-partitions adaptive execution splits across tasks at run time
-(``spark.sql.adaptive.skewJoin.enabled``); a left outer join can split its
-left (listing) side, which is the side that is skewed.
+appear on a large share of all cards.  It goes through
+:func:`showbill.operators.joins.split_hot_left_join`: names with very many
+listing rows are joined to a broadcast of just their profiles (a bounded
+set), every other name takes an ordinary join, which Spark broadcasts when
+the profile table is small and shuffles otherwise.
 
 Two match rules exist.  ``exact``: the first hit's name equals the listing
 name.  ``ci``: the names agree ignoring case and the name is not empty.
@@ -24,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showbill.operators.joins import HOT_KEY_ROWS, split_hot_left_join
 from showbill.sources.responses import related_answers, search_answers
 
 MATCH_RULES = ("exact", "ci")
@@ -59,7 +59,9 @@ def artist_profiles(search_responses: DataFrame, related_responses: DataFrame) -
     )
 
 
-def attach_artists(listings: DataFrame, profiles: DataFrame, rule: str, name_col: str = "name") -> DataFrame:
+def attach_artists(
+    listings: DataFrame, profiles: DataFrame, rule: str, name_col: str = "name", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Left-join listings to profiles and add the enrichment columns.
 
     Adds artist_id (NULL when unmatched), matched, genres (NULL when
@@ -77,7 +79,7 @@ def attach_artists(listings: DataFrame, profiles: DataFrame, rule: str, name_col
         F.col("genres").alias("_genres"),
         F.coalesce("rel_names", F.array().cast("array<string>")).alias("_rel"),
     )
-    joined = listings.join(side, F.col(name_col) == F.col("_query"), "left")
+    joined = split_hot_left_join(listings, side, name_col, "_query", hot_rows=hot_rows)
     matched = F.col("_artist_id").isNotNull()
     rel = F.col("_rel")
     return joined.select(

@@ -1,0 +1,59 @@
+"""Equi-joins that stay balanced when one key holds a large share of rows.
+
+``split_hot_left_join`` joins a large table to a lookup table that is unique
+on its key.  Keys of the large side with at least ``hot_rows`` rows are found
+first by a top-k aggregate (pre-aggregated on the map side, so it is cheap)
+and capped at ``max_hot`` keys, which bounds the size of everything that is
+broadcast:
+
+* rows with a hot key are joined to a broadcast of just those keys' lookup
+  rows (at most ``max_hot`` rows, since the lookup is unique per key), so a
+  hot key never funnels into one task;
+* all other rows take an ordinary join, which Spark plans as a broadcast when
+  the lookup table's measured size allows and as a shuffle join otherwise —
+  now free of the hot keys.
+
+The result is exact: every large-side row appears once, with its match or
+NULLs.  The large side is read twice (counts, then the join), so callers pass
+a materialised DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key with this many rows on the large side is joined by broadcast.
+HOT_KEY_ROWS = 100_000
+# At most this many hot keys are handled that way (bounds the broadcast).
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """The (at most ``max_hot``) non-NULL keys of ``big`` with ``hot_rows`` or more rows."""
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n"), F.asc(key)).limit(max_hot).select(key)
+
+
+def split_hot_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``big LEFT JOIN small ON big_key = small_key`` with hot keys split out.
+
+    ``small`` must be unique on ``small_key``; the output has ``big``'s
+    columns followed by ``small``'s.
+    """
+    hot = hot_keys(big, big_key, hot_rows, max_hot).select(F.col(big_key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    flagged = big.join(F.broadcast(hot), F.col(big_key) == F.col("_hot_key"), "left").drop("_hot_key")
+    is_hot: Column = F.coalesce(F.col("_hot"), F.lit(False))
+    cond = F.col(big_key) == F.col(small_key)
+
+    cold = flagged.where(~is_hot).drop("_hot").join(small, cond, "left")
+    hot_lookup = small.join(F.broadcast(hot), F.col(small_key) == F.col("_hot_key"), "left_semi")
+    warm = flagged.where(is_hot).drop("_hot").join(F.broadcast(hot_lookup), cond, "left")
+    return cold.unionByName(warm)

@@ -111,17 +111,25 @@ class ListingBuild:
         return rows
 
     def _with_ticket_cost(self, rows: DataFrame) -> DataFrame:
+        """Fill songbyrd cost from the linked ticket page of the same snapshot.
+
+        Rows without a ``dice`` link get a join key no ticket page can have
+        (it starts with a NUL character and names the row itself), so they
+        spread evenly over the shuffle instead of meeting on a NULL key.
+        """
         prices = self.ticket_prices.select(
             F.col("snapshot_id").alias("_t_snapshot"), F.col("url").alias("_t_url"), "price"
         )
         linked = (F.col("layout") == "songbyrd") & F.col("ticket_url").contains("dice")
-        joined = rows.join(
+        unmatched = F.concat_ws("/", F.lit("\u0000"), "snapshot_id", "venue_id", "card_pos")
+        keyed = rows.withColumn("_t_key", F.when(linked, F.col("ticket_url")).otherwise(unmatched))
+        joined = keyed.join(
             prices,
-            (F.col("snapshot_id") == F.col("_t_snapshot")) & (F.col("ticket_url") == F.col("_t_url")) & linked,
+            (F.col("snapshot_id") == F.col("_t_snapshot")) & (F.col("_t_key") == F.col("_t_url")),
             "left",
         )
         cost = F.when(F.col("layout") == "songbyrd", F.col("price")).otherwise(F.col("cost"))
-        return joined.withColumn("cost", cost).drop("_t_snapshot", "_t_url", "price")
+        return joined.withColumn("cost", cost).drop("_t_snapshot", "_t_url", "_t_key", "price")
 
     def rejects(self) -> DataFrame:
         """Counted cards lacking a required field, with every reason."""

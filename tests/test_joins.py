@@ -1,0 +1,27 @@
+"""The hot-key split join returns exactly the rows of a plain left join."""
+
+from __future__ import annotations
+
+from showbill.operators.joins import hot_keys, split_hot_left_join
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_split_join_equals_plain_left_join(spark):
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(60)] + [(100, None), (101, "missing")],
+        "id int, name string",
+    )
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "q string, v int")
+    plain = big.join(small, big["name"] == small["q"], "left")
+    for threshold in (1, 5, 1000):
+        split = split_hot_left_join(big, small, "name", "q", hot_rows=threshold)
+        assert _rows(split.select("id", "name", "q", "v")) == _rows(plain.select("id", "name", "q", "v"))
+
+
+def test_hot_keys_are_bounded(spark):
+    big = spark.createDataFrame([(f"k{i % 10}",) for i in range(1000)], "name string")
+    assert hot_keys(big, "name", hot_rows=50, max_hot=3).count() == 3
+    assert hot_keys(big, "name", hot_rows=1000).count() == 0

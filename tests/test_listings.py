@@ -226,3 +226,11 @@ def test_cradle_shows_drop_sold_out_and_renumber(inputs):
     rows = sh.cradle_shows_df(ListingBuild(inputs, ("cats_cradle",))).collect()
     got = {r.card_pos: (r.row_index, r.advanced_cost, r.dayof_cost, r.rel_artists) for r in rows}
     assert got == {0: (0, "$20", "$25", [f"Rel {i}" for i in range(7)]), 2: (1, ":", "$25", None)}
+
+
+def test_enrichment_is_the_same_when_every_name_is_hot(inputs):
+    build = ListingBuild(inputs)
+    profiles = artist_profiles(inputs.search_responses, inputs.related_responses)
+    default = attach_artists(build.listings(), profiles, "ci").collect()
+    all_hot = attach_artists(build.listings(), profiles, "ci", hot_rows=1).collect()
+    assert sorted(map(repr, default)) == sorted(map(repr, all_hot))
