@@ -53,6 +53,12 @@ def run_metro_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
     return paths
 
 
+CLUB930_EXPORT_COLUMNS = ["row_index", "name", "openers", "date", "doors", "cost", "genres", "rel_artists"]
+CRADLE_EXPORT_COLUMNS = [
+    "row_index", "name", "date", "cost", "location", "advanced_cost", "dayof_cost", "genres", "rel_artists",
+]
+
+
 def run_club930_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
     """Write nine_thirty shows, their rejects and a CSV export."""
     spark = inputs.spark
@@ -64,11 +70,7 @@ def run_club930_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
     paths = {name: os.path.join(out_dir, name) for name in ("shows", "rejects", "shows_csv")}
     write_table(table, paths["shows"])
     write_table(build.rejects(), paths["rejects"])
-    export_csv(
-        spark.read.parquet(paths["shows"]),
-        paths["shows_csv"],
-        ["row_index", "name", "openers", "date", "doors", "cost", "genres", "rel_artists"],
-    )
+    export_csv(spark.read.parquet(paths["shows"]), paths["shows_csv"], CLUB930_EXPORT_COLUMNS)
     return paths
 
 
@@ -79,11 +81,7 @@ def run_cradle_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
     paths = {name: os.path.join(out_dir, name) for name in ("shows", "rejects", "shows_csv")}
     write_table(sh.cradle_shows_df(build), paths["shows"])
     write_table(build.rejects(), paths["rejects"])
-    export_csv(
-        spark.read.parquet(paths["shows"]),
-        paths["shows_csv"],
-        ["row_index", "name", "date", "cost", "location", "advanced_cost", "dayof_cost", "genres", "rel_artists"],
-    )
+    export_csv(spark.read.parquet(paths["shows"]), paths["shows_csv"], CRADLE_EXPORT_COLUMNS)
     return paths
 
 
@@ -104,6 +102,25 @@ def shows_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_export(spark, paths["shows_csv"], SHOW_EXPORT_COLUMNS)
 
 
+def top_shows_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows of interest written as a CSV folder (with their metro row_index), read back."""
+    out = new_run_folder(spark, "top-shows-csv")
+    paths = run_metro_job(Inputs(spark, data_dir), out)
+    return read_csv_export(spark, paths["top_shows_csv"], SHOW_EXPORT_COLUMNS)
+
+
+def club930_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """nine_thirty shows written as a CSV folder, read back as text columns."""
+    paths = run_club930_job(Inputs(spark, data_dir), new_run_folder(spark, "club930-csv"))
+    return read_csv_export(spark, paths["shows_csv"], CLUB930_EXPORT_COLUMNS)
+
+
+def cradle_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cats_cradle shows written as a CSV folder, read back as text columns."""
+    paths = run_cradle_job(Inputs(spark, data_dir), new_run_folder(spark, "cradle-csv"))
+    return read_csv_export(spark, paths["shows_csv"], CRADLE_EXPORT_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Show history: sightings per snapshot, merged idempotently
 
