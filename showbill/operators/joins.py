@@ -15,7 +15,7 @@ broadcast:
 
 The result is exact: every large-side row appears once, with its match or
 NULLs.  The large side is read twice (counts, then the join), so callers pass
-a materialised DataFrame.
+a DataFrame that is cheap to recompute or materialised.
 """
 
 from __future__ import annotations
@@ -46,14 +46,15 @@ def split_hot_left_join(
     """``big LEFT JOIN small ON big_key = small_key`` with hot keys split out.
 
     ``small`` must be unique on ``small_key``; the output has ``big``'s
-    columns followed by ``small``'s.
+    columns followed by ``small``'s.  The hot keys (at most ``max_hot`` of
+    them) are fetched to the driver first; with none, this is a plain join.
     """
-    hot = hot_keys(big, big_key, hot_rows, max_hot).select(F.col(big_key).alias("_hot_key"), F.lit(True).alias("_hot"))
-    flagged = big.join(F.broadcast(hot), F.col(big_key) == F.col("_hot_key"), "left").drop("_hot_key")
-    is_hot: Column = F.coalesce(F.col("_hot"), F.lit(False))
+    found = [row[0] for row in hot_keys(big, big_key, hot_rows, max_hot).collect()]
     cond = F.col(big_key) == F.col(small_key)
-
-    cold = flagged.where(~is_hot).drop("_hot").join(small, cond, "left")
-    hot_lookup = small.join(F.broadcast(hot), F.col(small_key) == F.col("_hot_key"), "left_semi")
-    warm = flagged.where(is_hot).drop("_hot").join(F.broadcast(hot_lookup), cond, "left")
+    if not found:
+        return big.join(small, cond, "left")
+    is_hot: Column = F.coalesce(F.col(big_key).isin(found), F.lit(False))
+    cold = big.where(~is_hot).join(small, cond, "left")
+    hot_lookup = small.where(F.col(small_key).isin(found))
+    warm = big.where(is_hot).join(F.broadcast(hot_lookup), cond, "left")
     return cold.unionByName(warm)
