@@ -21,6 +21,9 @@ from pyspark.sql import SparkSession
 # Listing pages average about 50 KB; 256 rows per Arrow batch keeps one batch
 # near 12 MB in the Python worker instead of the default 10,000 rows (~500 MB).
 ARROW_BATCH_ROWS = 256
+# A batch is also cut at this many bytes, so a few very large pages never make
+# one oversized batch.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def tuned_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -33,6 +36,7 @@ def tuned_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(ARROW_BATCH_ROWS),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
