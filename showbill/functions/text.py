@@ -10,6 +10,8 @@ produced a text sentinel, the result here is NULL.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,47 @@ GENRE_TERMS = ("indie", "alt", "alternative")
 SHOW_YEAR = 2023
 
 
+@dataclass(frozen=True)
+class Corrections:
+    """Opt-in fixes of the historical cleaning rules; all off by default.
+
+    * ``three_letter_weekdays`` — black_cat weekday labels get three letters
+      (``Tue``), so the "not on Tuesday" filter applies to them too;
+    * ``first_number_price`` — the listing price is the first number anywhere
+      in the price text (``From $15`` is 15, ``$20-$25`` is 20, ``$1,015`` is
+      1015) instead of the first word only;
+    * ``plain_related_slice`` — up to five related artists instead of five or
+      none;
+    * ``skip_show_text_carry`` — a black_cat card without its own show text
+      gets no cost or doors instead of the previous card's;
+    * ``phrases_first`` — dc9 phrases are removed before punctuation, so
+      ``(FINAL SHOW)`` is removed; ``keep_letters`` keeps accented letters;
+    * ``strip_before_match`` — names are stripped of surrounding white space
+      before the artist lookup, so a cut name's trailing space does not
+      prevent a match;
+    * ``first_currency_amount`` — the cats_cradle advance price is the first
+      ``$`` amount of the text and the day-of price the second (the first
+      when there is only one).
+    """
+
+    three_letter_weekdays: bool = False
+    first_number_price: bool = False
+    plain_related_slice: bool = False
+    skip_show_text_carry: bool = False
+    phrases_first: bool = False
+    keep_letters: bool = False
+    strip_before_match: bool = False
+    first_currency_amount: bool = False
+
+
+AS_PUBLISHED = Corrections()
+
+# A first number, allowing thousands separators and a fraction.
+_FIRST_NUMBER = r"(\d{1,3}(?:,\d{3})+(?:\.\d+)?|\d+(?:\.\d+)?)"
+# A first dollar amount, as written.
+_FIRST_AMOUNT = r"\$\s*\d+(?:,\d{3})*(?:\.\d+)?"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,16 +87,24 @@ def parse_decimal(x) -> Column:
     return F.when(number != "", number.try_cast("double"))
 
 
-def clean_name(x, *phrases: str) -> Column:
+def clean_name(x, *phrases: str, fix: Corrections = AS_PUBLISHED) -> Column:
     """Clean an act line.
 
     Deletes every character other than ASCII letters, digits, white space and
     ``:``; then deletes each phrase in turn; then trailing spaces and tabs;
-    then cuts at the first ``:`` unless it is the first character.
+    then cuts at the first ``:`` unless it is the first character.  With
+    ``fix.phrases_first`` the phrases go first; with ``fix.keep_letters`` all
+    letters (not only ASCII) are kept.
     """
-    kept = F.regexp_replace(_col(x), r"(?U)[^a-zA-Z\d\s:]", "")
-    for phrase in phrases:
-        kept = F.replace(kept, F.lit(phrase), F.lit(""))
+    allowed = r"(?U)[^\p{L}\d\s:]" if fix.keep_letters else r"(?U)[^a-zA-Z\d\s:]"
+    kept = _col(x)
+    if fix.phrases_first:
+        for phrase in phrases:
+            kept = F.replace(kept, F.lit(phrase), F.lit(""))
+    kept = F.regexp_replace(kept, allowed, "")
+    if not fix.phrases_first:
+        for phrase in phrases:
+            kept = F.replace(kept, F.lit(phrase), F.lit(""))
     trimmed = F.regexp_replace(kept, r"[ \t]+$", "")
     return F.regexp_replace(trimmed, r"(?s)^([^:]+):.*", "$1")
 
@@ -89,8 +140,14 @@ def split_doors_cost(x) -> Column:
     return F.struct(cost.alias("cost"), doors.alias("doors"))
 
 
-def clean_cost(x) -> Column:
-    """Price of a listing: drop ``$`` and ``From``, parse the first word."""
+def clean_cost(x, fix: Corrections = AS_PUBLISHED) -> Column:
+    """Price of a listing: drop ``$`` and ``From``, parse the first word.
+
+    With ``fix.first_number_price`` the first number anywhere is the price.
+    """
+    if fix.first_number_price:
+        number = F.regexp_extract(_col(x), _FIRST_NUMBER, 1)
+        return F.when(number != "", F.replace(number, F.lit(","), F.lit("")).try_cast("double"))
     token = F.substring_index(F.replace(F.replace(_col(x), F.lit("$"), F.lit("")), F.lit("From"), F.lit("")), " ", 1)
     return parse_decimal(token)
 
@@ -101,19 +158,24 @@ def _price_cut(text: Column) -> Column:
     return F.when(slash > 1, slash).when(comma > 1, comma)
 
 
-def advance_cost(x) -> Column:
+def advance_cost(x, fix: Corrections = AS_PUBLISHED) -> Column:
     """Advance price token: first run without letters, ``-`` or white space
     in the text before the first ``/`` (else ``,``) that is not leading."""
     text = _col(x)
+    if fix.first_currency_amount:
+        return F.nullif(F.regexp_extract(text, _FIRST_AMOUNT, 0), F.lit(""))
     cut = _price_cut(text)
     head = F.coalesce(F.left(text, cut - 1), text)
     return F.nullif(F.regexp_extract(head, r"(?U)[^a-zA-Z\s-]+", 0), F.lit(""))
 
 
-def dayof_cost(x) -> Column:
+def dayof_cost(x, fix: Corrections = AS_PUBLISHED) -> Column:
     """Day-of price token: as :func:`advance_cost` on the text after the cut,
     also excluding ``:``."""
     text = _col(x)
+    if fix.first_currency_amount:
+        amounts = F.regexp_extract_all(text, F.lit(_FIRST_AMOUNT), 0)
+        return F.coalesce(F.get(amounts, 1), F.get(amounts, 0))
     cut = _price_cut(text)
     tail = F.coalesce(F.substring(text, cut + 1, 1 << 30), text)
     return F.nullif(F.regexp_extract(tail, r"(?U)[^a-zA-Z:\s-]+", 0), F.lit(""))
@@ -163,15 +225,18 @@ def clean_date(x, layout, year: int = SHOW_YEAR) -> Column:
     )
 
 
-def weekday_label(x, layout) -> Column:
-    """Weekday as the page writes it, by layout (not the calendar weekday)."""
+def weekday_label(x, layout, fix: Corrections = AS_PUBLISHED) -> Column:
+    """Weekday as the page writes it, by layout (not the calendar weekday).
+
+    black_cat labels have two letters unless ``fix.three_letter_weekdays``.
+    """
     text, lay = _col(x), _col(layout)
     packed = F.replace(text, F.lit(" "), F.lit(""))
     words = _exact_parts(text, " ", 3)
     lines = _exact_parts(text, "\n", 3)
     return (
         F.when(lay == "nine_thirty", F.left(packed, F.lit(3)))
-        .when(lay == "black_cat", F.left(F.get(words, 0), F.lit(2)))
+        .when(lay == "black_cat", F.left(F.get(words, 0), F.lit(3 if fix.three_letter_weekdays else 2)))
         .when(lay == "dc9", F.get(words, 0))
         .when(lay == "songbyrd", F.get(lines, 0))
     )

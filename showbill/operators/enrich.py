@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showbill.functions.text import AS_PUBLISHED, Corrections, strip_text
 from showbill.operators.joins import HOT_KEY_ROWS, split_hot_left_join
 from showbill.sources.responses import related_answers, search_answers
 
@@ -60,7 +61,12 @@ def artist_profiles(search_responses: DataFrame, related_responses: DataFrame) -
 
 
 def attach_artists(
-    listings: DataFrame, profiles: DataFrame, rule: str, name_col: str = "name", hot_rows: int = HOT_KEY_ROWS
+    listings: DataFrame,
+    profiles: DataFrame,
+    rule: str,
+    name_col: str = "name",
+    hot_rows: int = HOT_KEY_ROWS,
+    fix: Corrections = AS_PUBLISHED,
 ) -> DataFrame:
     """Left-join listings to profiles and add the enrichment columns.
 
@@ -68,7 +74,9 @@ def attach_artists(
     unmatched), rel_top (first five related names, or empty when fewer than
     five exist; NULL when unmatched) and rel_all (every related name, empty
     when none; NULL when unmatched).  Row count is unchanged: profiles are
-    unique per query.
+    unique per query.  With ``fix.strip_before_match`` the name is stripped
+    before the lookup; with ``fix.plain_related_slice`` rel_top holds up to
+    five names instead of five or none.
     """
     if rule not in MATCH_RULES:
         raise ValueError(f"unknown match rule {rule!r}; expected one of {MATCH_RULES}")
@@ -79,14 +87,19 @@ def attach_artists(
         F.col("genres").alias("_genres"),
         F.coalesce("rel_names", F.array().cast("array<string>")).alias("_rel"),
     )
-    joined = split_hot_left_join(listings, side, name_col, "_query", hot_rows=hot_rows)
+    keyed = listings.withColumn("_lookup", strip_text(name_col) if fix.strip_before_match else F.col(name_col))
+    joined = split_hot_left_join(keyed, side, "_lookup", "_query", hot_rows=hot_rows)
     matched = F.col("_artist_id").isNotNull()
     rel = F.col("_rel")
+    if fix.plain_related_slice:
+        top = F.slice(rel, 1, TOP_RELATED)
+    else:
+        top = F.when(F.size(rel) >= TOP_RELATED, F.slice(rel, 1, TOP_RELATED)).otherwise(F.array().cast("array<string>"))
     return joined.select(
         *[F.col(c) for c in listings.columns],
         F.col("_artist_id").alias("artist_id"),
         matched.alias("matched"),
         F.when(matched, F.col("_genres")).alias("genres"),
-        F.when(matched, F.when(F.size(rel) >= TOP_RELATED, F.slice(rel, 1, TOP_RELATED)).otherwise(F.array().cast("array<string>"))).alias("rel_top"),
+        F.when(matched, top).alias("rel_top"),
         F.when(matched, rel).alias("rel_all"),
     )

@@ -95,34 +95,36 @@ def _carried_show_text(cards: Column, card: Column, index: Column) -> Column:
     return F.coalesce(card["show_text"], F.try_element_at(earlier, F.lit(-1))["show_text"])
 
 
-def _clean_name(raw: Column, layout: Column) -> Column:
+def _clean_name(raw: Column, layout: Column, fix: tx.Corrections) -> Column:
     return (
-        F.when(layout == "dc9", tx.clean_name(raw, *tx.DC9_NAME_PHRASES))
+        F.when(layout == "dc9", tx.clean_name(raw, *tx.DC9_NAME_PHRASES, fix=fix))
         .when(layout == "black_cat", tx.title_case(raw))
         .when(layout == "songbyrd", tx.title_case(tx.cut_at_separator(raw)))
         .otherwise(raw)
     )
 
 
-def card_rows(parsed: DataFrame, layout_col: str = "layout") -> DataFrame:
+def card_rows(parsed: DataFrame, layout_col: str = "layout", fix: tx.Corrections = tx.AS_PUBLISHED) -> DataFrame:
     """Add ``rows``: every counted card of the page with cleaned listing fields.
 
     Each element holds card_pos, raw_name, the listing columns (name, openers,
     date, doors, cost, location), ticket_url, show_text (the card's own) and
     errors (one ``missing:<field>`` per absent required field).  The leading
     nine_thirty card is not counted.  ``cost`` of songbyrd cards is filled
-    later from ticket pages.
+    later from ticket pages.  ``fix`` selects opt-in corrections of the
+    cleaning rules (see :class:`showbill.functions.text.Corrections`).
     """
     layout = F.col(layout_col)
 
     def derive(card: Column, index: Column) -> Column:
         is_black_cat = layout == "black_cat"
-        split = tx.split_doors_cost(F.when(is_black_cat, _carried_show_text(F.col("cards"), card, index)))
+        show_text = card["show_text"] if fix.skip_show_text_carry else _carried_show_text(F.col("cards"), card, index)
+        split = tx.split_doors_cost(F.when(is_black_cat, show_text))
         return F.struct(
             card["card_pos"].alias("card_pos"),
             card["name"].alias("raw_name"),
-            _clean_name(card["name"], layout).alias("name"),
-            F.when(layout == "dc9", tx.clean_name(card["openers"], *tx.DC9_OPENER_PHRASES))
+            _clean_name(card["name"], layout, fix).alias("name"),
+            F.when(layout == "dc9", tx.clean_name(card["openers"], *tx.DC9_OPENER_PHRASES, fix=fix))
             .otherwise(card["openers"])
             .alias("openers"),
             card["date"].alias("date"),

@@ -36,9 +36,9 @@ LISTING_COLUMNS = ["name", "openers", "date", "doors", "cost", "location"]
 PAGE_KEYS = ["snapshot_id", "venue_id"]
 
 
-def parse_pages_to_rows(routed: DataFrame) -> DataFrame:
+def parse_pages_to_rows(routed: DataFrame, fix: tx.Corrections = tx.AS_PUBLISHED) -> DataFrame:
     """Parse routed listing pages into one row per page with its card ``rows``."""
-    return card_rows(parse_listing_pages(routed)).drop("cards")
+    return card_rows(parse_listing_pages(routed), fix=fix).drop("cards")
 
 
 class ListingBuild:
@@ -50,11 +50,14 @@ class ListingBuild:
         layouts=ALL_LAYOUTS,
         parsed_pages: DataFrame | None = None,
         prices: DataFrame | None = None,
+        fix: tx.Corrections = tx.AS_PUBLISHED,
     ):
         """``parsed_pages`` and ``prices`` let a caller that already parsed the
-        pages (for example a streaming job) supply them instead of landed pages."""
+        pages (for example a streaming job) supply them instead of landed pages;
+        ``fix`` selects opt-in corrections of the cleaning rules."""
         self.inputs = inputs
         self.layouts = tuple(layouts)
+        self.fix = fix
         self._parsed_pages = parsed_pages
         self._prices = prices
 
@@ -64,7 +67,7 @@ class ListingBuild:
         if self._parsed_pages is not None:
             return self._parsed_pages.where(F.col("layout").isin(*self.layouts))
         routed = pg.listing_pages(self.inputs.site_pages, self.inputs.venues, self.layouts)
-        return materialize(parse_pages_to_rows(routed))
+        return materialize(parse_pages_to_rows(routed, self.fix))
 
     @cached_property
     def ticket_prices(self) -> DataFrame:

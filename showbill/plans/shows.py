@@ -57,7 +57,7 @@ def profiles_of(inputs: Inputs) -> DataFrame:
 def enriched_listings(build: ListingBuild, rule: str, layouts=None, index: str | None = None) -> DataFrame:
     """Listings of ``layouts`` with artist_id, matched, genres, rel_top, rel_all."""
     rows = build.listings(layouts, index=index)
-    return attach_artists(rows, profiles_of(build.inputs), rule)
+    return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix)
 
 
 def metro_shows_df(build: ListingBuild) -> DataFrame:
@@ -74,16 +74,16 @@ def metro_shows_df(build: ListingBuild) -> DataFrame:
         "venue",
         "genres",
         F.col("rel_top").alias("rel_artists"),
-        tx.clean_cost("cost").alias("clean_cost"),
+        tx.clean_cost("cost", build.fix).alias("clean_cost"),
         tx.clean_date("date", "layout").alias("clean_date"),
-        tx.weekday_label("date", "layout").alias("weekday"),
+        tx.weekday_label("date", "layout", build.fix).alias("weekday"),
         *[tx.has_genre("genres", term).alias(term) for term in tx.GENRE_TERMS],
     )
     return shows
 
 
-def metro_build(spark: SparkSession, data_dir: str) -> ListingBuild:
-    return ListingBuild(Inputs(spark, data_dir), METRO_LAYOUTS)
+def metro_build(spark: SparkSession, data_dir: str, fix: tx.Corrections = tx.AS_PUBLISHED) -> ListingBuild:
+    return ListingBuild(Inputs(spark, data_dir), METRO_LAYOUTS, fix=fix)
 
 
 def metro_shows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def club930_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cradle_shows_df(build: ListingBuild) -> DataFrame:
     rows = drop_sold_out_df(build)
-    enriched = attach_artists(rows, profiles_of(build.inputs), "exact")
+    enriched = attach_artists(rows, profiles_of(build.inputs), "exact", fix=build.fix)
     return enriched.select(
         *KEY,
         "row_index",
@@ -139,8 +139,8 @@ def cradle_shows_df(build: ListingBuild) -> DataFrame:
         "date",
         "cost",
         "location",
-        tx.advance_cost("cost").alias("advanced_cost"),
-        tx.dayof_cost("cost").alias("dayof_cost"),
+        tx.advance_cost("cost", build.fix).alias("advanced_cost"),
+        tx.dayof_cost("cost", build.fix).alias("dayof_cost"),
         "genres",
         F.col("rel_all").alias("rel_artists"),
     )

@@ -234,3 +234,18 @@ def test_enrichment_is_the_same_when_every_name_is_hot(inputs):
     default = attach_artists(build.listings(), profiles, "ci").collect()
     all_hot = attach_artists(build.listings(), profiles, "ci", hot_rows=1).collect()
     assert sorted(map(repr, default)) == sorted(map(repr, all_hot))
+
+
+def test_opt_in_corrections_through_the_show_table(inputs):
+    from showbill.functions.text import Corrections
+
+    fix = Corrections(
+        skip_show_text_carry=True, plain_related_slice=True, strip_before_match=True, three_letter_weekdays=True
+    )
+    build = ListingBuild(inputs, ("dc9", "nine_thirty", "black_cat", "songbyrd"), fix=fix)
+    shows = {(r.snapshot_id, r.venue_id, r.card_pos): r for r in sh.metro_shows_df(build).collect()}
+    assert (shows[(1, 2, 1)].cost, shows[(1, 2, 1)].doors) == (None, None)
+    assert shows[(1, 2, 0)].weekday == "Tue" and shows[(1, 2, 0)].rel_artists == ["Rel 1"]
+    assert shows[(1, 4, 0)].genres == ["indie rock"]
+    top = {(r.snapshot_id, r.venue_id, r.card_pos) for r in sh.top_shows_of(sh.metro_shows_df(build)).collect()}
+    assert (1, 2, 0) not in top

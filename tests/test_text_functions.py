@@ -151,3 +151,30 @@ def test_name_cleaners_never_raise(spark):
         tx.weekday_label("x", F.lit("songbyrd")),
     ).collect()
     assert len(out) == len(odd)
+
+
+CORRECTED = tx.Corrections(
+    three_letter_weekdays=True,
+    first_number_price=True,
+    phrases_first=True,
+    keep_letters=True,
+    first_currency_amount=True,
+)
+
+
+@pytest.mark.parametrize(
+    "fn,value,expected",
+    [
+        (lambda c: tx.clean_cost(c, CORRECTED), "From $15", 15.0),
+        (lambda c: tx.clean_cost(c, CORRECTED), "$20-$25", 20.0),
+        (lambda c: tx.clean_cost(c, CORRECTED), "$1,015", 1015.0),
+        (lambda c: tx.clean_cost(c, CORRECTED), "Free", None),
+        (lambda c: tx.clean_name(c, "(FINAL SHOW)", fix=CORRECTED), "Café Noir (FINAL SHOW)", "Café Noir"),
+        (lambda c: tx.advance_cost(c, CORRECTED), "Adv: $20, Day of: $25", "$20"),
+        (lambda c: tx.dayof_cost(c, CORRECTED), "Adv: $20, Day of: $25", "$25"),
+        (lambda c: tx.dayof_cost(c, CORRECTED), "$43", "$43"),
+        (lambda c: tx.weekday_label(c, F.lit("black_cat"), CORRECTED), "Tuesday February 7", "Tue"),
+    ],
+)
+def test_opt_in_corrections(spark, fn, value, expected):
+    assert _eval(spark, fn, value) == expected
