@@ -71,9 +71,10 @@ class ListingBuild:
 
     @cached_property
     def ticket_prices(self) -> DataFrame:
+        """Price text of every kept ticket page, parsed once (one small row per page)."""
         if self._prices is not None:
             return self._prices
-        return ticket_prices(pg.ticket_pages(self.inputs.site_pages))
+        return materialize(ticket_prices(pg.ticket_pages(self.inputs.site_pages)))
 
     def kept_pages(self, layouts=None, where=None) -> DataFrame:
         """Pages with ``kept``: the rows that pass their layout's required fields.
