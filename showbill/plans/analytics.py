@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.operators.enrich import artist_profiles, attach_artists
+from showbill.operators.sequence import nth_in_group
 from showbill.plans.events import flatten_event_struct
 from showbill.plans.listings import ALL_LAYOUTS, METRO_LAYOUTS, ListingBuild
 from showbill.sources import pages as pg
@@ -177,8 +178,10 @@ def crawl_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     pages = inputs.site_pages.select("snapshot_id", "url", "fetched_at", pg.is_valid_fetch().alias("ok"))
     distinct_rows = pages.select("snapshot_id", "url", "fetched_at").distinct()
-    median = distinct_rows.groupBy("snapshot_id").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(fetched_at))").alias("_median")
+    # Lower median of the distinct rows by fetch time, found by position so a
+    # huge snapshot is never gathered into one task.
+    median = nth_in_group(distinct_rows, "snapshot_id", ["fetched_at", "url"], lambda n: F.floor((n - 1) / 2)).select(
+        "snapshot_id", F.unix_micros("fetched_at").alias("_median")
     )
     per_url = pages.groupBy("snapshot_id", "url").agg(F.max("ok").alias("ok"))
     refetched = (

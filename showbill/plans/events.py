@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
+from showbill.operators.sequence import pair_with_previous
 from showbill.sources.tables import Inputs
 
 EVENT_COLUMNS = ["name", "date", "genre", "low_price", "high_price", "venue", "city", "state", "address", "lat", "lon"]
@@ -292,25 +293,27 @@ def event_price_changes(responses: DataFrame) -> DataFrame:
     """Consecutive sightings of an event id whose first price range differs.
 
     Sightings of an id are ordered by fetch time, request and position; a
-    NULL price differs from a number and two NULLs are equal.  The window is
-    partitioned by event id, whose sightings are bounded by the responses
-    that contain the event.
+    NULL price differs from a number and two NULLs are equal.  Each sighting
+    meets its predecessor through a global position (see
+    :mod:`showbill.operators.sequence`), so an event seen in a very large
+    number of responses is spread over many tasks instead of one window.
     """
     events = response_events(responses).where((F.size("errors") == 0) & F.col("id").isNotNull())
-    order = Window.partitionBy("id").orderBy("fetched_at", "request_id", "event_pos")
-    paired = events.select(
+    sightings = events.select("id", "fetched_at", "request_id", "event_pos", "low_price", "high_price")
+    paired = pair_with_previous(sightings, ["id"], ["fetched_at", "request_id", "event_pos"], ["low_price", "high_price"])
+    changed = ~F.col("prev_low_price").eqNullSafe(F.col("low_price")) | ~F.col("prev_high_price").eqNullSafe(
+        F.col("high_price")
+    )
+    return paired.where(F.col("has_prev") & changed).select(
         "id",
         "fetched_at",
         "request_id",
         "event_pos",
-        F.lag("low_price").over(order).alias("old_low"),
-        F.lag("high_price").over(order).alias("old_high"),
+        F.col("prev_low_price").alias("old_low"),
+        F.col("prev_high_price").alias("old_high"),
         F.col("low_price").alias("new_low"),
         F.col("high_price").alias("new_high"),
-        F.lag("event_pos").over(order).alias("_prev"),
     )
-    changed = ~F.col("old_low").eqNullSafe(F.col("new_low")) | ~F.col("old_high").eqNullSafe(F.col("new_high"))
-    return paired.where(F.col("_prev").isNotNull() & changed).drop("_prev")
 
 
 def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
