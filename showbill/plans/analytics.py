@@ -327,3 +327,45 @@ def shows_by_related(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     current = latest_snapshot_shows_df(build).withColumn("k", tx.name_key("name"))
     return current.join(wanted, "k").select("snapshot_id", "venue_id", "card_pos", "name", "rel_pos")
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+
+CRAWL_SNAPSHOT_SUMMARY_SQL = """
+WITH flagged AS (
+    SELECT *, (http_status = 200 AND html IS NOT NULL AND length(html) > 0) AS ok FROM site_pages
+), distinct_rows AS (
+    SELECT DISTINCT snapshot_id, url, fetched_at FROM site_pages
+), numbered AS (
+    SELECT snapshot_id, fetched_at,
+           row_number() OVER (PARTITION BY snapshot_id ORDER BY fetched_at, url) - 1 AS pos,
+           count(*) OVER (PARTITION BY snapshot_id) AS n
+    FROM distinct_rows
+), medians AS (
+    SELECT snapshot_id, fetched_at AS median FROM numbered WHERE pos = (n - 1) // 2
+), per_url AS (
+    SELECT snapshot_id, url, bool_or(ok) AS ok FROM flagged GROUP BY snapshot_id, url
+), refetched AS (
+    SELECT snapshot_id, count(*) AS refetched_urls FROM (
+        SELECT snapshot_id, url FROM distinct_rows GROUP BY snapshot_id, url HAVING count(*) > 1
+    ) GROUP BY snapshot_id
+), listing_venues AS (
+    SELECT venue_id, url FROM venues
+    WHERE layout IN ('dc9', 'nine_thirty', 'black_cat', 'songbyrd', 'cats_cradle')
+), covered AS (
+    SELECT p.snapshot_id, count(DISTINCT v.venue_id) AS covered
+    FROM per_url p JOIN listing_venues v ON p.url = v.url WHERE p.ok GROUP BY p.snapshot_id
+), row_stats AS (
+    SELECT f.snapshot_id, min(f.fetched_at) AS first_fetch, max(f.fetched_at) AS last_fetch, count(*) AS rows,
+           count(*) FILTER (WHERE f.fetched_at > m.median + INTERVAL 24 HOURS) AS late_rows
+    FROM flagged f JOIN medians m USING (snapshot_id) GROUP BY f.snapshot_id
+), url_stats AS (
+    SELECT snapshot_id, count(*) AS urls, count(*) FILTER (WHERE NOT ok) AS failed_urls FROM per_url GROUP BY snapshot_id
+)
+SELECT r.snapshot_id, r.first_fetch, r.last_fetch, r.rows, u.urls, u.failed_urls,
+       coalesce(x.refetched_urls, 0) AS refetched_urls,
+       (SELECT count(*) FROM listing_venues) - coalesce(c.covered, 0) AS venues_missing,
+       r.late_rows
+FROM row_stats r JOIN url_stats u USING (snapshot_id)
+LEFT JOIN refetched x USING (snapshot_id) LEFT JOIN covered c USING (snapshot_id)
+"""

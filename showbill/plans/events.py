@@ -403,3 +403,60 @@ FROM (
     FROM event_responses
 )
 """
+
+_RESPONSE_EVENTS_SQL = """
+WITH ok AS (
+    SELECT request_id, state_code, fetched_at, body FROM event_responses
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$._embedded.events') = 'ARRAY'
+), ev AS (
+    SELECT request_id, state_code, fetched_at, CAST(i - 1 AS INTEGER) AS event_pos,
+           json_extract(body, '$._embedded.events[' || (i - 1) || ']') AS e
+    FROM ok, range(1, CAST(json_array_length(body, '$._embedded.events') AS BIGINT) + 1) AS t(i)
+)
+SELECT request_id, event_pos, state_code, fetched_at,
+       json_extract_string(e, '$.id') AS id,
+       json_extract_string(e, '$.name') AS name,
+       json_extract_string(e, '$.dates.start.localDate') AS date,
+       json_extract_string(e, '$.classifications[0].genre.name') AS genre,
+       TRY_CAST(json_extract(e, '$.priceRanges[0].min') AS DOUBLE) AS low_price,
+       TRY_CAST(json_extract(e, '$.priceRanges[0].max') AS DOUBLE) AS high_price,
+       json_extract_string(e, '$._embedded.venues[0].name') AS venue,
+       json_extract_string(e, '$._embedded.venues[0].city.name') AS city,
+       json_extract_string(e, '$._embedded.venues[0].state.name') AS state,
+       json_extract_string(e, '$._embedded.venues[0].address.line1') AS address,
+       json_extract_string(e, '$._embedded.venues[0].location.latitude') AS lat,
+       json_extract_string(e, '$._embedded.venues[0].location.longitude') AS lon
+FROM ev
+WHERE coalesce(json_type(e, '$.dates.start') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$.classifications[0].genre') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$._embedded.venues[0]') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$._embedded.venues[0].city') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$._embedded.venues[0].state') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$._embedded.venues[0].address') = 'OBJECT', false)
+  AND coalesce(json_type(e, '$._embedded.venues[0].location') = 'OBJECT', false)
+"""
+
+TICKETED_EVENTS_SQL = f"""
+SELECT request_id, event_pos, state_code, name, date, genre, low_price, high_price,
+       venue, city, state, address, lat, lon
+FROM ({_RESPONSE_EVENTS_SQL})
+"""
+
+TICKETED_EVENTS_UPSERT_SQL = f"""
+SELECT id, fetched_at, request_id, name, date, genre, low_price, high_price, venue, city, state, address, lat, lon
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, request_id DESC, event_pos ASC) AS rn
+    FROM ({_RESPONSE_EVENTS_SQL}) WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+
+TICKETED_PRICE_CHANGES_SQL = f"""
+SELECT id, fetched_at, request_id, event_pos, old_low, old_high, new_low, new_high FROM (
+    SELECT id, fetched_at, request_id, event_pos,
+           lag(low_price) OVER w AS old_low, lag(high_price) OVER w AS old_high,
+           low_price AS new_low, high_price AS new_high,
+           row_number() OVER w AS rn
+    FROM ({_RESPONSE_EVENTS_SQL}) WHERE id IS NOT NULL
+    WINDOW w AS (PARTITION BY id ORDER BY fetched_at, request_id, event_pos)
+) WHERE rn > 1 AND (old_low IS DISTINCT FROM new_low OR old_high IS DISTINCT FROM new_high)
+"""
