@@ -27,8 +27,9 @@ from showbill.sources import pages as pg
 from showbill.sources import responses as rs
 from showbill.sources.tables import Inputs
 
-# Fetches more than this long after the snapshot's median fetch are late.
-LATE_AFTER = "INTERVAL 24 HOURS"
+# Fetches more than this many microseconds (24 hours) after the snapshot's
+# median fetch are late.
+LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 # Number of related names reported by top_related_artists.
 TOP_RELATED_NAMES = 10
@@ -211,7 +212,7 @@ def crawl_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("fetched_at").alias("last_fetch"),
             F.count(F.lit(1)).alias("rows"),
             F.count(
-                F.when(F.unix_micros("fetched_at") > F.col("_median") + F.lit(24 * 3600 * 1_000_000), 1)
+                F.when(F.unix_micros("fetched_at") > F.col("_median") + F.lit(LATE_AFTER_MICROS), 1)
             ).alias("late_rows"),
         )
     )

@@ -79,7 +79,7 @@ def metro_shows_df(build: ListingBuild) -> DataFrame:
         tx.weekday_label("date", "layout", build.fix).alias("weekday"),
         *[tx.has_genre("genres", term).alias(term) for term in tx.GENRE_TERMS],
     )
-    return shows
+    return shows.select(*METRO_COLUMNS)
 
 
 def metro_build(spark: SparkSession, data_dir: str, fix: tx.Corrections = tx.AS_PUBLISHED) -> ListingBuild:

@@ -27,7 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.operators.extract import ticket_prices
+from showbill.operators.extract import TICKET_PRICES, ticket_prices
 from showbill.plans import events as ev
 from showbill.plans.listings import ListingBuild, parse_pages_to_rows, union_listings_df
 from showbill.plans.sinks import new_run_folder
@@ -109,16 +109,31 @@ def _newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(newest, [*keys, "batch_id"]).drop("batch_id")
 
 
+STREAMED_LISTING_COLUMNS = [
+    "snapshot_id", "venue_id", "card_pos", "layout", "name", "openers", "date", "doors", "cost", "location",
+]
+
+
 def streamed_listings(spark: SparkSession, venues_inputs: Inputs, out_dir: str) -> DataFrame:
-    """Current listings kept by :func:`start_listings_stream` (union_listings columns)."""
-    pages = spark.read.parquet(os.path.join(out_dir, "pages"))
+    """Current listings kept by :func:`start_listings_stream` (union_listings columns).
+
+    Only what the stream wrote is read: with no listing page yet the result
+    is empty, and with no ticket page yet songbyrd costs are NULL.
+    """
+    pages = _table_or_none(spark, os.path.join(out_dir, "pages"))
+    if pages is None:
+        schema = "snapshot_id bigint, venue_id bigint, card_pos int, layout string, " + ", ".join(
+            f"{c} string" for c in STREAMED_LISTING_COLUMNS[4:]
+        )
+        return spark.createDataFrame([], schema)
     current = _newest_per_key(pages, ["snapshot_id", "venue_id"])
     tickets = _table_or_none(spark, os.path.join(out_dir, "tickets"))
-    prices = _newest_per_key(tickets, ["snapshot_id", "url"]) if tickets is not None else None
+    if tickets is None:
+        prices = spark.createDataFrame([], TICKET_PRICES)
+    else:
+        prices = _newest_per_key(tickets, ["snapshot_id", "url"])
     build = ListingBuild(venues_inputs, parsed_pages=current, prices=prices)
-    return union_listings_df(build).select(
-        "snapshot_id", "venue_id", "card_pos", "layout", "name", "openers", "date", "doors", "cost", "location"
-    )
+    return union_listings_df(build).select(*STREAMED_LISTING_COLUMNS)
 
 
 def listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +163,10 @@ def start_search_cache_stream(spark: SparkSession, folder: str, out_dir: str, av
 
 def cached_search_hits(spark: SparkSession, out_dir: str) -> DataFrame:
     """Ranked hits of the cached answers (same rows as the batch search hits)."""
-    answers = spark.read.parquet(os.path.join(out_dir, "answers")).drop("batch_id")
-    return rs.search_hits(answers)
+    answers = _table_or_none(spark, os.path.join(out_dir, "answers"))
+    if answers is None:
+        answers = spark.createDataFrame([], SCHEMAS["search_responses"])
+    return rs.search_hits(answers.select("query", "searched_at", "body"))
 
 
 def search_cache_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +202,10 @@ def start_ticketed_events_stream(spark: SparkSession, folder: str, out_dir: str,
 
 
 def streamed_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    events = spark.read.parquet(os.path.join(out_dir, "events"))
+    """Ticketed events written so far by :func:`start_ticketed_events_stream`."""
+    events = _table_or_none(spark, os.path.join(out_dir, "events"))
+    if events is None:
+        return ev.ticketed_events_df(spark.createDataFrame([], SCHEMAS["event_responses"]))
     return events.select("request_id", "event_pos", "state_code", *ev.EVENT_COLUMNS)
 
 

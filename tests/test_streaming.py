@@ -86,3 +86,21 @@ def test_ticketed_events_stream_each_response_once(spark, mid_dir, landing):
     got = _sorted(st.streamed_events(spark, out).collect())
     want = ev.ticketed_events_df(Inputs(spark, mid_dir).event_responses)
     assert got == _sorted(want.collect())
+
+
+def test_listings_stream_without_ticket_pages_uses_no_batch_prices(spark, small_dir, landing):
+    import pyarrow.compute as pc
+
+    inputs = Inputs(spark, small_dir)
+    data = pq.read_table(os.path.join(small_dir, "site_pages.parquet"))
+    no_tickets = data.filter(pc.invert(pc.match_substring(data["url"], "dice")))
+    pq.write_table(no_tickets, os.path.join(landing, "site_pages_000.parquet"))
+    out = tempfile.mkdtemp(prefix="showbill-listings-nodice-")
+    st.start_listings_stream(spark, landing, inputs.venues, out)
+    rows = st.streamed_listings(spark, inputs, out).where("layout = 'songbyrd'").collect()
+    assert rows and all(r.cost is None for r in rows)
+
+
+def test_streamed_listings_before_any_page(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="showbill-listings-empty-")
+    assert st.streamed_listings(spark, Inputs(spark, small_dir), out).count() == 0
