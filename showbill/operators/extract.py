@@ -37,8 +37,10 @@ PAGE_CARDS = T.StructType(
         T.StructField("url", T.StringType()),
         T.StructField("layout", T.StringType()),
         T.StructField("venue_order", T.IntegerType()),
+        T.StructField("is_ticket", T.BooleanType()),
         T.StructField("n_cards", T.IntegerType()),
         T.StructField("cards", T.ArrayType(CARD)),
+        T.StructField("price", T.StringType()),
     ]
 )
 
@@ -64,13 +66,17 @@ LEADING_CARDS_SKIPPED = {"nine_thirty": 1}
 
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
-    """Extract raw cards of routed listing pages.
+    """Extract raw cards of routed listing pages (and prices of ticket pages).
 
-    Input: snapshot_id, venue_id, url, layout, venue_order, html.  Returns the
-    keys plus n_cards (cards matched by the layout's card selector) and cards
-    (array of :data:`CARD` in document order).
+    Input: snapshot_id, venue_id, url, layout, venue_order, html and
+    optionally is_ticket.  Returns the keys plus n_cards (cards matched by the
+    layout's card selector), cards (array of :data:`CARD` in document order;
+    NULL for pages without a layout) and price (ticket pages only).
     """
-    slim = pages.select("snapshot_id", "venue_id", "url", "layout", "venue_order", "html")
+    is_ticket = F.col("is_ticket") if "is_ticket" in pages.columns else F.lit(False)
+    slim = pages.select(
+        "snapshot_id", "venue_id", "url", "layout", "venue_order", is_ticket.alias("is_ticket"), "html"
+    )
     return slim.mapInArrow(html_module.page_cards_batches, PAGE_CARDS)
 
 

@@ -258,10 +258,16 @@ def extract_cards(layout: str, html: str) -> list[dict] | None:
     :data:`CARD_FIELDS` (``None`` where the element is missing; text fields
     are stripped) plus ``card_pos``, the 0-based position among matched cards.
     """
+    if layout not in LAYOUTS:
+        return None
+    return cards_of(layout, parse(html))
+
+
+def cards_of(layout: str, root: Node) -> list[dict]:
+    """The cards of an already parsed page (empty for an unsupported layout)."""
     spec = LAYOUTS.get(layout)
     if spec is None:
-        return None
-    root = parse(html)
+        return []
     scope_id = spec.get("scope")
     if scope_id is not None:
         root = find_by_id(root, scope_id)
@@ -286,16 +292,24 @@ def extract_cards(layout: str, html: str) -> list[dict] | None:
 
 def ticket_price(html: str) -> str | None:
     """Stripped text at :data:`TICKET_PRICE_PATH`, or ``None`` when absent."""
-    element = xpath_first(parse(html), TICKET_PRICE_PATH)
+    return price_of(parse(html))
+
+
+def price_of(root: Node) -> str | None:
+    """Ticket price of an already parsed page."""
+    element = xpath_first(root, TICKET_PRICE_PATH)
     return None if element is None else element.text().strip()
 
 
 def page_cards_batches(batches):
-    """``mapInArrow`` body: listing pages in, one row of card structs per page out.
-
-    Input columns: snapshot_id, venue_id, url, layout, venue_order, html.
-    Output: the same keys without html, plus n_cards (cards matched by the
-    layout's selector) and cards (list of card structs in document order).
+    """``mapInArrow`` body: crawled pages in, one row per page out.
+
+    Input columns: snapshot_id, venue_id, url, layout, venue_order, is_ticket,
+    html.  Output: the same keys without html, plus n_cards and cards (the
+    layout's cards in document order; NULL when the page has no layout) and
+    price (the ticket-page price text when ``is_ticket``, else NULL).  One
+    pass serves listing pages and ticket pages alike, so the markup is read
+    and parsed once.
     """
     import pyarrow as pa
 
@@ -309,13 +323,19 @@ def page_cards_batches(batches):
             pa.field("url", pa.string()),
             pa.field("layout", pa.string()),
             pa.field("venue_order", pa.int32()),
+            pa.field("is_ticket", pa.bool_()),
             pa.field("n_cards", pa.int32()),
             pa.field("cards", pa.list_(card_type)),
+            pa.field("price", pa.string()),
         ]
     )
     for batch in batches:
         data = batch.to_pydict()
-        all_cards = [extract_cards(layout, html) or [] for layout, html in zip(data["layout"], data["html"])]
+        all_cards, prices = [], []
+        for layout, is_ticket, html in zip(data["layout"], data["is_ticket"], data["html"]):
+            root = parse(html)
+            all_cards.append(cards_of(layout, root) if layout is not None else None)
+            prices.append(price_of(root) if is_ticket else None)
         yield pa.RecordBatch.from_pydict(
             {
                 "snapshot_id": data["snapshot_id"],
@@ -323,8 +343,10 @@ def page_cards_batches(batches):
                 "url": data["url"],
                 "layout": data["layout"],
                 "venue_order": data["venue_order"],
-                "n_cards": [len(cards) for cards in all_cards],
+                "is_ticket": data["is_ticket"],
+                "n_cards": [None if cards is None else len(cards) for cards in all_cards],
                 "cards": all_cards,
+                "price": prices,
             },
             schema=schema,
         )

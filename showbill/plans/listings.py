@@ -61,20 +61,30 @@ class ListingBuild:
         self._parsed_pages = parsed_pages
         self._prices = prices
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every kept listing page (with ``rows``) and, for songbyrd, ticket page
+        (with ``price``), parsed in one pass over one scan and materialised."""
+        routed = pg.crawl_pages(
+            self.inputs.site_pages, self.inputs.venues, self.layouts, with_tickets="songbyrd" in self.layouts
+        )
+        return materialize(parse_pages_to_rows(routed, self.fix))
+
     @cached_property
     def pages(self) -> DataFrame:
         """One row per kept listing page: keys, n_cards and ``rows`` (see card_rows)."""
         if self._parsed_pages is not None:
             return self._parsed_pages.where(F.col("layout").isin(*self.layouts))
-        routed = pg.listing_pages(self.inputs.site_pages, self.inputs.venues, self.layouts)
-        return materialize(parse_pages_to_rows(routed, self.fix))
+        return self.parsed.where(F.col("layout").isNotNull()).drop("is_ticket", "price")
 
     @cached_property
     def ticket_prices(self) -> DataFrame:
-        """Price text of every kept ticket page, parsed once (one small row per page)."""
+        """Price text of every kept ticket page (one small row per page)."""
         if self._prices is not None:
             return self._prices
-        return materialize(ticket_prices(pg.ticket_pages(self.inputs.site_pages)))
+        if self._parsed_pages is not None:
+            return ticket_prices(pg.ticket_pages(self.inputs.site_pages))
+        return self.parsed.where(F.col("is_ticket")).select("snapshot_id", "url", "price")
 
     def kept_pages(self, layouts=None, where=None) -> DataFrame:
         """Pages with ``kept``: the rows that pass their layout's required fields.

@@ -12,7 +12,7 @@ shuffle instead of landing in one task as a window would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill.operators.html import LAYOUTS
@@ -92,16 +92,29 @@ def route_venues(pages: DataFrame, venues: DataFrame, layout: str | None = None)
     return pages.join(venue_cols, "url")
 
 
-def listing_pages(site_pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS) -> DataFrame:
-    """Kept listing pages of supported layouts, with their venue.
+def crawl_pages(
+    site_pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS, with_tickets: bool = True
+) -> DataFrame:
+    """Latest valid version of every listing page and (optionally) ticket page.
 
-    Valid fetches are first restricted to venue URLs (a map-side join with the
-    small venue table), so ticket pages and unrelated pages never reach the
-    shuffle that picks the latest version.
+    One scan of the landed pages and one latest-version aggregate serve both
+    kinds, so the markup column is read once.  Columns: snapshot_id,
+    venue_id, url, layout, venue_order (NULL for ticket pages that are no
+    venue's URL), is_ticket (URL contains ``dice``), fetched_at, html.  A URL
+    shared by several venues is a ticket page on its lowest venue id only, so
+    each ticket page appears once.
     """
-    venue_cols = venues.select("url", "venue_id", "layout", "venue_order").where(F.col("layout").isin(*layouts))
-    routed = site_pages.where(is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html").join(venue_cols, "url")
-    return _latest(routed, ["snapshot_id", "venue_id", "url", "layout", "venue_order"])
+    by_url = Window.partitionBy("url")
+    venue_cols = (
+        venues.where(F.col("layout").isin(*layouts))
+        .select("url", "venue_id", "layout", "venue_order")
+        .withColumn("_first", F.col("venue_id") == F.min("venue_id").over(by_url))
+    )
+    valid = site_pages.where(is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html")
+    routed = valid.join(venue_cols, "url", "left")
+    ticket = F.col("url").contains("dice") & F.coalesce(F.col("_first"), F.lit(True)) if with_tickets else F.lit(False)
+    keep = routed.withColumn("is_ticket", ticket).where(F.col("venue_id").isNotNull() | F.col("is_ticket"))
+    return _latest(keep, ["snapshot_id", "venue_id", "url", "layout", "venue_order", "is_ticket"])
 
 
 def ticket_pages(site_pages: DataFrame) -> DataFrame:
