@@ -92,17 +92,17 @@ def route_venues(pages: DataFrame, venues: DataFrame, layout: str | None = None)
     return pages.join(venue_cols, "url")
 
 
-def crawl_pages(
-    site_pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS, with_tickets: bool = True
+def route_for_parse(
+    pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS, with_tickets: bool = True
 ) -> DataFrame:
-    """Latest valid version of every listing page and (optionally) ticket page.
-
-    One scan of the landed pages and one latest-version aggregate serve both
-    kinds, so the markup column is read once.  Columns: snapshot_id,
-    venue_id, url, layout, venue_order (NULL for ticket pages that are no
-    venue's URL), is_ticket (URL contains ``dice``), fetched_at, html.  A URL
-    shared by several venues is a ticket page on its lowest venue id only, so
-    each ticket page appears once.
+    """Tie pages (snapshot_id, url, fetched_at, html) to their role for parsing.
+
+    Adds venue_id, layout and venue_order (NULL for pages that are no
+    venue's URL) and is_ticket (URL contains ``dice``); pages that are
+    neither a listing nor a ticket page are dropped.  A URL shared by several
+    venues is a ticket page on its lowest venue id only, so each ticket page
+    appears once.  The venue table is a crawl configuration, so the join is
+    planned as a broadcast whenever its measured size allows.
     """
     by_url = Window.partitionBy("url")
     venue_cols = (
@@ -110,10 +110,23 @@ def crawl_pages(
         .select("url", "venue_id", "layout", "venue_order")
         .withColumn("_first", F.col("venue_id") == F.min("venue_id").over(by_url))
     )
-    valid = site_pages.where(is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html")
-    routed = valid.join(venue_cols, "url", "left")
+    routed = pages.join(venue_cols, "url", "left")
     ticket = F.col("url").contains("dice") & F.coalesce(F.col("_first"), F.lit(True)) if with_tickets else F.lit(False)
     keep = routed.withColumn("is_ticket", ticket).where(F.col("venue_id").isNotNull() | F.col("is_ticket"))
+    return keep.drop("_first")
+
+
+def crawl_pages(
+    site_pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS, with_tickets: bool = True
+) -> DataFrame:
+    """Latest valid version of every listing page and (optionally) ticket page.
+
+    One scan of the landed pages and one latest-version aggregate serve both
+    kinds, so the markup column is read once.  Columns as
+    :func:`route_for_parse` plus fetched_at and html.
+    """
+    valid = site_pages.where(is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html")
+    keep = route_for_parse(valid, venues, layouts, with_tickets)
     return _latest(keep, ["snapshot_id", "venue_id", "url", "layout", "venue_order", "is_ticket"])
 
 

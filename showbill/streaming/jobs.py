@@ -11,7 +11,8 @@ checkpoint therefore never loses or doubles rows.
 * ``listings_stream`` — the latest valid version of every listing and ticket
   page is kept in streaming aggregation state (``max(struct(fetched_at,
   html))`` per snapshot and URL, so exact duplicates and older late
-  arrivals never win); each batch parses the pages whose version it touched.
+  arrivals never win); each batch parses the pages whose version it touched,
+  listing and ticket pages in one pass.
   Reading takes each page's cards from the newest batch that wrote the page.
 * ``search_cache_stream`` — the same pattern for search answers per query.
 * ``ticketed_events_stream`` — stateless: every response body is flattened
@@ -27,7 +28,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.operators.extract import TICKET_PRICES, ticket_prices
+from showbill.operators.extract import TICKET_PRICES
 from showbill.plans import events as ev
 from showbill.plans.listings import ListingBuild, parse_pages_to_rows, union_listings_df
 from showbill.plans.sinks import new_run_folder
@@ -90,15 +91,14 @@ def start_listings_stream(
         .agg(F.max(F.struct("fetched_at", "html")).alias("v"))
         .select("snapshot_id", "url", "v.fetched_at", "v.html")
     )
-    venue_cols = venues.where(F.col("layout").isin(*pg.SUPPORTED_LAYOUTS)).select("url", "venue_id", "layout", "venue_order")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        routed = batch.join(venue_cols, "url")
-        _write_batch(parse_pages_to_rows(routed), os.path.join(out_dir, "pages"), batch_id)
-        dice = batch.where(F.col("url").contains("dice"))
-        _write_batch(ticket_prices(dice), os.path.join(out_dir, "tickets"), batch_id)
-        batch.unpersist()
+        parsed = parse_pages_to_rows(pg.route_for_parse(batch, venues)).persist()
+        pages_out = parsed.where(F.col("layout").isNotNull()).drop("is_ticket", "price")
+        _write_batch(pages_out, os.path.join(out_dir, "pages"), batch_id)
+        tickets = parsed.where(F.col("is_ticket")).select("snapshot_id", "url", "price")
+        _write_batch(tickets, os.path.join(out_dir, "tickets"), batch_id)
+        parsed.unpersist()
 
     writer = versions.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
