@@ -7,12 +7,12 @@ import os
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.plans import analytics as an
 from showbill.plans.listings import METRO_LAYOUTS, ListingBuild, latest_snapshot_shows_df
 from showbill.sources.tables import Inputs
-from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -225,3 +225,94 @@ def test_crawl_snapshot_summary(spark, folder):
         assert g.refetched_urls == sum(1 for t in times.values() if len(t) > 1)
         assert g.venues_missing == n_venues - len(covered)
         assert g.late_rows == sum(1 for p in items if p.fetched_at > median + dt.timedelta(hours=24))
+
+
+@pytest.fixture(scope="module")
+def enriched(spark, folder):
+    inputs = Inputs(spark, folder)
+    from showbill.operators.enrich import artist_profiles, attach_artists
+
+    profiles = artist_profiles(inputs.search_responses, inputs.related_responses)
+    rows = attach_artists(ListingBuild(inputs).listings(), profiles, "ci")
+    return rows.select("snapshot_id", "venue_id", "card_pos", "name", "date", "cost", "artist_id", "matched", "genres").collect()
+
+
+@pytest.fixture(scope="module")
+def related_names(spark, folder):
+    from showbill.sources import responses as rs
+
+    return {r.artist_id: r.rel_names for r in rs.collect_related(Inputs(spark, folder).related_responses).collect()}
+
+
+def test_venue_snapshot_health(spark, folder, enriched):
+    build = ListingBuild(Inputs(spark, folder))
+    pages = {(p.venue_id, p.snapshot_id): p for p in build.pages.collect()}
+    rejects: dict = {}
+    for r in build.rejects().collect():
+        rejects[(r.venue_id, r.snapshot_id)] = rejects.get((r.venue_id, r.snapshot_id), 0) + 1
+    fetches: dict = {}
+    for p in Inputs(spark, folder).site_pages.select("snapshot_id", "url").collect():
+        fetches[(p.snapshot_id, p.url)] = fetches.get((p.snapshot_id, p.url), 0) + 1
+    priced = {
+        (r.snapshot_id, r.venue_id, r.card_pos): v
+        for r, v in zip(enriched, spark.createDataFrame([(e.cost,) for e in enriched], "c string").select(tx.clean_cost("c")).collect())
+    }
+    got = {(r.venue_id, r.snapshot_id): r for r in an.venue_snapshot_health(spark, folder).collect()}
+    assert set(got) == set(pages)
+    for key, page in pages.items():
+        rows = [e for e in enriched if (e.venue_id, e.snapshot_id) == key]
+        g = got[key]
+        assert (g.layout, g.cards) == (page.layout, page.n_cards)
+        assert (g.kept, g.rejects) == (len(rows), rejects.get(key, 0))
+        assert g.matched == sum(1 for e in rows if e.matched)
+        assert g.priced == sum(1 for e in rows if priced[(e.snapshot_id, e.venue_id, e.card_pos)][0] is not None)
+        assert g.fetches == fetches[(page.snapshot_id, page.url)]
+
+
+def test_genre_mix_by_venue(spark, folder, enriched):
+    shows: dict = {}
+    for r in enriched:
+        k = key(r.name)
+        if k is None:
+            continue
+        sk = (r.venue_id, k, r.date)
+        if sk not in shows or (r.snapshot_id, -r.card_pos) > (shows[sk].snapshot_id, -shows[sk].card_pos):
+            shows[sk] = r
+    expected: dict = {}
+    for (venue, _, _), r in shows.items():
+        for genre in set(r.genres or []):
+            expected[(venue, genre)] = expected.get((venue, genre), 0) + 1
+    got = {(r.venue_id, r.genre): r.shows for r in an.genre_mix_by_venue(spark, folder).collect()}
+    assert got == expected
+
+
+def test_top_related_artists(spark, folder, enriched, related_names):
+    acts = {r.artist_id for r in enriched if r.matched}
+    counts: dict = {}
+    for act in acts:
+        for name in set(related_names.get(act) or []):
+            counts[name] = counts.get(name, 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r.rank, r.rel_name, r.acts) for r in an.top_related_artists(spark, folder).orderBy("rank").collect()]
+    assert got == [(i + 1, name, n) for i, (name, n) in enumerate(ranked)]
+
+
+def test_shows_by_related(spark, folder, enriched, related_names, page_snapshots):
+    per_artist: dict = {}
+    for r in enriched:
+        if r.matched:
+            per_artist[r.artist_id] = per_artist.get(r.artist_id, 0) + 1
+    seed = sorted(per_artist.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    wanted: dict = {}
+    for pos, name in enumerate(related_names.get(seed) or []):
+        k = key(name)
+        if k is not None and k not in wanted:
+            wanted[k] = pos
+    newest = {venue: snaps[-1] for venue, snaps in page_snapshots.items()}
+    expected = {
+        (r.snapshot_id, r.venue_id, r.card_pos, r.name, wanted[key(r.name)])
+        for r in enriched
+        if newest[r.venue_id] == r.snapshot_id and key(r.name) in wanted
+    }
+    got = {tuple(r) for r in an.shows_by_related(spark, folder).collect()}
+    assert got == expected
