@@ -147,3 +147,27 @@ def card_rows(parsed: DataFrame, layout_col: str = "layout", fix: tx.Corrections
     )
     rows = F.filter(F.transform("cards", derive), lambda r: r["card_pos"] >= skipped)
     return parsed.withColumn("rows", rows)
+
+
+def select_elements(pages: DataFrame, key_cols: list[str], steps, attr: str | None = None) -> DataFrame:
+    """One row per element a selector chain matches on each page.
+
+    ``steps`` is a list of ``(tag, class)`` pairs (class ``None`` for any);
+    the first step matches every such element of the page, each later step the
+    first match inside the previous one.  Output: ``key_cols``, ``pos``
+    (0-based among the page's values) and ``value`` (stripped text, or the
+    attribute ``attr``).  Pages come in with ``html`` and the key columns.
+    """
+    slim = pages.select(*key_cols, "html")
+    fields = [f for f in slim.schema.fields if f.name in key_cols]
+    schema = T.StructType(fields + [T.StructField("pos", T.IntegerType()), T.StructField("value", T.StringType())])
+    return slim.mapInArrow(html_module.element_rows_batches(key_cols, list(steps), attr), schema)
+
+
+def text_at_path(pages: DataFrame, key_cols: list[str], path: str) -> DataFrame:
+    """Per page, the stripped text of the first element at an absolute path
+    such as ``/html/body/div[1]/span`` (NULL when nothing matches)."""
+    slim = pages.select(*key_cols, "html")
+    fields = [f for f in slim.schema.fields if f.name in key_cols]
+    schema = T.StructType(fields + [T.StructField("value", T.StringType())])
+    return slim.mapInArrow(html_module.path_text_batches(key_cols, path), schema)

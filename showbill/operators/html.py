@@ -369,3 +369,64 @@ def ticket_price_batches(batches):
             },
             schema=schema,
         )
+
+
+def element_values(html: str, steps, attr: str | None = None) -> list:
+    """Values of every element matched by a selector chain, in document order.
+
+    The first step matches all its elements in the document; each later step
+    takes the first match inside the previous element.  The value is the
+    element's stripped text, or attribute ``attr`` (``None`` when absent).
+    Elements whose chain breaks give no value.
+    """
+    root = parse(html)
+    first_tag, first_cls = steps[0]
+    values = []
+    for element in find_all(root, first_tag, first_cls):
+        target = select_chain(element, steps[1:])
+        if target is None:
+            continue
+        values.append(target.attrs.get(attr) if attr else target.text().strip())
+    return values
+
+
+def element_rows_batches(key_cols, steps, attr=None):
+    """Build a ``mapInArrow`` body emitting (keys..., pos, value) per matched element."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            data = batch.to_pydict()
+            out = {k: [] for k in key_cols}
+            out["pos"], out["value"] = [], []
+            for i, html in enumerate(data["html"]):
+                for pos, value in enumerate(element_values(html or "", steps, attr)):
+                    for k in key_cols:
+                        out[k].append(data[k][i])
+                    out["pos"].append(pos)
+                    out["value"].append(value)
+            fields = [batch.schema.field(k) for k in key_cols]
+            schema = pa.schema(fields + [pa.field("pos", pa.int32()), pa.field("value", pa.string())])
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return run
+
+
+def path_text_batches(key_cols, path):
+    """Build a ``mapInArrow`` body emitting (keys..., value): text at ``path`` per page."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            data = batch.to_pydict()
+            values = []
+            for html in data["html"]:
+                element = xpath_first(parse(html or ""), path)
+                values.append(None if element is None else element.text().strip())
+            fields = [batch.schema.field(k) for k in key_cols]
+            schema = pa.schema(fields + [pa.field("value", pa.string())])
+            yield pa.RecordBatch.from_pydict({**{k: data[k] for k in key_cols}, "value": values}, schema=schema)
+
+    return run
