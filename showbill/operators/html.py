@@ -6,7 +6,7 @@ cannot express: venue pages are real-world HTML (entities, unclosed tags,
 here is deliberately small and depends only on the standard library, so it
 can be shipped to executors by value with the function that calls it.
 
-Tree building follows the forgiving rules browsers-free scrapers use:
+Tree building follows the forgiving rules of browser-free scrapers:
 
 * an end tag closes the nearest open element with the same name, closing any
   unclosed elements inside it; an end tag with no open match is ignored;
