@@ -330,7 +330,8 @@ def shows_by_related(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.join(wanted, "k").select("snapshot_id", "venue_id", "card_pos", "name", "rel_pos")
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; tests compare the queries with them.
 
 CRAWL_SNAPSHOT_SUMMARY_SQL = """
 WITH flagged AS (

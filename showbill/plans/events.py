@@ -321,7 +321,8 @@ def ticketed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_price_changes(Inputs(spark, data_dir).event_responses)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; tests compare the queries with them.
 
 _FLAT_EVENT_SQL = """
     event.name AS name,

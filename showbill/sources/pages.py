@@ -136,8 +136,9 @@ def ticket_pages(site_pages: DataFrame) -> DataFrame:
     return _latest(rows.select("snapshot_id", "url", "fetched_at", "html"), ["snapshot_id", "url"])
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views
-# under their names; each states what the function of the same name returns.
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; each states what the function of the
+# same name returns.
 
 SCAN_PAGES_SQL = """
 WITH ranked AS (

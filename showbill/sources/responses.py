@@ -98,7 +98,8 @@ def collect_related(related_responses: DataFrame) -> DataFrame:
     return answers.select("artist_id", names.alias("rel_names"), F.size("items").cast("int").alias("n_related"))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views.
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; tests compare the queries with them.
 
 ARTIST_SEARCH_HITS_SQL = """
 WITH parsable AS (

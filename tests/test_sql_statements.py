@@ -70,7 +70,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, duck, name):
+def test_query_matches_its_sql_statement(spark, folder, duck, name):
     query, sql = CASES[name]
     got = query(spark, folder)
     result = duck.execute(sql)
