@@ -26,9 +26,28 @@ ARROW_BATCH_ROWS = 256
 ARROW_BATCH_BYTES = 64 * 1024 * 1024
 
 
+# Landed pages are read in splits of this size: each scan task then holds a
+# bounded amount of markup for the single Python (HTML) stage.
+PAGE_SPLIT_BYTES = 64 * 1024 * 1024
+# Target size of a shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(total_cores: int) -> int:
+    """A starting shuffle width for a cluster: three tasks per core.
+
+    Adaptive execution coalesces small partitions toward
+    :data:`ADVISORY_PARTITION_BYTES` and splits skewed ones, so erring wide
+    is cheap while erring narrow makes tasks spill.
+    """
+    return max(8, 3 * total_cores)
+
+
 def tuned_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     """Settings applied by :func:`build_session`, as a plain dict."""
     return {
+        "spark.sql.files.maxPartitionBytes": str(PAGE_SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
