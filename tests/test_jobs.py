@@ -108,3 +108,22 @@ def test_incremental_runs_over_growing_prefixes_equal_full_rebuild(spark, small_
     got = sorted((tuple(r) for r in jobs.incremental_shows(spark, state).collect()), key=repr)
     full = shows.metro_shows_df(ListingBuild(inputs, METRO_LAYOUTS)).select(*jobs.INCREMENTAL_COLUMNS)
     assert got == sorted((tuple(r) for r in full.collect()), key=repr)
+
+
+def test_incremental_resumes_after_a_stop_before_commit(spark, small_dir):
+    import shutil
+
+    inputs = Inputs(spark, small_dir)
+    pages = inputs.site_pages
+    cut_times = sorted(r.fetched_at for r in pages.select("fetched_at").distinct().collect())
+    state = _scratch("incr-stop")
+    first = inputs.replace(site_pages=pages.where(F.col("fetched_at") <= F.lit(cut_times[len(cut_times) // 2])))
+    jobs.run_incremental_metro(first, state, run_id=1)
+    jobs.run_incremental_metro(inputs, state, run_id=2)
+    # Simulate a stop after the rows were written but before the marks (the
+    # commit) were: drop this test's own marks of run 2, then run again.
+    shutil.rmtree(os.path.join(state, "marks", "run=2"))
+    jobs.run_incremental_metro(inputs, state, run_id=3)
+    got = sorted((tuple(r) for r in jobs.incremental_shows(spark, state).collect()), key=repr)
+    full = shows.metro_shows_df(ListingBuild(inputs, METRO_LAYOUTS)).select(*jobs.INCREMENTAL_COLUMNS)
+    assert got == sorted((tuple(r) for r in full.collect()), key=repr)
