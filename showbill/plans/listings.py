@@ -1,9 +1,11 @@
 """Listings built from landed venue pages: extraction, union, rejects, index.
 
 Every listing query starts from :class:`ListingBuild`, which keeps the latest
-valid version of each routed listing page, parses it once and materialises
-one row per page holding the page's cards.  Queries then project that table;
-none of them parses a page twice.
+valid version of each routed listing page (and, when songbyrd venues are
+wanted, of each linked ticket page) from one scan of the landed pages, parses
+them in one Python pass and materialises one row per page holding the page's
+cards or ticket price.  Queries then project that table; none of them reads
+or parses a page twice.
 
 Column meanings (shared by all listing queries):
 
