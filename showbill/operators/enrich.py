@@ -67,6 +67,7 @@ def attach_artists(
     name_col: str = "name",
     hot_rows: int = HOT_KEY_ROWS,
     fix: Corrections = AS_PUBLISHED,
+    hot_names: list | None = None,
 ) -> DataFrame:
     """Left-join listings to profiles and add the enrichment columns.
 
@@ -76,7 +77,8 @@ def attach_artists(
     when none; NULL when unmatched).  Row count is unchanged: profiles are
     unique per query.  With ``fix.strip_before_match`` the name is stripped
     before the lookup; with ``fix.plain_related_slice`` rel_top holds up to
-    five names instead of five or none.
+    five names instead of five or none.  ``hot_names`` may give the hot
+    lookup keys already counted elsewhere (see ``ListingBuild.hot_names``).
     """
     if rule not in MATCH_RULES:
         raise ValueError(f"unknown match rule {rule!r}; expected one of {MATCH_RULES}")
@@ -88,7 +90,7 @@ def attach_artists(
         F.coalesce("rel_names", F.array().cast("array<string>")).alias("_rel"),
     )
     keyed = listings.withColumn("_lookup", strip_text(name_col) if fix.strip_before_match else F.col(name_col))
-    joined = split_hot_left_join(keyed, side, "_lookup", "_query", hot_rows=hot_rows)
+    joined = split_hot_left_join(keyed, side, "_lookup", "_query", hot_rows=hot_rows, found=hot_names)
     matched = F.col("_artist_id").isNotNull()
     rel = F.col("_rel")
     if fix.plain_related_slice:

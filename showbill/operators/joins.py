@@ -42,14 +42,18 @@ def split_hot_left_join(
     small_key: str,
     hot_rows: int = HOT_KEY_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    found: list | None = None,
 ) -> DataFrame:
     """``big LEFT JOIN small ON big_key = small_key`` with hot keys split out.
 
     ``small`` must be unique on ``small_key``; the output has ``big``'s
     columns followed by ``small``'s.  The hot keys (at most ``max_hot`` of
-    them) are fetched to the driver first; with none, this is a plain join.
+    them) are fetched to the driver first, unless the caller passes them as
+    ``found`` (for example counted from a cheaper source of the same keys);
+    with none, this is a plain join.
     """
-    found = [row[0] for row in hot_keys(big, big_key, hot_rows, max_hot).collect()]
+    if found is None:
+        found = [row[0] for row in hot_keys(big, big_key, hot_rows, max_hot).collect()]
     cond = F.col(big_key) == F.col(small_key)
     if not found:
         return big.join(small, cond, "left")

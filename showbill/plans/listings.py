@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from showbill.functions import text as tx
 from showbill.operators.extract import card_rows, parse_listing_pages, ticket_prices
 from showbill.operators.index import explode_indexed
+from showbill.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys
 from showbill.operators.reuse import materialize
 from showbill.sources import pages as pg
 from showbill.sources.tables import Inputs
@@ -147,6 +148,19 @@ class ListingBuild:
         cost = F.when(F.col("layout") == "songbyrd", F.col("price")).otherwise(F.col("cost"))
         return joined.withColumn("cost", cost).drop("_t_snapshot", "_t_url", "_t_key", "price")
 
+    def hot_names(self, layouts=None, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> list:
+        """Act names with at least ``hot_rows`` kept listing rows (at most ``max_hot``).
+
+        Counted straight from the materialised page table, so finding them
+        costs one partially aggregated pass over the names alone, without
+        the joins that build full listing rows.
+        """
+        kept = self.kept_pages(layouts)
+        names = kept.select(F.explode(F.transform("kept", lambda r: r["name"])).alias("name"))
+        if self.fix.strip_before_match:
+            names = names.select(tx.strip_text("name").alias("name"))
+        return [row[0] for row in hot_keys(names, "name", hot_rows, max_hot).collect()]
+
     def rejects(self) -> DataFrame:
         """Counted cards lacking a required field, with every reason."""
         bad = self.pages.select(

@@ -57,7 +57,8 @@ def profiles_of(inputs: Inputs) -> DataFrame:
 def enriched_listings(build: ListingBuild, rule: str, layouts=None, index: str | None = None) -> DataFrame:
     """Listings of ``layouts`` with artist_id, matched, genres, rel_top, rel_all."""
     rows = build.listings(layouts, index=index)
-    return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix)
+    hot = build.hot_names(layouts)
+    return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix, hot_names=hot)
 
 
 def metro_shows_df(build: ListingBuild) -> DataFrame:
