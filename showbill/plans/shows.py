@@ -132,7 +132,10 @@ def club930_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cradle_shows_df(build: ListingBuild) -> DataFrame:
     rows = drop_sold_out_df(build)
-    enriched = attach_artists(rows, profiles_of(build.inputs), "exact", fix=build.fix)
+    # The split is exact for any list of keys; names counted over all kept
+    # cards include those that are hot among the cards with a price.
+    hot = build.hot_names(("cats_cradle",))
+    enriched = attach_artists(rows, profiles_of(build.inputs), "exact", fix=build.fix, hot_names=hot)
     return enriched.select(
         *KEY,
         "row_index",
