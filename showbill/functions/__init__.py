@@ -1,0 +1 @@
+"""Column functions that clean scraped listing text."""

@@ -1,0 +1 @@
+"""Table-level operators: HTML extraction, enrichment joins, hot-key and order-based helpers."""

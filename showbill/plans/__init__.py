@@ -1,0 +1 @@
+"""Queries and jobs: listings, shows, ticketing events, reports, graph analytics, sinks."""
