@@ -191,7 +191,9 @@ def fetch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pages tied to their venue and layout by exact URL."""
     inputs = Inputs(spark, data_dir)
-    kept = pg.kept_pages(inputs.site_pages).select("snapshot_id", "url")
+    # A page is kept when it has any valid fetch; which version wins does not
+    # matter here, so only the page keys (never the markup) are shuffled.
+    kept = inputs.site_pages.where(pg.is_valid_fetch()).select("snapshot_id", "url").distinct()
     routed = pg.route_venues(kept, inputs.venues)
     return routed.select("snapshot_id", "url", "venue_id", "venue", "layout", "venue_order")
 
