@@ -1,0 +1,20 @@
+"""Saving intermediate tables where every executor can read them again."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the stored rows.
+
+    The folder is the one ``spark.checkpoint.dir`` names; only where none is
+    set (a local session) a new temporary folder takes its place.
+    """
+    session = df.sparkSession
+    if session.sparkContext.getCheckpointDir() is None:
+        folder = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="showbill-llm-"))
+    return df.checkpoint()
