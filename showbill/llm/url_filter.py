@@ -113,7 +113,7 @@ def judge_urls(
     url: str = "url",
     rules: tuple[Rule, ...] = RULES,
     labelled: list[tuple[str, int]] | None = None,
-    threshold: float = 0.5,
+    threshold: float = 0.4,
 ) -> DataFrame:
     """``pages`` with one more column ``url_verdict``: struct (host, path, rule, verdict, score).
 
