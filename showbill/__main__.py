@@ -20,6 +20,7 @@ from __future__ import annotations
 import argparse
 import os
 
+from showbill.functions.text import GENRE_TERMS, SHOW_YEAR
 from showbill.plans import jobs, shows
 from showbill.session import build_session
 from showbill.sources.tables import Inputs, read_table
@@ -27,7 +28,8 @@ from showbill.streaming import jobs as streams
 
 
 def _history(inputs: Inputs, out: str) -> None:
-    jobs.merge_show_history(shows.metro_shows(inputs.spark, inputs.data_dir), os.path.join(out, "sightings"))
+    metro = shows.metro_shows(inputs.spark, inputs.data_dir)
+    jobs.merge_show_history(metro, os.path.join(out, "sightings"), inputs.site_pages.select("snapshot_id"))
     jobs.show_history(inputs.spark, os.path.join(out, "sightings")).write.mode("overwrite").parquet(
         os.path.join(out, "summary")
     )
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
             "quarantine",
             "history",
             "incremental",
+            "merge-events",
+            "events",
             "stream-listings",
             "stream-events",
         ],
@@ -52,17 +56,30 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--continuous", action="store_true", help="keep a stream running instead of draining it")
+    parser.add_argument("--year", type=int, default=SHOW_YEAR, help="year of the page dates (metro)")
+    parser.add_argument("--max-cost", type=float, default=shows.TOP_MAX_COST, help="price cap of top shows (metro)")
+    parser.add_argument("--skip-weekday", default=shows.TOP_SKIP_WEEKDAY, help="weekday label left out of top shows (metro)")
+    parser.add_argument("--genres", nargs="+", default=list(GENRE_TERMS), help="genre terms of top shows (metro)")
+    parser.add_argument("--states", nargs="+", help="two-letter states (events)")
+    parser.add_argument("--start", help="first start time, e.g. 2023-05-01 (events)")
+    parser.add_argument("--end", help="start time from which events are left out (events)")
     args = parser.parse_args(argv)
+    if args.job == "events" and not (args.states and args.start and args.end):
+        parser.error("events needs --states, --start and --end")
 
     spark = build_session(master=args.master)
     inputs = Inputs(spark, args.data)
     batch_jobs = {
-        "metro": jobs.run_metro_job,
+        "metro": lambda data, out: jobs.run_metro_job(
+            data, out, args.year, max_cost=args.max_cost, skip_weekday=args.skip_weekday, terms=tuple(args.genres)
+        ),
         "club930": jobs.run_club930_job,
         "cradle": jobs.run_cradle_job,
         "quarantine": jobs.run_quarantine_job,
         "history": _history,
         "incremental": jobs.run_incremental_metro,
+        "merge-events": lambda data, out: jobs.merge_ticketed_events(data.event_responses, out),
+        "events": lambda data, out: jobs.run_events_job(data, out, args.states, args.start, args.end),
     }
     if args.job in batch_jobs:
         batch_jobs[args.job](inputs, args.out)

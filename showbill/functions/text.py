@@ -115,13 +115,12 @@ def cut_at_separator(x) -> Column:
 
 
 def title_case(x) -> Column:
-    """Capitalise every run of cased letters and lower-case the rest of it.
+    """Capitalise every run of letters of any script and lower-case the rest of it.
 
-    Anything that is not a cased letter ends a run (digits, punctuation and
-    letters of scripts without case), so ``2nd`` becomes ``2Nd`` and
+    Digits and punctuation end a run, so ``2nd`` becomes ``2Nd`` and
     ``o'BRIEN`` becomes ``O'Brien``; ``initcap`` only splits on spaces.
     """
-    runs = F.regexp_extract_all(_col(x), F.lit(r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"), 0)
+    runs = F.regexp_extract_all(_col(x), F.lit(r"\p{L}+|\P{L}+"), 0)
     return F.array_join(
         F.transform(runs, lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.lower(F.substring(w, 2, 1 << 30)))),
         "",

@@ -6,12 +6,9 @@ names.  Profiles are built once per distinct query (so the related answers
 are joined per artist, not per listing), then every listing is left-joined to
 its profile on the name.
 
-That listing-to-profile join is the one place a hot key matters: a few acts
-appear on a large share of all cards.  It goes through
-:func:`showbill.operators.joins.split_hot_left_join`: names with very many
-listing rows are joined to a broadcast of just their profiles (a bounded
-set), every other name takes an ordinary join, which Spark broadcasts when
-the profile table is small and shuffles otherwise.
+A few acts appear on a large share of all cards.  Profiles are unique by name,
+so adaptive execution can split the listings of such an act over many tasks
+and hand each of them the act's one profile.
 
 Two match rules exist.  ``exact``: the first hit's name equals the listing
 name.  ``ci``: the names agree ignoring case and the name is not empty.
@@ -24,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showbill.functions.text import AS_PUBLISHED, Corrections, strip_text
-from showbill.operators.joins import HOT_KEY_ROWS, split_hot_left_join
 from showbill.sources.responses import related_answers, search_answers
 
 MATCH_RULES = ("exact", "ci")
@@ -65,9 +61,7 @@ def attach_artists(
     profiles: DataFrame,
     rule: str,
     name_col: str = "name",
-    hot_rows: int = HOT_KEY_ROWS,
     fix: Corrections = AS_PUBLISHED,
-    hot_names: list | None = None,
 ) -> DataFrame:
     """Left-join listings to profiles and add the enrichment columns.
 
@@ -77,8 +71,7 @@ def attach_artists(
     when none; NULL when unmatched).  Row count is unchanged: profiles are
     unique per query.  With ``fix.strip_before_match`` the name is stripped
     before the lookup; with ``fix.plain_related_slice`` rel_top holds up to
-    five names instead of five or none.  ``hot_names`` may give the hot
-    lookup keys already counted elsewhere (see ``ListingBuild.hot_names``).
+    five names instead of five or none.
     """
     if rule not in MATCH_RULES:
         raise ValueError(f"unknown match rule {rule!r}; expected one of {MATCH_RULES}")
@@ -90,7 +83,7 @@ def attach_artists(
         F.coalesce("rel_names", F.array().cast("array<string>")).alias("_rel"),
     )
     keyed = listings.withColumn("_lookup", strip_text(name_col) if fix.strip_before_match else F.col(name_col))
-    joined = split_hot_left_join(keyed, side, "_lookup", "_query", hot_rows=hot_rows, found=hot_names)
+    joined = keyed.join(side, F.col("_lookup") == F.col("_query"), "left")
     matched = F.col("_artist_id").isNotNull()
     rel = F.col("_rel")
     if fix.plain_related_slice:

@@ -38,6 +38,7 @@ PAGE_CARDS = T.StructType(
         T.StructField("layout", T.StringType()),
         T.StructField("venue_order", T.IntegerType()),
         T.StructField("is_ticket", T.BooleanType()),
+        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("n_cards", T.IntegerType()),
         T.StructField("cards", T.ArrayType(CARD)),
         T.StructField("price", T.StringType()),
@@ -48,6 +49,7 @@ TICKET_PRICES = T.StructType(
     [
         T.StructField("snapshot_id", T.LongType()),
         T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("price", T.StringType()),
     ]
 )
@@ -68,21 +70,18 @@ LEADING_CARDS_SKIPPED = {"nine_thirty": 1}
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Extract raw cards of routed listing pages (and prices of ticket pages).
 
-    Input: snapshot_id, venue_id, url, layout, venue_order, html and
-    optionally is_ticket.  Returns the keys plus n_cards (cards matched by the
+    Input: snapshot_id, venue_id, url, layout, venue_order, is_ticket,
+    fetched_at and html.  Returns the keys plus n_cards (cards matched by the
     layout's card selector), cards (array of :data:`CARD` in document order;
     NULL for pages without a layout) and price (ticket pages only).
     """
-    is_ticket = F.col("is_ticket") if "is_ticket" in pages.columns else F.lit(False)
-    slim = pages.select(
-        "snapshot_id", "venue_id", "url", "layout", "venue_order", is_ticket.alias("is_ticket"), "html"
-    )
+    slim = pages.select(*[name for name in PAGE_CARDS.names if name not in ("n_cards", "cards", "price")], "html")
     return slim.mapInArrow(html_module.page_cards_batches, PAGE_CARDS)
 
 
 def ticket_prices(pages: DataFrame) -> DataFrame:
-    """Price text at the fixed element path of ticket pages (snapshot_id, url, html)."""
-    slim = pages.select("snapshot_id", "url", "html")
+    """Price text at the fixed element path of each ticket page (snapshot_id, url, fetched_at, html)."""
+    slim = pages.select("snapshot_id", "url", "fetched_at", "html")
     return slim.mapInArrow(html_module.ticket_price_batches, TICKET_PRICES)
 
 

@@ -66,6 +66,12 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # browsers read an unknown kind of section as a comment
+            return self.parse_bogus_comment(i)
+
     def _element(self, tag, attrs):
         values: dict = {}
         for key, value in attrs:
@@ -100,13 +106,10 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    """Parse markup into a :class:`Node` tree; never raises on bad markup."""
+    """Parse whole markup into a :class:`Node` tree, however broken it is."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except Exception:  # the parser state up to the failure is still a usable tree
-        pass
+    builder.feed(html or "")
+    builder.close()
     return builder.root
 
 
@@ -301,74 +304,46 @@ def price_of(root: Node) -> str | None:
     return None if element is None else element.text().strip()
 
 
+def with_values(batch, names, values):
+    """The batch with new columns in place of its markup."""
+    import pyarrow as pa
+
+    kept = [name for name in batch.schema.names if name != "html"]
+    columns = [batch.column(name) for name in kept]
+    return pa.RecordBatch.from_arrays([*columns, *values], [*kept, *names])
+
+
 def page_cards_batches(batches):
     """``mapInArrow`` body: crawled pages in, one row per page out.
 
-    Input columns: snapshot_id, venue_id, url, layout, venue_order, is_ticket,
-    html.  Output: the same keys without html, plus n_cards and cards (the
-    layout's cards in document order; NULL when the page has no layout) and
-    price (the ticket-page price text when ``is_ticket``, else NULL).  One
-    pass serves listing pages and ticket pages alike, so the markup is read
-    and parsed once.
+    Input columns: any keys, among them layout and is_ticket, and html.
+    Output: the same keys without html, plus n_cards and cards (the layout's
+    cards in document order; NULL when the page has no layout) and price (the
+    ticket-page price text when ``is_ticket``, else NULL).  One pass serves
+    listing pages and ticket pages alike, so the markup is read and parsed once.
     """
     import pyarrow as pa
 
-    card_type = pa.struct(
-        [pa.field("card_pos", pa.int32())] + [pa.field(name, pa.string()) for name in CARD_FIELDS]
-    )
-    schema = pa.schema(
-        [
-            pa.field("snapshot_id", pa.int64()),
-            pa.field("venue_id", pa.int64()),
-            pa.field("url", pa.string()),
-            pa.field("layout", pa.string()),
-            pa.field("venue_order", pa.int32()),
-            pa.field("is_ticket", pa.bool_()),
-            pa.field("n_cards", pa.int32()),
-            pa.field("cards", pa.list_(card_type)),
-            pa.field("price", pa.string()),
-        ]
-    )
+    card = pa.struct([pa.field("card_pos", pa.int32())] + [pa.field(name, pa.string()) for name in CARD_FIELDS])
     for batch in batches:
-        data = batch.to_pydict()
+        data = batch.select(["layout", "is_ticket", "html"]).to_pydict()
         all_cards, prices = [], []
         for layout, is_ticket, html in zip(data["layout"], data["is_ticket"], data["html"]):
             root = parse(html)
             all_cards.append(cards_of(layout, root) if layout is not None else None)
             prices.append(price_of(root) if is_ticket else None)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "snapshot_id": data["snapshot_id"],
-                "venue_id": data["venue_id"],
-                "url": data["url"],
-                "layout": data["layout"],
-                "venue_order": data["venue_order"],
-                "is_ticket": data["is_ticket"],
-                "n_cards": [None if cards is None else len(cards) for cards in all_cards],
-                "cards": all_cards,
-                "price": prices,
-            },
-            schema=schema,
-        )
+        counts = pa.array([None if cards is None else len(cards) for cards in all_cards], pa.int32())
+        values = [counts, pa.array(all_cards, pa.list_(card)), pa.array(prices, pa.string())]
+        yield with_values(batch, ["n_cards", "cards", "price"], values)
 
 
 def ticket_price_batches(batches):
-    """``mapInArrow`` body: ticket pages (snapshot_id, url, html) to their price."""
+    """``mapInArrow`` body: ticket pages (keys and html) to their price."""
     import pyarrow as pa
 
-    schema = pa.schema(
-        [pa.field("snapshot_id", pa.int64()), pa.field("url", pa.string()), pa.field("price", pa.string())]
-    )
     for batch in batches:
-        data = batch.to_pydict()
-        yield pa.RecordBatch.from_pydict(
-            {
-                "snapshot_id": data["snapshot_id"],
-                "url": data["url"],
-                "price": [ticket_price(html) for html in data["html"]],
-            },
-            schema=schema,
-        )
+        prices = [ticket_price(html) for html in batch.column("html").to_pylist()]
+        yield with_values(batch, ["price"], [pa.array(prices, pa.string())])
 
 
 def element_values(html: str, steps, attr: str | None = None) -> list:

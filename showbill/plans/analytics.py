@@ -85,7 +85,7 @@ def genre_mix_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct shows per venue and artist genre."""
     build = _build(spark, data_dir)
     profiles = artist_profiles(build.inputs.search_responses, build.inputs.related_responses)
-    rows = attach_artists(keyed_listings(build), profiles, "ci", hot_names=build.hot_names())
+    rows = attach_artists(keyed_listings(build), profiles, "ci")
     shows = latest_show_rows(rows, ["genres"])
     per_genre = shows.select("venue_id", F.explode(F.array_distinct("genres")).alias("genre"))
     return per_genre.groupBy("venue_id", "genre").agg(F.count(F.lit(1)).alias("shows"))
@@ -104,7 +104,7 @@ def weekday_show_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched_acts(build: ListingBuild) -> DataFrame:
     profiles = artist_profiles(build.inputs.search_responses, build.inputs.related_responses)
-    return attach_artists(build.listings(), profiles, "ci", hot_names=build.hot_names()).where(F.col("matched"))
+    return attach_artists(build.listings(), profiles, "ci").where(F.col("matched"))
 
 
 def top_related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def venue_snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter("rows", lambda r: F.size(r["errors"]) > 0)).alias("rejects"),
     )
     profiles = artist_profiles(build.inputs.search_responses, build.inputs.related_responses)
-    rows = attach_artists(build.listings(), profiles, "ci", hot_names=build.hot_names())
+    rows = attach_artists(build.listings(), profiles, "ci")
     per_page = rows.groupBy("venue_id", "snapshot_id").agg(
         F.count(F.lit(1)).alias("kept"),
         F.count(tx.clean_cost("cost")).alias("priced"),

@@ -5,7 +5,7 @@ genre (of the first classification), low_price and high_price (of the first
 price range), and venue, city, state, address, lat and lon (of the first
 venue; coordinates stay text).  A missing leaf gives NULL.
 
-API bodies are decoded with ``try_parse_json`` and read per field with
+API bodies are decoded with ``json_value`` and read per field with
 ``try_variant_get``, so one malformed event or field never fails the job.  An
 event without its ``dates.start`` object, a genre object on its first
 classification, a first venue, or that venue's city, state, address or
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.operators.sequence import pair_with_previous
+from showbill.sources.responses import json_value
 from showbill.sources.tables import Inputs
 
 EVENT_COLUMNS = ["name", "date", "genre", "low_price", "high_price", "venue", "city", "state", "address", "lat", "lon"]
@@ -187,7 +188,7 @@ def _is_object(event: Column, path: str) -> Column:
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add ``status`` (null / corrupt / empty / ok) and ``events`` (array of variants)."""
-    parsed = responses.withColumn("_v", F.try_parse_json("body"))
+    parsed = responses.withColumn("_v", json_value("body"))
     events = F.try_variant_get(F.col("_v"), "$._embedded.events", "array<variant>")
     status = (
         F.when(F.col("body").isNull(), "null")
@@ -280,13 +281,8 @@ def latest_event_versions(events: DataFrame) -> DataFrame:
         F.struct(*EVENT_COLUMNS).alias("fields"),
     )
     latest = events.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(ordered).alias("v"))
-    return latest.select("id", "v.fetched_at", "v.request_id", "v.fields.*")
-
-
-def ticketed_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every ticketing event id, latest fetch winning."""
-    events = response_events(Inputs(spark, data_dir).event_responses).where(F.size("errors") == 0)
-    return latest_event_versions(events)
+    position = (-F.col("v.neg_pos")).alias("event_pos")
+    return latest.select("id", "v.fetched_at", "v.request_id", position, "v.fields.*")
 
 
 def event_price_changes(responses: DataFrame) -> DataFrame:

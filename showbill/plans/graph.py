@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showbill.operators.components import components
 from showbill.operators.reuse import IterationState, materialize
 from showbill.plans.analytics import seed_artist
 from showbill.plans.listings import ListingBuild
@@ -54,28 +55,11 @@ def related_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id of its (undirected) component.
 
-    Each round, a vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    roughly halves the rounds a long chain needs.  Stops when no label moves.
+    Vertices without links to others are their own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = materialize(both.where(F.col("src") != F.col("dst")).distinct())
-    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    state = IterationState()
-    labels = state.advance(vertices.withColumn("label", F.col("id")))
-    while True:
-        offered = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = lowest.join(parent, lowest["label"] == parent["pid"], "left").select(
-            "id", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        )
-        previous = labels.withColumnRenamed("label", "old")
-        moved_flags = jumped.join(previous, "id").select("id", "label", (F.col("label") != F.col("old")).alias("moved"))
-        updated = state.advance(moved_flags)
-        labels = updated.select("id", "label")
-        if updated.where(F.col("moved")).isEmpty():
-            return labels
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    found = components(edges.select("src", "dst"), materialize).withColumnRenamed("node", "id")
+    return ends.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
 def related_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,31 +25,34 @@ from showbill.plans.sinks import (
     SHOW_EXPORT_COLUMNS,
     export_csv,
     new_run_folder,
+    path_exists,
     read_csv_export,
+    replace_partitions,
     write_table,
 )
 from showbill.sources import pages as pg
-from showbill.sources.tables import Inputs
+from showbill.sources.tables import EVENT_RESPONSES, Inputs
 
 # ---------------------------------------------------------------------------
 # Show tables with exports and quarantine
 
 
-def run_metro_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
+def run_metro_job(inputs: Inputs, out_dir: str, year: int = tx.SHOW_YEAR, **interest) -> dict[str, str]:
     """Write metro shows, their rejects, and CSV exports of all and top shows.
 
     Folders under ``out_dir``: ``shows`` (Parquet, by snapshot_id),
     ``rejects`` (cards missing required fields, with reasons), ``shows_csv``
-    and ``top_shows_csv``.
+    and ``top_shows_csv``.  ``year`` is that of the page dates; ``interest``
+    (max_cost, skip_weekday, terms) says which shows are top shows.
     """
     spark = inputs.spark
     build = ListingBuild(inputs, METRO_LAYOUTS)
     paths = {name: os.path.join(out_dir, name) for name in ("shows", "rejects", "shows_csv", "top_shows_csv")}
-    write_table(sh.metro_shows_df(build), paths["shows"], ["snapshot_id"])
+    write_table(sh.metro_shows_df(build, year), paths["shows"], ["snapshot_id"])
     write_table(build.rejects(), paths["rejects"])
     shows = spark.read.parquet(paths["shows"])
     export_csv(shows, paths["shows_csv"], SHOW_EXPORT_COLUMNS)
-    export_csv(sh.top_shows_of(shows), paths["top_shows_csv"], SHOW_EXPORT_COLUMNS)
+    export_csv(sh.top_shows_of(shows, **interest), paths["top_shows_csv"], SHOW_EXPORT_COLUMNS)
     return paths
 
 
@@ -86,15 +89,61 @@ def run_cradle_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
 
 
 def run_quarantine_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
-    """Write unusable fetches, corrupt API bodies and rejected API events."""
-    paths = {name: os.path.join(out_dir, name) for name in ("fetch_rejects", "bad_responses", "event_rejects")}
+    """Write unusable fetches, corrupt API bodies as received, requests without events, and rejected API events."""
+    names = ("fetch_rejects", "corrupt_responses", "empty_responses", "event_rejects")
+    paths = {name: os.path.join(out_dir, name) for name in names}
     write_table(pg.fetch_rejects(inputs.site_pages), paths["fetch_rejects"])
-    scanned = ev.scan_event_responses_df(inputs.event_responses)
-    write_table(scanned.where(F.col("status") != "ok"), paths["bad_responses"])
+    decoded = ev.decode_responses(inputs.event_responses).drop("events")
+    write_table(decoded.where(F.col("status") == "corrupt"), paths["corrupt_responses"])
+    write_table(decoded.where(F.col("status").isin("null", "empty")).drop("body"), paths["empty_responses"])
     write_table(ev.ticketed_event_rejects(inputs.event_responses), paths["event_rejects"])
     return paths
 
 
+def merge_ticketed_events(responses: DataFrame, table_dir: str, run_id: int | None = None) -> None:
+    """Merge the events of ``responses`` into the table of current events, latest fetch winning.
+
+    Every merge writes the whole table as a new run beside the previous one,
+    which stays current until the new one is complete.  The latest version of
+    an event does not depend on the order of merges, so batches may be
+    replayed or reordered.
+    """
+    spark = responses.sparkSession
+    events = ev.response_events(responses).where(F.size("errors") == 0)
+    if path_exists(spark, table_dir):
+        events = events.unionByName(current_events(spark, table_dir), allowMissingColumns=True)
+    run_id = time.time_ns() // 1000 if run_id is None else run_id
+    ev.latest_event_versions(events).write.parquet(os.path.join(table_dir, f"run={run_id}"))
+
+
+def current_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events table that :func:`merge_ticketed_events` keeps."""
+    # A run's _SUCCESS file is written last and names the complete ones.
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "run=*", "_SUCCESS"))
+    runs = [status.getPath().getParent().toString() for status in done.getFileSystem(conf).globStatus(done)]
+    if not runs:
+        return ev.latest_event_versions(ev.response_events(spark.createDataFrame([], EVENT_RESPONSES)))
+    return spark.read.parquet(max(runs, key=lambda path: int(path.rpartition("=")[2])))
+
+
+def ticketed_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every ticketing event id, merged state by state into an events table."""
+    table = os.path.join(new_run_folder(spark, "ticketed-events-table"), "events")
+    responses = Inputs(spark, data_dir).event_responses
+    even = F.pmod(F.xxhash64("state_code"), F.lit(2)) == 0
+    for batch in (responses.where(even), responses.where(~even)):
+        merge_ticketed_events(batch, table)
+    return current_events(spark, table).drop("event_pos")
+
+
+def run_events_job(inputs: Inputs, out_dir: str, states: list[str], start: str, end: str) -> None:
+    """Write every US music event of ``states`` that starts from ``start`` up to, not including, ``end``."""
+    wanted = ev.requested_events(inputs.event_catalog, states, F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+    table = wanted.select("event_id", "state_code", "start_ts", *ev.flatten_event_struct(F.col("event")))
+    write_table(table, out_dir, ["state_code"])
+
+
 def shows_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metro shows written as a CSV folder, read back as text columns."""
     out = new_run_folder(spark, "shows-csv")
@@ -136,27 +185,24 @@ def show_sightings(shows: DataFrame) -> DataFrame:
     return first.select("snapshot_id", *HISTORY_KEY, "v.card_pos", "v.cost", "v.clean_cost")
 
 
-def merge_show_history(shows: DataFrame, history_path: str) -> None:
-    """Merge the snapshots present in ``shows`` into the sightings table.
+def merge_show_history(shows: DataFrame, history_path: str, snapshots: DataFrame) -> None:
+    """Replace the sightings of all ``snapshots`` (snapshot_id) by those in ``shows``.
 
-    The table is partitioned by snapshot_id and written with dynamic
-    partition overwrite, so merging a snapshot replaces exactly that
-    snapshot's sightings: re-running a snapshot is idempotent, and the
-    summary does not depend on how snapshots are batched or ordered.
+    The table is partitioned by snapshot_id.  Each merged snapshot also gets a
+    row without a show, so that one that has no shows any more is replaced too.
+    Re-running a snapshot is idempotent, and the summary does not depend on
+    how snapshots are batched or ordered.
     """
-    (
-        show_sightings(shows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(history_path)
-    )
+    merged = show_sightings(shows).join(snapshots, "snapshot_id", "left_semi")
+    marks = snapshots.select("snapshot_id").distinct()
+    replace_partitions(merged.unionByName(marks, allowMissingColumns=True), history_path, ["snapshot_id"])
 
 
 def show_history(spark: SparkSession, history_path: str) -> DataFrame:
     """Summary per show key: first and last snapshot, times seen, latest price."""
     # Partition discovery infers a narrower type; snapshot ids are bigint.
     sightings = spark.read.parquet(history_path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+    sightings = sightings.where(F.col("name_key").isNotNull())
     latest = F.max(F.struct("snapshot_id", (-F.col("card_pos")).alias("neg_pos"), "cost", "clean_cost"))
     summary = sightings.groupBy(*HISTORY_KEY).agg(
         F.min("snapshot_id").alias("first_snapshot"),
@@ -172,7 +218,7 @@ def show_history(spark: SparkSession, history_path: str) -> DataFrame:
 def show_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metro shows of every snapshot merged into a show history table."""
     path = os.path.join(new_run_folder(spark, "show-history"), "sightings")
-    merge_show_history(sh.metro_shows(spark, data_dir), path)
+    merge_show_history(sh.metro_shows(spark, data_dir), path, Inputs(spark, data_dir).site_pages.select("snapshot_id"))
     return show_history(spark, path)
 
 
@@ -183,30 +229,23 @@ INCREMENTAL_COLUMNS = ["snapshot_id", "venue_id", "card_pos", "row_index", "name
 
 
 def _latest_marks(spark: SparkSession, marks_path: str) -> DataFrame | None:
-    if not _exists(spark, marks_path):
+    if not path_exists(spark, marks_path):
         return None
     marks = spark.read.parquet(marks_path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
     newest = marks.agg(F.max("run").alias("run"))
     return marks.join(newest, "run").drop("run")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def run_incremental_metro(inputs: Inputs, state_dir: str, run_id: int | None = None) -> None:
     """Rebuild metro shows only for snapshots whose pages changed since the last run.
 
-    State under ``state_dir``: ``shows`` (partitioned by snapshot_id, each row
-    tagged with the run that built it) and ``marks`` (per run, the page count,
-    latest fetch time and building run of every snapshot).  A run writes the
-    changed snapshots' rows first (dynamic partition overwrite) and its marks
-    last; the marks are the commit.  A stop before the marks are written
-    leaves the previous marks in force, and the next run rebuilds the same
-    snapshots again, so runs can stop and resume at any point.
+    State under ``state_dir``: ``shows`` (partitioned by snapshot_id and the
+    run that built it) and ``marks`` (per run, the page count, latest fetch
+    time and building run of every snapshot).  A run writes the changed
+    snapshots' rows beside the old ones first and its marks last; the marks are
+    the commit.  After a stop before them the previous marks still name the
+    previous rows, so the table stays whole, and the next run rebuilds the
+    same snapshots again.
     """
     spark = inputs.spark
     run_id = run_id if run_id is not None else time.time_ns() // 1000
@@ -227,14 +266,8 @@ def run_incremental_metro(inputs: Inputs, state_dir: str, run_id: int | None = N
 
     scoped = inputs.replace(site_pages=inputs.site_pages.join(changed_ids, "snapshot_id", "left_semi"))
     rebuilt = sh.metro_shows_df(ListingBuild(scoped, METRO_LAYOUTS))
-    (
-        rebuilt.select(*INCREMENTAL_COLUMNS)
-        .withColumn("built_by", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(shows_path)
-    )
+    tagged = rebuilt.select(*INCREMENTAL_COLUMNS).withColumn("built_by", F.lit(run_id))
+    replace_partitions(tagged, shows_path, ["snapshot_id", "built_by"])
     new_marks = changed.withColumn("built_by", F.lit(run_id))
     if kept_marks is not None:
         new_marks = kept_marks.unionByName(new_marks)
@@ -244,9 +277,9 @@ def run_incremental_metro(inputs: Inputs, state_dir: str, run_id: int | None = N
 def incremental_shows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current metro shows table kept by :func:`run_incremental_metro`."""
     marks = _latest_marks(spark, os.path.join(state_dir, "marks"))
-    shows = spark.read.parquet(os.path.join(state_dir, "shows")).withColumn(
-        "snapshot_id", F.col("snapshot_id").cast("bigint")
-    )
+    # Partition discovery infers narrower types.
+    shows = spark.read.parquet(os.path.join(state_dir, "shows"))
+    shows = shows.withColumns({c: F.col(c).cast("bigint") for c in ("snapshot_id", "built_by")})
     current = shows.join(marks.select("snapshot_id", "built_by"), ["snapshot_id", "built_by"])
     return current.select(*INCREMENTAL_COLUMNS)
 

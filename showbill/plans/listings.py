@@ -1,10 +1,10 @@
 """Listings built from landed venue pages: extraction, union, rejects, index.
 
-Every listing query starts from :class:`ListingBuild`, which keeps the latest
-valid version of each routed listing page (and, when songbyrd venues are
-wanted, of each linked ticket page) from one scan of the landed pages, parses
-them in one Python pass and materialises one row per page holding the page's
-cards or ticket price.  Queries then project that table; none of them reads
+Every listing query starts from :class:`ListingBuild`, which parses the valid
+fetches of each routed listing page (and, when songbyrd prices are wanted, of
+each linked ticket page) where one scan of the landed pages reads them, keeps
+the latest version and materialises one row per page holding the page's cards
+or ticket price.  Queries then project that table; none of them reads
 or parses a page twice.
 
 Column meanings (shared by all listing queries):
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from showbill.functions import text as tx
 from showbill.operators.extract import card_rows, parse_listing_pages, ticket_prices
 from showbill.operators.index import explode_indexed
-from showbill.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys
 from showbill.operators.reuse import materialize
 from showbill.sources import pages as pg
 from showbill.sources.tables import Inputs
@@ -37,6 +36,7 @@ METRO_LAYOUTS = ("dc9", "nine_thirty", "black_cat", "songbyrd")
 ALL_LAYOUTS = pg.SUPPORTED_LAYOUTS
 LISTING_COLUMNS = ["name", "openers", "date", "doors", "cost", "location"]
 PAGE_KEYS = ["snapshot_id", "venue_id"]
+PARSED_KEYS = ["snapshot_id", "venue_id", "url", "layout", "venue_order", "is_ticket"]
 
 
 def parse_pages_to_rows(routed: DataFrame, fix: tx.Corrections = tx.AS_PUBLISHED) -> DataFrame:
@@ -54,13 +54,16 @@ class ListingBuild:
         parsed_pages: DataFrame | None = None,
         prices: DataFrame | None = None,
         fix: tx.Corrections = tx.AS_PUBLISHED,
+        with_cost: bool = True,
     ):
         """``parsed_pages`` and ``prices`` let a caller that already parsed the
         pages (for example a streaming job) supply them instead of landed pages;
-        ``fix`` selects opt-in corrections of the cleaning rules."""
+        ``fix`` selects opt-in corrections of the cleaning rules.  Without
+        ``with_cost`` ticket pages are not read and songbyrd costs stay NULL."""
         self.inputs = inputs
         self.layouts = tuple(layouts)
         self.fix = fix
+        self.with_cost = with_cost
         self._parsed_pages = parsed_pages
         self._prices = prices
 
@@ -68,10 +71,10 @@ class ListingBuild:
     def parsed(self) -> DataFrame:
         """Every kept listing page (with ``rows``) and, for songbyrd, ticket page
         (with ``price``), parsed in one pass over one scan and materialised."""
-        routed = pg.crawl_pages(
-            self.inputs.site_pages, self.inputs.venues, self.layouts, with_tickets="songbyrd" in self.layouts
-        )
-        return materialize(parse_pages_to_rows(routed, self.fix))
+        with_tickets = self.with_cost and "songbyrd" in self.layouts
+        routed = pg.crawl_pages(self.inputs.site_pages, self.inputs.venues, self.layouts, with_tickets)
+        newest = pg.newest_versions(parse_listing_pages(routed), PARSED_KEYS)
+        return materialize(card_rows(newest, fix=self.fix).drop("cards"))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -86,7 +89,7 @@ class ListingBuild:
         if self._prices is not None:
             return self._prices
         if self._parsed_pages is not None:
-            return ticket_prices(pg.ticket_pages(self.inputs.site_pages))
+            return latest_ticket_prices(self.inputs)
         return self.parsed.where(F.col("is_ticket")).select("snapshot_id", "url", "price")
 
     def kept_pages(self, layouts=None, where=None) -> DataFrame:
@@ -123,9 +126,10 @@ class ListingBuild:
                 kept, "kept", PAGE_KEYS, keep_cols, ["snapshot_id"], ["venue_order", "venue_id"]
             )
         wanted = self.layouts if layouts is None else layouts
-        if "songbyrd" in wanted:
-            rows = self._with_ticket_cost(rows)
-        return rows
+        if not (self.with_cost and "songbyrd" in wanted):
+            return rows
+        others = rows.where(F.col("layout") != "songbyrd")
+        return others.unionByName(self._with_ticket_cost(rows.where(F.col("layout") == "songbyrd")))
 
     def _with_ticket_cost(self, rows: DataFrame) -> DataFrame:
         """Fill songbyrd cost from the linked ticket page of the same snapshot.
@@ -137,29 +141,14 @@ class ListingBuild:
         prices = self.ticket_prices.select(
             F.col("snapshot_id").alias("_t_snapshot"), F.col("url").alias("_t_url"), "price"
         )
-        linked = (F.col("layout") == "songbyrd") & F.col("ticket_url").contains("dice")
         unmatched = F.concat_ws("/", F.lit("\u0000"), "snapshot_id", "venue_id", "card_pos")
-        keyed = rows.withColumn("_t_key", F.when(linked, F.col("ticket_url")).otherwise(unmatched))
+        keyed = rows.withColumn("_t_key", F.when(F.col("ticket_url").contains("dice"), F.col("ticket_url")).otherwise(unmatched))
         joined = keyed.join(
             prices,
             (F.col("snapshot_id") == F.col("_t_snapshot")) & (F.col("_t_key") == F.col("_t_url")),
             "left",
         )
-        cost = F.when(F.col("layout") == "songbyrd", F.col("price")).otherwise(F.col("cost"))
-        return joined.withColumn("cost", cost).drop("_t_snapshot", "_t_url", "_t_key", "price")
-
-    def hot_names(self, layouts=None, hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> list:
-        """Act names with at least ``hot_rows`` kept listing rows (at most ``max_hot``).
-
-        Counted straight from the materialised page table, so finding them
-        costs one partially aggregated pass over the names alone, without
-        the joins that build full listing rows.
-        """
-        kept = self.kept_pages(layouts)
-        names = kept.select(F.explode(F.transform("kept", lambda r: r["name"])).alias("name"))
-        if self.fix.strip_before_match:
-            names = names.select(tx.strip_text("name").alias("name"))
-        return [row[0] for row in hot_keys(names, "name", hot_rows, max_hot).collect()]
+        return joined.withColumn("cost", F.col("price")).drop("_t_snapshot", "_t_url", "_t_key", "price")
 
     def rejects(self) -> DataFrame:
         """Counted cards lacking a required field, with every reason."""
@@ -169,8 +158,13 @@ class ListingBuild:
         return bad.select("snapshot_id", "venue_id", "r.card_pos", "layout", "r.errors")
 
 
-def _build(spark: SparkSession, data_dir: str, layouts=ALL_LAYOUTS) -> ListingBuild:
-    return ListingBuild(Inputs(spark, data_dir), layouts)
+def latest_ticket_prices(inputs: Inputs) -> DataFrame:
+    """Price text of the latest version of every ticket page."""
+    return pg.newest_versions(ticket_prices(pg.ticket_pages(inputs.site_pages)), ["snapshot_id", "url"])
+
+
+def _build(spark: SparkSession, data_dir: str, layouts=ALL_LAYOUTS, with_cost: bool = True) -> ListingBuild:
+    return ListingBuild(Inputs(spark, data_dir), layouts, with_cost=with_cost)
 
 
 def _extract(spark: SparkSession, data_dir: str, layout: str, columns: list[str]) -> DataFrame:
@@ -200,12 +194,12 @@ def route_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price text read at the fixed element path of every kept ticket page."""
-    return ticket_prices(pg.ticket_pages(Inputs(spark, data_dir).site_pages))
+    return latest_ticket_prices(Inputs(spark, data_dir))
 
 
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of cards each kept listing page yields under its layout's selector."""
-    pages = _build(spark, data_dir).pages
+    pages = _build(spark, data_dir, with_cost=False).pages
     return pages.select("snapshot_id", "venue_id", "layout", F.col("n_cards").alias("cards"))
 
 
@@ -246,18 +240,18 @@ def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that lack a required field, with one reason per missing field."""
-    return _build(spark, data_dir).rejects()
+    return _build(spark, data_dir, with_cost=False).rejects()
 
 
 def act_names_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw headline text next to the layout's cleaned act name."""
-    rows = _build(spark, data_dir).listings()
+    rows = _build(spark, data_dir, with_cost=False).listings()
     return rows.select("snapshot_id", "venue_id", "card_pos", "layout", "raw_name", "name")
 
 
 def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based position of each listing within its snapshot."""
-    rows = _build(spark, data_dir).listings(index="snapshot")
+    rows = _build(spark, data_dir, with_cost=False).listings(index="snapshot")
     return rows.select("snapshot_id", "venue_id", "card_pos", "row_index")
 
 

@@ -57,11 +57,11 @@ def profiles_of(inputs: Inputs) -> DataFrame:
 def enriched_listings(build: ListingBuild, rule: str, layouts=None, index: str | None = None) -> DataFrame:
     """Listings of ``layouts`` with artist_id, matched, genres, rel_top, rel_all."""
     rows = build.listings(layouts, index=index)
-    hot = build.hot_names(layouts)
-    return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix, hot_names=hot)
+    return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix)
 
 
-def metro_shows_df(build: ListingBuild) -> DataFrame:
+def metro_shows_df(build: ListingBuild, year: int = tx.SHOW_YEAR) -> DataFrame:
+    """Metro show table; ``year`` completes the page dates, which carry none."""
     rows = enriched_listings(build, "ci", METRO_LAYOUTS, index="snapshot")
     venues = build.inputs.venues.select("venue_id", "venue")
     shows = rows.join(venues, "venue_id", "left").select(
@@ -76,7 +76,7 @@ def metro_shows_df(build: ListingBuild) -> DataFrame:
         "genres",
         F.col("rel_top").alias("rel_artists"),
         tx.clean_cost("cost", build.fix).alias("clean_cost"),
-        tx.clean_date("date", "layout").alias("clean_date"),
+        tx.clean_date("date", "layout", year).alias("clean_date"),
         tx.weekday_label("date", "layout", build.fix).alias("weekday"),
         *[tx.has_genre("genres", term).alias(term) for term in tx.GENRE_TERMS],
     )
@@ -92,13 +92,20 @@ def metro_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     return metro_shows_df(metro_build(spark, data_dir))
 
 
-def top_shows_of(shows: DataFrame) -> DataFrame:
-    """Known price at most 25, weekday label not exactly 'Tue', any genre flag."""
-    flags = F.col("indie") | F.col("alt") | F.col("alternative")
+def top_shows_of(
+    shows: DataFrame,
+    max_cost: float = TOP_MAX_COST,
+    skip_weekday: str | None = TOP_SKIP_WEEKDAY,
+    terms: tuple[str, ...] = tx.GENRE_TERMS,
+) -> DataFrame:
+    """Known price at most ``max_cost``, another weekday label, any of the genre ``terms``."""
+    flags = F.lit(False)
+    for term in terms:
+        flags = flags | tx.has_genre("genres", term)
     return shows.where(
         F.col("clean_cost").isNotNull()
-        & (F.col("clean_cost") <= TOP_MAX_COST)
-        & ~F.col("weekday").eqNullSafe(TOP_SKIP_WEEKDAY)
+        & (F.col("clean_cost") <= max_cost)
+        & (F.lit(skip_weekday is None) | ~F.col("weekday").eqNullSafe(skip_weekday))
         & flags
     )
 
@@ -132,10 +139,7 @@ def club930_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cradle_shows_df(build: ListingBuild) -> DataFrame:
     rows = drop_sold_out_df(build)
-    # The split is exact for any list of keys; names counted over all kept
-    # cards include those that are hot among the cards with a price.
-    hot = build.hot_names(("cats_cradle",))
-    enriched = attach_artists(rows, profiles_of(build.inputs), "exact", fix=build.fix, hot_names=hot)
+    enriched = attach_artists(rows, profiles_of(build.inputs), "exact", fix=build.fix)
     return enriched.select(
         *KEY,
         "row_index",
@@ -187,7 +191,7 @@ def budget_genre_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_enriched(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    return enriched_listings(ListingBuild(Inputs(spark, data_dir)), rule)
+    return enriched_listings(ListingBuild(Inputs(spark, data_dir), with_cost=False), rule)
 
 
 def match_artist_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +249,7 @@ def collect_related(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed names that have no usable search answer yet, with their listing count."""
     inputs = Inputs(spark, data_dir)
-    names = ListingBuild(inputs).listings().where(F.col("name").isNotNull() & (F.col("name") != ""))
+    names = ListingBuild(inputs, with_cost=False).listings().where(F.col("name").isNotNull() & (F.col("name") != ""))
     counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("listings"))
     answered = inputs.search_responses.where(rs.search_items().isNotNull()).select(F.col("query").alias("name"))
     return counts.join(answered, "name", "left_anti")

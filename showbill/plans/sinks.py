@@ -100,9 +100,26 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return reader.csv(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, or any that a glob pattern names; file system errors come through."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return found is not None and len(found) > 0
+
+
+def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write ``df`` by ``columns``, replacing exactly the partitions it has rows for.
+
+    Rows are gathered by partition first, in pieces of the advisory size, so
+    tasks do not write a small file for every partition each.
+    """
+    gathered = df.hint("rebalance", *columns)
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table folder (optionally partitioned)."""
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -43,13 +43,16 @@ def shuffle_partitions_for(total_cores: int) -> int:
     return max(8, 3 * total_cores)
 
 
-def tuned_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings applied by :func:`build_session`, as a plain dict."""
-    return {
+def tuned_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings applied by :func:`build_session`, as a plain dict.
+
+    The number of shuffle partitions is left as submitted unless one is given.
+    """
+    given = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    return given | {
         "spark.sql.files.maxPartitionBytes": str(PAGE_SPLIT_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -64,7 +67,7 @@ def tuned_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 def build_session(
     master: str | None = None,
     app_name: str = "showbill",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with :func:`tuned_conf` applied."""

@@ -2,12 +2,12 @@
 
 A crawl may fetch one URL several times within a snapshot (retries, late
 refetches, exact duplicate rows).  The usable version of a page is its latest
-valid fetch (HTTP 200 with non-empty markup), ties broken by the greater
-markup so that the choice never depends on row order.
+valid fetch (HTTP 200 with non-empty markup); fetches of one page at the same
+time are copies.
 
-The choice is a ``max(struct(fetched_at, html))`` aggregate: Spark computes it
-partially on the map side, so many copies of one hot page collapse before the
-shuffle instead of landing in one task as a window would.
+The choice is made after parsing, among small rows, by an aggregate that Spark
+computes partially on the map side.  So markup is neither sorted nor shuffled,
+and many copies of one hot page collapse before they meet in one task.
 """
 
 from __future__ import annotations
@@ -25,14 +25,10 @@ def is_valid_fetch() -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
 
 
-def _latest(valid_rows: DataFrame, keys: list[str]) -> DataFrame:
-    picked = valid_rows.groupBy(*keys).agg(F.max(F.struct("fetched_at", "html")).alias("v"))
-    return picked.select(*keys, "v.fetched_at", "v.html")
-
-
-def kept_pages(site_pages: DataFrame) -> DataFrame:
-    """The usable version of every (snapshot_id, url): snapshot_id, url, fetched_at, html."""
-    return _latest(site_pages.where(is_valid_fetch()), ["snapshot_id", "url"])
+def newest_versions(rows: DataFrame, keys: list[str], time: str = "fetched_at") -> DataFrame:
+    """For every combination of ``keys`` the row of the latest ``time``, without that column."""
+    rest = [name for name in rows.columns if name not in (*keys, time)]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), time).alias("v")).select(*keys, "v.*")
 
 
 def scan_pages(site_pages: DataFrame) -> DataFrame:
@@ -44,13 +40,13 @@ def scan_pages(site_pages: DataFrame) -> DataFrame:
     """
     stats = site_pages.groupBy("snapshot_id", "url").agg(
         F.count(F.lit(1)).cast("int").alias("fetches"),
-        F.max(F.when(is_valid_fetch(), F.struct("fetched_at", "html"))).alias("v"),
+        F.max(F.when(is_valid_fetch(), F.struct("fetched_at", F.length("html").alias("chars")))).alias("v"),
     )
     return stats.where(F.col("v").isNotNull()).select(
         "snapshot_id",
         "url",
         F.col("v.fetched_at").alias("fetched_at"),
-        F.length("v.html").cast("int").alias("html_chars"),
+        F.col("v.chars").cast("int").alias("html_chars"),
         "fetches",
     )
 
@@ -119,21 +115,19 @@ def route_for_parse(
 def crawl_pages(
     site_pages: DataFrame, venues: DataFrame, layouts=SUPPORTED_LAYOUTS, with_tickets: bool = True
 ) -> DataFrame:
-    """Latest valid version of every listing page and (optionally) ticket page.
+    """Valid fetches of every listing page and (optionally) ticket page.
 
-    One scan of the landed pages and one latest-version aggregate serve both
-    kinds, so the markup column is read once.  Columns as
-    :func:`route_for_parse` plus fetched_at and html.
+    One scan of the landed pages serves both kinds, so the markup column is
+    read once.  Columns as :func:`route_for_parse`, with fetched_at and html.
     """
     valid = site_pages.where(is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html")
-    keep = route_for_parse(valid, venues, layouts, with_tickets)
-    return _latest(keep, ["snapshot_id", "venue_id", "url", "layout", "venue_order", "is_ticket"])
+    return route_for_parse(valid, venues, layouts, with_tickets)
 
 
 def ticket_pages(site_pages: DataFrame) -> DataFrame:
-    """Kept pages whose URL contains ``dice`` (ticket pages linked from cards)."""
+    """Valid fetches of URLs that contain ``dice`` (ticket pages linked from cards)."""
     rows = site_pages.where(is_valid_fetch() & F.col("url").contains("dice"))
-    return _latest(rows.select("snapshot_id", "url", "fetched_at", "html"), ["snapshot_id", "url"])
+    return rows.select("snapshot_id", "url", "fetched_at", "html")
 
 
 # The same results stated in plain SQL (DuckDB dialect) over the landed tables

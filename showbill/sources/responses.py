@@ -5,7 +5,7 @@ counts is the latest usable response (ties: the greater body), chosen with a
 ``max(struct(time, body))`` aggregate that Spark pre-aggregates on the map
 side, so a query asked very often never concentrates in one task.
 
-Bodies are decoded with ``try_parse_json`` into a variant and read with
+Bodies are decoded with :func:`json_value` into a variant and read with
 ``try_variant_get``: a truncated body, an error object or a body of the wrong
 shape yields NULL instead of failing the job.
 """
@@ -16,8 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _variant(col: str) -> Column:
-    return F.try_parse_json(F.col(col))
+def json_value(body: str) -> Column:
+    """A body's JSON value as a variant; NULL unless the whole body is one valid value.
+
+    The parser stops after a first value.  Put into a list and into an object,
+    a body with anything left over no longer parses, or gives several values.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    values = F.try_variant_get(listed, "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(body), F.lit("}")))
+    return F.when((F.size(values) == 1) & in_object.isNotNull(), F.get(values, 0))
 
 
 def _field(element: Column, name: str, type_: str = "string") -> Column:
@@ -30,7 +38,7 @@ def search_items(body: str = "body") -> Column:
     NULL when the body does not parse or has no ``artists.items`` list; a
     field of the wrong type is NULL on its own without hiding the hit.
     """
-    items = F.try_variant_get(_variant(body), "$.artists.items", "array<variant>")
+    items = F.try_variant_get(json_value(body), "$.artists.items", "array<variant>")
     return F.transform(
         items,
         lambda e: F.struct(
@@ -44,7 +52,7 @@ def search_items(body: str = "body") -> Column:
 def related_items(body: str = "body") -> Column:
     """``artists`` of a related-artists body as (id, name) structs; NULL for
     error objects and malformed bodies."""
-    items = F.try_variant_get(_variant(body), "$.artists", "array<variant>")
+    items = F.try_variant_get(json_value(body), "$.artists", "array<variant>")
     return F.transform(items, lambda e: F.struct(_field(e, "id").alias("id"), _field(e, "name").alias("name")))
 
 
@@ -58,7 +66,7 @@ def search_answers(search_responses: DataFrame) -> DataFrame:
 
     ``items`` is NULL when the answer parses but has no ``artists.items`` list.
     """
-    parsable = search_responses.where(_variant("body").isNotNull()).select("query", "searched_at", "body")
+    parsable = search_responses.where(json_value("body").isNotNull()).select("query", "searched_at", "body")
     return _latest(parsable, "query", "searched_at").select("query", "searched_at", search_items().alias("items"))
 
 

@@ -168,6 +168,10 @@ class Inputs:
     data_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        # An object that repeats a key is valid JSON; its last value counts.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
     def replace(self, **tables: DataFrame) -> "Inputs":
         """A copy whose named tables are the given DataFrames (e.g. a subset of pages)."""
         copy = Inputs(self.spark, self.data_dir)

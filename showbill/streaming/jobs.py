@@ -8,12 +8,9 @@ overwrite, so a batch replayed after a failure replaces its own output
 instead of adding to it.  Stopping and restarting a job with the same
 checkpoint therefore never loses or doubles rows.
 
-* ``listings_stream`` — the latest valid version of every listing and ticket
-  page is kept in streaming aggregation state (``max(struct(fetched_at,
-  html))`` per snapshot and URL, so exact duplicates and older late
-  arrivals never win); each batch parses the pages whose version it touched,
-  listing and ticket pages in one pass.
-  Reading takes each page's cards from the newest batch that wrote the page.
+* ``listings_stream`` — each batch parses its listing and ticket pages in one
+  pass and writes their cards with the fetch time.  Reading takes the latest
+  version of each page.  No markup is kept between batches.
 * ``search_cache_stream`` — the same pattern for search answers per query.
 * ``ticketed_events_stream`` — stateless: every response body is flattened
   once, rejects and corrupt bodies go to their own partitions.
@@ -31,7 +28,7 @@ from pyspark.sql import functions as F
 from showbill.operators.extract import TICKET_PRICES
 from showbill.plans import events as ev
 from showbill.plans.listings import ListingBuild, parse_pages_to_rows, union_listings_df
-from showbill.plans.sinks import new_run_folder
+from showbill.plans.sinks import new_run_folder, path_exists
 from showbill.sources import pages as pg
 from showbill.sources import responses as rs
 from showbill.sources.tables import SCHEMAS, Inputs, read_table
@@ -42,11 +39,12 @@ PROGRESS_WINDOW = "1 hour"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that land in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}*.parquet")
+    """Stream the Parquet files, or folders of such files, of table ``name`` in ``folder``."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # as for the batch inputs
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, glob or f"{name}*.parquet"))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -66,10 +64,7 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, os.path.join(path, "batch_id=*")) else None
 
 
 # ---------------------------------------------------------------------------
@@ -81,34 +76,20 @@ def start_listings_stream(
 ):
     """Keep ``out_dir`` up to date with the cards of every landed listing page."""
     pages = read_stream(spark, pages_folder, "site_pages", files_per_batch=files_per_batch)
-    venue_urls = venues.select("url").distinct()
     wanted = pages.where(pg.is_valid_fetch()).select("snapshot_id", "url", "fetched_at", "html")
-    listing = wanted.join(venue_urls, "url", "left_semi")
-    tickets = wanted.where(F.col("url").contains("dice"))
-    versions = (
-        listing.unionByName(tickets)
-        .groupBy("snapshot_id", "url")
-        .agg(F.max(F.struct("fetched_at", "html")).alias("v"))
-        .select("snapshot_id", "url", "v.fetched_at", "v.html")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_pages_to_rows(pg.route_for_parse(batch, venues)).persist()
         pages_out = parsed.where(F.col("layout").isNotNull()).drop("is_ticket", "price")
         _write_batch(pages_out, os.path.join(out_dir, "pages"), batch_id)
-        tickets = parsed.where(F.col("is_ticket")).select("snapshot_id", "url", "price")
+        tickets = parsed.where(F.col("is_ticket")).select("snapshot_id", "url", "fetched_at", "price")
         _write_batch(tickets, os.path.join(out_dir, "tickets"), batch_id)
         parsed.unpersist()
 
-    writer = versions.writeStream.outputMode("update").foreachBatch(write)
+    writer = wanted.writeStream.foreachBatch(write)
     return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
 
 
-def _newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*keys, "batch_id"]).drop("batch_id")
-
-
 STREAMED_LISTING_COLUMNS = [
     "snapshot_id", "venue_id", "card_pos", "layout", "name", "openers", "date", "doors", "cost", "location",
 ]
@@ -126,12 +107,12 @@ def streamed_listings(spark: SparkSession, venues_inputs: Inputs, out_dir: str)
             f"{c} string" for c in STREAMED_LISTING_COLUMNS[4:]
         )
         return spark.createDataFrame([], schema)
-    current = _newest_per_key(pages, ["snapshot_id", "venue_id"])
+    current = pg.newest_versions(pages.drop("batch_id"), ["snapshot_id", "venue_id"])
     tickets = _table_or_none(spark, os.path.join(out_dir, "tickets"))
     if tickets is None:
         prices = spark.createDataFrame([], TICKET_PRICES)
     else:
-        prices = _newest_per_key(tickets, ["snapshot_id", "url"])
+        prices = pg.newest_versions(tickets.drop("batch_id"), ["snapshot_id", "url"])
     build = ListingBuild(venues_inputs, parsed_pages=current, prices=prices)
     return union_listings_df(build).select(*STREAMED_LISTING_COLUMNS)
 
@@ -149,15 +130,14 @@ def listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_search_cache_stream(spark: SparkSession, folder: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None):
-    """Keep the latest parsable answer per exact query text in ``out_dir``."""
+    """Add every parsable answer to ``out_dir``; readers take the latest one per exact query text."""
     responses = read_stream(spark, folder, "search_responses", files_per_batch=files_per_batch)
-    parsable = responses.where(F.try_parse_json("body").isNotNull())
-    latest = parsable.groupBy("query").agg(F.max(F.struct("searched_at", "body")).alias("v"))
+    parsable = responses.where(rs.json_value("body").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("query", "v.searched_at", "v.body"), os.path.join(out_dir, "answers"), batch_id)
+        _write_batch(batch.select("query", "searched_at", "body"), os.path.join(out_dir, "answers"), batch_id)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
+    writer = parsable.writeStream.foreachBatch(write)
     return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
 
 
@@ -193,8 +173,9 @@ def start_ticketed_events_stream(spark: SparkSession, folder: str, out_dir: str,
             batch_id,
         )
         _write_batch(events.where(F.size("errors") > 0), os.path.join(out_dir, "rejects"), batch_id)
-        scanned = ev.scan_event_responses_df(batch)
-        _write_batch(scanned.where(F.col("status") != "ok"), os.path.join(out_dir, "bad_bodies"), batch_id)
+        decoded = ev.decode_responses(batch).drop("events")
+        _write_batch(decoded.where(F.col("status") == "corrupt"), os.path.join(out_dir, "corrupt_bodies"), batch_id)
+        _write_batch(decoded.where(F.col("status").isin("null", "empty")), os.path.join(out_dir, "empty_bodies"), batch_id)
         batch.unpersist()
 
     writer = responses.writeStream.foreachBatch(write)
@@ -223,7 +204,10 @@ def ticketed_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_crawl_progress_stream(
     spark: SparkSession, folder: str, venues: DataFrame, out_dir: str, available_now: bool = True, files_per_batch: int | None = None
 ):
-    """Landed pages per venue and hourly fetch window, final once the watermark passes."""
+    """Landed pages per venue and hourly fetch window; each batch writes the windows it changed.
+
+    Rows later than the watermark are dropped, and their windows' state with them.
+    """
     pages = read_stream(spark, folder, "site_pages", files_per_batch=files_per_batch)
     routed = pages.select("url", "fetched_at").join(venues.select("url", "venue_id"), "url")
     counts = (
@@ -232,7 +216,11 @@ def start_crawl_progress_stream(
         .agg(F.count(F.lit(1)).alias("pages"))
         .select("venue_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pages")
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out_dir, "progress"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, os.path.join(out_dir, "progress"), batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
 
 
@@ -240,4 +228,8 @@ def crawl_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly landed-page counts per venue from site_pages read as a stream."""
     out = new_run_folder(spark, "crawl-progress")
     start_crawl_progress_stream(spark, data_dir, read_table(spark, data_dir, "venues"), out)
-    return spark.read.parquet(os.path.join(out, "progress"))
+    written = _table_or_none(spark, os.path.join(out, "progress"))
+    if written is None:
+        return spark.createDataFrame([], "venue_id bigint, window_start timestamp, window_end timestamp, pages bigint")
+    newest = pg.newest_versions(written, ["venue_id", "window_start", "window_end"], "batch_id")
+    return newest.select("venue_id", "window_start", "window_end", "pages")

@@ -30,6 +30,6 @@ def test_headlines_and_paths_never_fail(spark, data_root):
     heads = select_elements(pages, ["page_id"], [("article", None), ("h1", None)])
     assert heads.where(F.col("value").isNull()).count() == 0
     ads = select_elements(pages, ["page_id"], [("div", "ad")])
-    assert ads.count() >= 0
+    assert ads.select("page_id").distinct().count() == pages.where(F.col("html").contains('class="ad"')).count() > 0
     titles = text_at_path(pages, ["page_id"], "/html/head/title")
     assert titles.count() == n_pages

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from showbill.operators import html as H
 
 NINE_THIRTY_CARD = (
@@ -119,3 +121,15 @@ def test_class_matching_rules():
     assert H.class_matches(None, "")
     assert H.class_matches("", "")
     assert not H.class_matches("x", "")
+
+
+def test_unknown_marked_sections_lose_nothing():
+    cards = "<![odd[ x ]]>".join(['<div class="show-details"><h1 class="headline">A</h1></div>'] * 3)
+    assert len(H.extract_cards("black_cat", cards)) == 3
+
+
+def test_no_markup_stops_the_parser():
+    pick = random.Random(9)
+    parts = ["<", ">", "<!", "<![", "[", "]", "]]>", "--", "<!--", "<?", "</", "p", " ", "=", '"', "'", "&", "#", "x", ";", "<script>", "CDATA", "DOCTYPE"]
+    for _ in range(20_000):
+        H.parse("".join(pick.choices(parts, k=pick.randint(1, 14))))

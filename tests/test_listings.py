@@ -228,14 +228,6 @@ def test_cradle_shows_drop_sold_out_and_renumber(inputs):
     assert got == {0: (0, "$20", "$25", [f"Rel {i}" for i in range(7)]), 2: (1, ":", "$25", None)}
 
 
-def test_enrichment_is_the_same_when_every_name_is_hot(inputs):
-    build = ListingBuild(inputs)
-    profiles = artist_profiles(inputs.search_responses, inputs.related_responses)
-    default = attach_artists(build.listings(), profiles, "ci").collect()
-    all_hot = attach_artists(build.listings(), profiles, "ci", hot_rows=1).collect()
-    assert sorted(map(repr, default)) == sorted(map(repr, all_hot))
-
-
 def test_opt_in_corrections_through_the_show_table(inputs):
     from showbill.functions.text import Corrections
 
@@ -249,16 +241,3 @@ def test_opt_in_corrections_through_the_show_table(inputs):
     assert shows[(1, 4, 0)].genres == ["indie rock"]
     top = {(r.snapshot_id, r.venue_id, r.card_pos) for r in sh.top_shows_of(sh.metro_shows_df(build)).collect()}
     assert (1, 2, 0) not in top
-
-
-def test_hot_names_from_pages_agree_with_listing_rows(inputs):
-    from showbill.operators.joins import hot_keys
-
-    build = ListingBuild(inputs)
-    from_pages = sorted(build.hot_names(hot_rows=1))
-    from_rows = sorted(r[0] for r in hot_keys(build.listings(), "name", hot_rows=1).collect())
-    assert from_pages == from_rows
-    profiles = artist_profiles(inputs.search_responses, inputs.related_responses)
-    default = attach_artists(build.listings(), profiles, "ci").collect()
-    given = attach_artists(build.listings(), profiles, "ci", hot_names=from_pages).collect()
-    assert sorted(map(repr, default)) == sorted(map(repr, given))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from showbill.plans import analytics, events, listings, shows
+from showbill.plans import analytics, events, jobs, listings, shows
 from showbill.sources import pages, responses
 
 TABLES = ["venues", "site_pages", "search_responses", "related_responses", "event_responses", "event_catalog"]
@@ -30,7 +30,7 @@ CASES = {
     "catalog_price_bands": (events.catalog_price_bands, events.CATALOG_PRICE_BANDS_SQL),
     "scan_event_responses": (events.scan_event_responses, events.SCAN_EVENT_RESPONSES_SQL),
     "ticketed_events": (events.ticketed_events, events.TICKETED_EVENTS_SQL),
-    "ticketed_events_upsert": (events.ticketed_events_upsert, events.TICKETED_EVENTS_UPSERT_SQL),
+    "ticketed_events_upsert": (jobs.ticketed_events_upsert, events.TICKETED_EVENTS_UPSERT_SQL),
     "ticketed_price_changes": (events.ticketed_price_changes, events.TICKETED_PRICE_CHANGES_SQL),
     "crawl_snapshot_summary": (analytics.crawl_snapshot_summary, analytics.CRAWL_SNAPSHOT_SUMMARY_SQL),
 }

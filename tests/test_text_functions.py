@@ -30,7 +30,8 @@ STRING_CASES = [
     (tx.title_case, "o'BRIEN up/down 2nd", "O'Brien Up/Down 2Nd"),
     (tx.title_case, "IT'S ÉLAN", "It'S Élan"),
     (tx.title_case, "PAPER & TWINE", "Paper & Twine"),
-    (tx.title_case, "漢ab ÆON", "漢Ab Æon"),
+    (tx.title_case, "漢ab ÆON", "漢ab Æon"),
+    (tx.title_case, "HAWAIʻI 日本abc", "Hawaiʻi 日本abc"),
     (tx.title_case, "", ""),
     (tx.advance_cost, "$20 adv / $25 day of", "$20"),
     (tx.dayof_cost, "$20 adv / $25 day of", "$25"),
