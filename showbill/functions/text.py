@@ -225,6 +225,35 @@ def clean_date(x, layout, year: int = SHOW_YEAR) -> Column:
     )
 
 
+MONTHS = "january february march april may june july august september october november december".split()
+
+
+def dated_near(x, fetched_at, year: int | None = None) -> Column:
+    """Calendar date of any page date text, in the year that brings it nearest to the fetch.
+
+    The text gives the day (first number of one or two digits), the month (an
+    English name or its first three letters) and perhaps the year.  Of equally
+    near dates the later one counts.  ``year`` fixes the year of all texts
+    without one.
+    """
+    text, fetched = _col(x), F.to_date(_col(fetched_at))
+    names = "|".join([*MONTHS, *(m[:3] for m in MONTHS)])
+    month = F.lower(F.left(F.regexp_extract(text, rf"(?i)(?<!\p{{L}})({names})(?!\p{{L}})", 1), F.lit(3)))
+    number = F.floor((F.instr(F.lit("".join(m[:3] for m in MONTHS)), month) + 2) / 3)
+    day = F.regexp_extract(text, r"(?<!\d)(\d{1,2})(?!\d)", 1)
+    written = F.regexp_extract(text, r"(?<!\d)(\d{4})(?!\d)", 1)
+
+    def in_year(value: Column) -> Column:
+        date = F.try_to_date(F.concat_ws("-", F.lpad(value.cast("string"), 4, "0"), number.cast("string"), day), "yyyy-M-d")
+        return F.when((month != "") & (day != ""), date)
+
+    years = [F.lit(year)] if year else [F.year(fetched) + k for k in (-1, 0, 1)]
+    near = F.array_compact(
+        F.array(*[F.when(in_year(y).isNotNull(), F.struct(F.abs(F.datediff(in_year(y), fetched)), -F.unix_date(in_year(y)), in_year(y).alias("date"))) for y in years])
+    )
+    return F.when(written != "", in_year(written)).otherwise(F.array_min(near)["date"])
+
+
 def weekday_label(x, layout, fix: Corrections = AS_PUBLISHED) -> Column:
     """Weekday as the page writes it, by layout (not the calendar weekday).
 

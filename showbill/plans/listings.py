@@ -116,7 +116,7 @@ class ListingBuild:
         venue_order, venue_id and card_pos.
         """
         kept = self.kept_pages(layouts, where)
-        keep_cols = ["snapshot_id", "venue_id", "url", "layout", "venue_order"]
+        keep_cols = ["snapshot_id", "venue_id", "url", "layout", "venue_order", "fetched_at"]
         if index is None:
             rows = kept.select(*keep_cols, F.explode("kept").alias("_row")).select(*keep_cols, "_row.*")
         elif index == "page":
@@ -160,7 +160,8 @@ class ListingBuild:
 
 def latest_ticket_prices(inputs: Inputs) -> DataFrame:
     """Price text of the latest version of every ticket page."""
-    return pg.newest_versions(ticket_prices(pg.ticket_pages(inputs.site_pages)), ["snapshot_id", "url"])
+    newest = pg.newest_versions(ticket_prices(pg.ticket_pages(inputs.site_pages)), ["snapshot_id", "url"])
+    return newest.select("snapshot_id", "url", "price")
 
 
 def _build(spark: SparkSession, data_dir: str, layouts=ALL_LAYOUTS, with_cost: bool = True) -> ListingBuild:

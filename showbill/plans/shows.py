@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
@@ -60,8 +60,11 @@ def enriched_listings(build: ListingBuild, rule: str, layouts=None, index: str |
     return attach_artists(rows, profiles_of(build.inputs), rule, fix=build.fix)
 
 
-def metro_shows_df(build: ListingBuild, year: int = tx.SHOW_YEAR) -> DataFrame:
-    """Metro show table; ``year`` completes the page dates, which carry none."""
+def metro_shows_df(build: ListingBuild, year: int = tx.SHOW_YEAR, **more: Column) -> DataFrame:
+    """Metro show table; ``year`` completes the page dates, which carry none.
+
+    ``more`` adds columns computed from the listing rows.
+    """
     rows = enriched_listings(build, "ci", METRO_LAYOUTS, index="snapshot")
     venues = build.inputs.venues.select("venue_id", "venue")
     shows = rows.join(venues, "venue_id", "left").select(
@@ -79,8 +82,9 @@ def metro_shows_df(build: ListingBuild, year: int = tx.SHOW_YEAR) -> DataFrame:
         tx.clean_date("date", "layout", year).alias("clean_date"),
         tx.weekday_label("date", "layout", build.fix).alias("weekday"),
         *[tx.has_genre("genres", term).alias(term) for term in tx.GENRE_TERMS],
+        *[column.alias(name) for name, column in more.items()],
     )
-    return shows.select(*METRO_COLUMNS)
+    return shows.select(*METRO_COLUMNS, *more)
 
 
 def metro_build(spark: SparkSession, data_dir: str, fix: tx.Corrections = tx.AS_PUBLISHED) -> ListingBuild:

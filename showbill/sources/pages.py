@@ -26,9 +26,9 @@ def is_valid_fetch() -> Column:
 
 
 def newest_versions(rows: DataFrame, keys: list[str], time: str = "fetched_at") -> DataFrame:
-    """For every combination of ``keys`` the row of the latest ``time``, without that column."""
+    """For every combination of ``keys`` the row of the latest ``time``."""
     rest = [name for name in rows.columns if name not in (*keys, time)]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), time).alias("v")).select(*keys, "v.*")
+    return rows.groupBy(*keys).agg(F.max(time).alias(time), F.max_by(F.struct(*rest), time).alias("v")).select(*keys, time, "v.*")
 
 
 def scan_pages(site_pages: DataFrame) -> DataFrame:
