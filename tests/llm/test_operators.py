@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from showbill.llm import (
     bpe,
-    components,
     decontamination,
     html_text,
     licences,
@@ -25,6 +24,8 @@ from showbill.llm import (
     toxicity,
     url_filter,
 )
+from showbill.llm.storage import saved
+from showbill.operators.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -119,7 +120,7 @@ def test_near_links_equal_brute_force(spark, odd_docs):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     table = spark.createDataFrame([(k, simhash.signed(p)) for k, p in enumerate(prints)], "first long, fingerprint long")
-    found = {r.node: r.component for r in components.components(simhash.near_links(table)).collect()}
+    found = {r.node: r.component for r in components(simhash.near_links(table), saved).collect()}
     assert [found.get(k, k) for k in range(len(prints))] == group
     rows = by_id(simhash.near_duplicates(odd_docs))
     assert rows[0].fingerprint == 0 and rows[0].component_id == rows[1].component_id == rows[2].component_id == 0
@@ -129,7 +130,7 @@ def test_near_links_equal_brute_force(spark, odd_docs):
 
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a long, b long")
-    found = {r.node: r.component for r in components.components(path).collect()}
+    found = {r.node: r.component for r in components(path, saved).collect()}
     assert found == {k: 0 for k in range(1, 51)} | {101: 100}
 
 
