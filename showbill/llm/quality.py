@@ -26,8 +26,8 @@ BITS = 16
 ROUNDS = 4
 #: Share of the unlabelled sample that a view may label in a round, and how sure it must be.
 SHARE, SURE = 0.1, 0.95
-#: Unlabelled documents that take part in the exchange, beside the labelled sample.
-POOL_ROWS, POOL_BYTES = 4_000, 24 * 1024 * 1024
+#: Most labelled and most unlabelled documents that take part in the exchange, and bytes of text of each kind.
+LABELLED_ROWS, POOL_ROWS, KIND_BYTES = 4_000, 3_000, 12 * 1024 * 1024
 
 # Letters become a or A and digits 0; punctuation and white space stay.
 SHAPE = bytes(97 if 97 <= c <= 122 or c >= 128 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
@@ -103,7 +103,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     others = docs.select("doc_id").distinct().join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
-    rows = fitting_sample(docs, known).collect() + fitting_sample(docs, others, POOL_ROWS, POOL_BYTES).collect()
+    rows = fitting_sample(docs, known, LABELLED_ROWS, KIND_BYTES).collect()
+    rows += fitting_sample(docs, others, POOL_ROWS, KIND_BYTES).collect()
     views = [Sparse.of([text_view(r.text) for r in rows]), Sparse.of([page_view(r.lang, r.source, r.n_chars) for r in rows])]
     return co_train(views, np.array([r.quality for r in rows], dtype=int))
 
