@@ -188,7 +188,8 @@ def _is_object(event: Column, path: str) -> Column:
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add ``status`` (null / corrupt / empty / ok) and ``events`` (array of variants)."""
-    parsed = responses.withColumn("_v", json_value("body"))
+    # As the output of a generator the value is parsed once, not again in every expression and filter on it.
+    parsed = responses.select("*", F.explode(F.array(json_value("body"))).alias("_v"))
     events = F.try_variant_get(F.col("_v"), "$._embedded.events", "array<variant>")
     status = (
         F.when(F.col("body").isNull(), "null")
