@@ -1,44 +1,22 @@
-"""Materialising a DataFrame that several downstream branches read.
+"""Storing a DataFrame that several downstream branches or later rounds read.
 
 Parsing HTML is the expensive step of every listing job, so a parsed result
 that feeds more than one branch (kept rows and rejects, per-page counts and
-the rows they index) is materialised once.  With a shared checkpoint folder
-configured (``spark.checkpoint.dir``) the result is checkpointed there, which
-cuts the lineage and survives the loss of the executors that computed it;
-without one it is persisted to executor memory and disk.
+the rows they index) is written once.  Iterative algorithms store each round,
+which keeps their plans one round deep.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        # Writing checkpoint files recomputes the plan unless it is cached, so
-        # cache for the duration of the checkpoint; the result then reads the
-        # checkpoint files and the cache is released.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+from showbill.session import shared_folder
 
 
-class IterationState:
-    """Per-round state of an iterative algorithm (graph labels, scores).
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the stored rows.
 
-    Every round's result goes through :func:`materialize`: with a shared
-    checkpoint folder it is checkpointed, which resets the logical plan to a
-    scan of the saved result.  Merely caching would keep the whole chain of
-    rounds in the plan, and Catalyst re-analyses that chain every round.
+    They survive the loss of the executors that computed them.
     """
-
-    def __init__(self):
-        self.round = 0
-
-    def advance(self, df: DataFrame) -> DataFrame:
-        self.round += 1
-        return materialize(df)
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

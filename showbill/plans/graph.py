@@ -11,11 +11,11 @@ execution splits at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from showbill.operators.components import components
-from showbill.operators.reuse import IterationState, materialize
+from showbill.operators.reuse import materialize
 from showbill.plans.analytics import seed_artist
 from showbill.plans.listings import ListingBuild
 from showbill.sources import responses as rs
@@ -73,8 +73,8 @@ def link_rank(edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: floa
 
     Duplicate edges and self-links are removed; every vertex starts at 1/N;
     each step gives (1 - d)/N + d * (inbound share + dangling mass / N).
-    The vertex table carries a ``dangling`` flag, so the dangling mass of a
-    round is a plain filtered sum over the round's scores.
+    The dangling mass is summed while a round's scores are stored, so a round
+    is one job.
     """
     links = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -85,22 +85,22 @@ def link_rank(edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: floa
             "id", F.coalesce("dangling", F.lit(True)).alias("dangling")
         )
     )
-    n = vertices.count()
-    state = IterationState()
-    scores = state.advance(vertices.withColumn("score", F.lit(1.0 / n) if n else F.lit(0.0)))
+    n, ends_here = vertices.agg(F.count("*"), F.count_if("dangling")).first()
+    scores = vertices.withColumn("score", F.lit(1.0 / max(n, 1)))
+    dangling = ends_here / max(n, 1)
     for _ in range(iterations if n else 0):
-        dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
         inbound = (
             weighted.join(scores.select("id", "score"), weighted["src"] == scores["id"])
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("w")).alias("share"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        scores = state.advance(
-            vertices.join(inbound, vertices["id"] == inbound["dst"], "left").select(
-                "id", "dangling", (F.lit(base) + damping * F.coalesce("share", F.lit(0.0))).alias("score")
-            )
+        following = vertices.join(inbound, vertices["id"] == inbound["dst"], "left").select(
+            "id", "dangling", (F.lit(base) + damping * F.coalesce("share", F.lit(0.0))).alias("score")
         )
+        mass = Observation()
+        scores = materialize(following.observe(mass, F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dangling")))
+        dangling = mass.get["dangling"] or 0.0
     return scores.select("id", "score")
 
 

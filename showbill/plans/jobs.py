@@ -5,8 +5,8 @@ table, and derives exports from the written table rather than from the
 lineage, so a lost executor never forces the HTML to be parsed again.
 
 Output folders are given by the caller.  The registered queries of this
-module write into a fresh folder under the session's shared folder (the
-checkpoint folder, else the warehouse) and return what they wrote, read back.
+module write into a fresh folder under the session's shared checkpoint folder
+and return what they wrote, read back.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from showbill.session import checkpoint_dir
+from showbill.session import shared_folder
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -56,13 +56,8 @@ SHOW_EXPORT_COLUMNS = [
 ]
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Base folder for job outputs: the checkpoint folder, else the warehouse."""
-    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-
-
 def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under :func:`shared_folder` for one run."""
+    """A fresh, uniquely named folder under the shared checkpoint folder for one run."""
     return os.path.join(shared_folder(spark), "showbill-runs", f"{name}-{uuid.uuid4().hex}")
 
 

@@ -15,6 +15,7 @@ scheduled job start from the same place:
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -103,3 +104,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, for whatever the driver and all executors must read again.
+
+    A session on one machine that names none gets a new temporary folder.  On
+    a cluster a missing setting is an error, since executors could not see
+    each other's local folders.
+    """
+    if checkpoint_dir(spark) is None and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return ensure_checkpoint_dir(spark, checkpoint_dir(spark) or tempfile.mkdtemp(prefix="showbill-"))

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from showbill.plans import jobs, shows
 from showbill.plans.events import decode_responses
 from showbill.plans.listings import METRO_LAYOUTS, ListingBuild
 from showbill.plans.sinks import SHOW_EXPORT_COLUMNS, export_csv, read_csv_export
+from showbill.session import shared_folder
 from showbill.sources import pages
 from showbill.sources.tables import EVENT_RESPONSES, Inputs
 
@@ -193,3 +195,11 @@ def test_events_of_a_chosen_state_and_period(spark, small_dir):
     )
     got = spark.read.parquet(out)
     assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in wanted.collect()) != []
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    unset = SimpleNamespace(get=lambda key, default: default)
+    for master in ("spark://host:7077", "local-cluster[2,1,1024]"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(SimpleNamespace(conf=unset, sparkContext=context))
