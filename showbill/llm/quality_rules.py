@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showbill.llm.storage import saved
+from showbill.operators.reuse import materialize
 
 #: Windows of this many words count as repeated when a text has them twice.
 WINDOW = 3
@@ -151,7 +151,7 @@ def judged(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold:
     """
     votes = rules()
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counts = saved(text_counts(docs, text, key).withColumn("base_failed", failed))
+    counts = materialize(text_counts(docs, text, key).withColumn("base_failed", failed))
     # At most 3 to the power of the number of rules patterns, at every corpus size.
     open_cases = counts.where("not base_failed").select(*[v.alias(n) for n, v in votes.items()])
     found = open_cases.groupBy(*votes).count().collect()

@@ -23,7 +23,7 @@ from showbill.llm import (
     toxicity,
     url_filter,
 )
-from showbill.llm.storage import saved
+from showbill.operators.reuse import materialize
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,7 +91,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
         sharding.text_group(text).alias("group"),
     )
-    placed = sharding.assign_shards(saved(rows))
+    placed = sharding.assign_shards(materialize(rows))
     grown = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown)
 

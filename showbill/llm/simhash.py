@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from showbill.llm.storage import saved
 from showbill.operators.components import components
+from showbill.operators.reuse import materialize
 
 BITS = 64
 #: Two fingerprints link when they differ in this many bits at most.
@@ -104,9 +104,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     between near fingerprints, itself included.  Texts without words, null
     ones too, share fingerprint 0 and link like any other.
     """
-    rows = saved(fingerprints(docs, text, key))
-    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = components(near_links(prints), saved).withColumnRenamed("node", "first")
+    rows = materialize(fingerprints(docs, text, key))
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    groups = components(near_links(prints), materialize).withColumnRenamed("node", "first")
     named = prints.join(groups, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

@@ -24,8 +24,9 @@ from showbill.llm import (
     toxicity,
     url_filter,
 )
-from showbill.llm.storage import saved
+from showbill.llm.samples import fitting_sample
 from showbill.operators.components import components
+from showbill.operators.reuse import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -120,7 +121,7 @@ def test_near_links_equal_brute_force(spark, odd_docs):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     table = spark.createDataFrame([(k, simhash.signed(p)) for k, p in enumerate(prints)], "first long, fingerprint long")
-    found = {r.node: r.component for r in components(simhash.near_links(table), saved).collect()}
+    found = {r.node: r.component for r in components(simhash.near_links(table), materialize).collect()}
     assert [found.get(k, k) for k in range(len(prints))] == group
     rows = by_id(simhash.near_duplicates(odd_docs))
     assert rows[0].fingerprint == 0 and rows[0].component_id == rows[1].component_id == rows[2].component_id == 0
@@ -130,7 +131,7 @@ def test_near_links_equal_brute_force(spark, odd_docs):
 
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a long, b long")
-    found = {r.node: r.component for r in components(path, saved).collect()}
+    found = {r.node: r.component for r in components(path, materialize).collect()}
     assert found == {k: 0 for k in range(1, 51)} | {101: 100}
 
 
@@ -226,6 +227,16 @@ def test_held_out_accuracy_of_the_learned_filters(spark, mid_dir):
     assert sum((r.p >= 0.5) == r.quality for r in good) >= 0.95 * len(good)
 
 
+def test_fitting_sample_passes_over_long_texts_and_repeats(spark):
+    texts = ["x" * 50_000] * 3 + [None, "", "short"] + ["some words"] * 400
+    docs = spark.createDataFrame([(k % 300, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    keys = spark.range(2, 500).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    rows = fitting_sample(docs, keys, max_bytes=1_000).collect()
+    assert len(rows) == len({r.doc_id for r in rows}) and sum(len(r.text or "") for r in rows) <= 1_000
+    assert 90 <= len(rows) and all(r.toxic == 1 and r.doc_id > 2 for r in rows)
+    assert len(fitting_sample(docs, keys, max_rows=9).collect()) <= 9
+
+
 def test_quality_of_odd_rows_and_labels(spark, odd_docs):
     labels = spark.createDataFrame([(3, 1), (4, 1), (4, None), (99, 0)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
