@@ -54,12 +54,13 @@ def names_part(attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class Lines(HTMLParser):
-    """Collects (text, whether it stands in an article or main element, characters in links) for each line."""
+    """Collects (text, number of the outermost article or main element around it or 0, characters in links) for each line."""
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, int]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
+        self.lines: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, article
+        self.articles = 0
         self.line: list[str] = []
         self.linked = 0
         self.feed(page)
@@ -75,7 +76,7 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.line).split())
         if text:
-            self.lines.append((text, bool(self.open) and self.open[-1][2], self.linked))
+            self.lines.append((text, self.open[-1][2] if self.open else 0, self.linked))
         self.line, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -93,10 +94,13 @@ class Lines(HTMLParser):
         elif tag == "br":
             self.line.append(" ")
         if tag not in VOID:
-            _, dropped, article = self.open[-1] if self.open else ("", False, False)
+            _, dropped, article = self.open[-1] if self.open else ("", False, 0)
             if tag not in ("html", "body", "main"):
                 dropped = dropped or tag in DROPPED or (tag == "header" and not article) or names_part(attrs)
-            self.open.append((tag, dropped, article or tag in ("article", "main")))
+            if not article and tag in ("article", "main"):
+                self.articles += 1
+                article = self.articles
+            self.open.append((tag, dropped, article))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -123,17 +127,25 @@ class Lines(HTMLParser):
 def main_text(page: str | None) -> str:
     """Blocks of the main text, joined by empty lines; empty for null, empty or text-free pages.
 
-    On a page that marks its article, lines in it always count as dense and
-    others as empty.  Elsewhere a line counts by its characters outside links.
-    Without any dense window the page is all main text.
+    Lines count by their characters outside links.  The main text runs from
+    the first line with weight in a dense window to the last, and everything
+    between belongs to it.  If the text that surges or dives there stands in
+    an article, the main text reaches to that article's edge, so short first
+    and last lines stay.  Without any dense window the page is all main text.
     """
     lines = Lines(page or "").lines
-    marked = any(article for _, article, _ in lines)
-    weights = [DENSE * article if marked else max(len(text) - linked, 0) for text, article, linked in lines]
-    sums = [sum(weights[max(0, k - REACH) : k + REACH + 1]) for k in range(len(lines))]
-    # Between a surge and a dive all windows are dense; a line without weight at their edge is outside.
-    kept = [text for (text, _, _), total, own in zip(lines, sums, weights, strict=True) if total >= DENSE and own]
-    return "\n\n".join(kept or [text for text, _, _ in lines])
+    weights = [max(len(text) - linked, 0) for text, _, linked in lines]
+    near = [range(max(0, k - REACH), min(len(lines), k + REACH + 1)) for k in range(len(lines))]
+    dense = [k for k, own in enumerate(weights) if own and sum(weights[j] for j in near[k]) >= DENSE]
+    if not dense:
+        return "\n\n".join(text for text, _, _ in lines)
+    first, last = dense[0], dense[-1]
+    surge, dive = (lines[max(near[k], key=weights.__getitem__)][1] for k in (first, last))
+    if surge:
+        first = min(first, next(k for k, line in enumerate(lines) if line[1] == surge))
+    if dive:
+        last = max(last, next(k for k in range(len(lines) - 1, -1, -1) if lines[k][1] == dive))
+    return "\n\n".join(text for text, _, _ in lines[first : last + 1])
 
 
 def extract_text(html: Column) -> Column:

@@ -281,6 +281,13 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert {r.page_id: r.main_text for r in html_text.with_main_text(pages).collect()} == {1: "", 2: "Hi < you\n\nHi < you"}
 
 
+def test_text_lengths_decide_where_articles_are_only_teasers():
+    body = [f"Paragraph {k} of the story, " + "with many words in it " * 6 for k in range(3)]
+    teasers = "".join(f"<article><a href=/{k}>Teaser {k}</a></article>" for k in range(4))
+    page = PAGE % (teasers + "".join(f"<div>{b}</div>" for b in body) + teasers)
+    assert html_text.main_text(page) == "\n\n".join(b.strip() for b in body)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_dir):
     import corpus_pipeline
 
