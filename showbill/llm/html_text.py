@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to lines, one for each block of the page, without parts
-that never belong to an article (menus, footers, adverts, forms, comments of
-readers and the like).  Over the remaining lines a sliding window sums up text
+that do not belong to an article (menus, footers, adverts, forms, comments of
+readers and the like), unless such a part encloses the article.  Over the remaining lines a sliding window sums up text
 lengths.  Where the sum surges the main text begins, where it dives it ends.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,11 +27,12 @@ INLINE = frozenset(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small span
     strike strong sub sup time tt u var wbr""".split()
 )
-# Elements that are no text of the page, or frame it.
+# Elements that are no text of the page.
 DROPPED = frozenset(
-    """aside audio button canvas datalist dialog footer form iframe menu nav noscript object script select style svg
-    template textarea title video""".split()
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+# Elements that stand beside the text of the page.
+BESIDE = frozenset("aside dialog footer menu nav".split())
 # Words that name such parts in class, id and role.
 PARTS = frozenset(
     """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary
@@ -38,29 +40,56 @@ PARTS = frozenset(
     notice notices notification pagination popup promo promotion related replies search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+# Those of them that can hold more text than the article beside them.
+SPOKEN = frozenset("comment comments consent cookie cookies disqus gdpr related replies".split())
 NAME = re.compile(r"[a-z]+")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def names_part(attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether a class, id or role begins or ends with the name of such a part, as in main-nav or ad-slot."""
+def part_name(attributes: list[tuple[str, str | None]]) -> str | None:
+    """The name of such a part with which a class, id or role begins or ends, as in main-nav or ad-slot."""
     for key, value in attributes:
         if key in ("class", "id", "role"):
             for name in (value or "").split():
                 words = NAME.findall(CAMEL.sub("-", name).lower())
-                if words and words[0] not in ("has", "with", "no") and (words[0] in PARTS or words[-1] in PARTS):
-                    return True
-    return False
+                if words and words[0] not in ("has", "with", "no"):
+                    for word in (words[0], words[-1]):
+                        if word in PARTS:
+                            return word
+    return None
+
+
+class Part(NamedTuple):
+    """A block that the main text leaves out unless it encloses it.
+
+    ``spoken`` says whether it or a part around it holds comments or the like,
+    ``beside`` whether its tag says that it stands beside the text.
+    """
+
+    number: int
+    spoken: bool
+    beside: bool
+    outer: Part | None
+
+
+class Line(NamedTuple):
+    """Text of a block, the outermost article or main element around it (0: none), its innermost part, and its characters outside links."""
+
+    text: str
+    article: int
+    part: Part | None
+    weight: int
 
 
 class Lines(HTMLParser):
-    """Collects (text, number of the outermost article or main element around it or 0, characters in links) for each line."""
+    """Collects the lines of a page, its parts, and for each article or main element the part around it."""
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, article
-        self.articles = 0
+        self.lines: list[Line] = []
+        self.parts: list[Part] = []
+        self.articles: list[Part | None] = []
+        self.open: list[tuple[str, bool, int, Part | None]] = []  # tag, dropped, article, part
         self.line: list[str] = []
         self.linked = 0
         self.feed(page)
@@ -76,7 +105,8 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.line).split())
         if text:
-            self.lines.append((text, self.open[-1][2] if self.open else 0, self.linked))
+            article, part = self.open[-1][2:] if self.open else (0, None)
+            self.lines.append(Line(text, article, part, max(len(text) - self.linked, 0)))
         self.line, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -94,13 +124,19 @@ class Lines(HTMLParser):
         elif tag == "br":
             self.line.append(" ")
         if tag not in VOID:
-            _, dropped, article = self.open[-1] if self.open else ("", False, 0)
-            if tag not in ("html", "body", "main"):
-                dropped = dropped or tag in DROPPED or (tag == "header" and not article) or names_part(attrs)
-            if not article and tag in ("article", "main"):
-                self.articles += 1
-                article = self.articles
-            self.open.append((tag, dropped, article))
+            _, dropped, article, part = self.open[-1] if self.open else ("", False, 0, None)
+            dropped = dropped or tag in DROPPED
+            if not dropped and tag not in ("html", "body", "main"):
+                name, beside = part_name(attrs), tag in BESIDE or (tag == "header" and not article)
+                if name and tag in INLINE:
+                    dropped = True
+                elif name or beside or tag == "form":
+                    part = Part(len(self.parts), name in SPOKEN or bool(part and part.spoken), beside, part)
+                    self.parts.append(part)
+            if not (dropped or article) and (tag == "main" or (tag == "article" and not (part and part.spoken))):
+                self.articles.append(part)
+                article = len(self.articles)
+            self.open.append((tag, dropped, article, part))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -120,10 +156,42 @@ class Lines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.line.append(data)
-            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+            if any(o[0] == "a" for o in self.open[-3:]):
                 self.linked += len(data)
 
 
+def without_parts(page: Lines) -> list[Line]:
+    """The lines outside all parts.
+
+    A part counts as none if it encloses the page's only article, or if it is
+    a form or named block with most of the page's text.  Comments and the like
+    do not count towards that text, unless the page has hardly any other.
+    """
+    if not page.parts:
+        return page.lines
+    counted = [line for line in page.lines if not (line.part and line.part.spoken)]
+    if sum(line.weight for line in counted if not (line.part and line.part.beside)) < DENSE:
+        counted = page.lines
+    inside = [0] * len(page.parts)
+    for line in counted:
+        if line.part:
+            inside[line.part.number] += line.weight
+    for part in reversed(page.parts):
+        if part.outer:
+            inside[part.outer.number] += inside[part.number]
+    most = max(DENSE, sum(line.weight for line in counted) / 2)
+    around = set()
+    part = page.articles[0] if len(page.articles) == 1 else None
+    while part:
+        around.add(part.number)
+        part = part.outer
+    closed = [False] * len(page.parts)
+    for part in page.parts:
+        opened = part.number in around or (not part.beside and inside[part.number] > most)
+        closed[part.number] = not opened or (part.outer is not None and closed[part.outer.number])
+    return [line for line in page.lines if line.part is None or not closed[line.part.number]]
+
+
 def main_text(page: str | None) -> str:
     """Blocks of the main text, joined by empty lines; empty for null, empty or text-free pages.
 
@@ -133,19 +201,18 @@ def main_text(page: str | None) -> str:
     an article, the main text reaches to that article's edge, so short first
     and last lines stay.  Without any dense window the page is all main text.
     """
-    lines = Lines(page or "").lines
-    weights = [max(len(text) - linked, 0) for text, _, linked in lines]
-    near = [range(max(0, k - REACH), min(len(lines), k + REACH + 1)) for k in range(len(lines))]
-    dense = [k for k, own in enumerate(weights) if own and sum(weights[j] for j in near[k]) >= DENSE]
-    if not dense:
-        return "\n\n".join(text for text, _, _ in lines)
-    first, last = dense[0], dense[-1]
-    surge, dive = (lines[max(near[k], key=weights.__getitem__)][1] for k in (first, last))
-    if surge:
-        first = min(first, next(k for k, line in enumerate(lines) if line[1] == surge))
-    if dive:
-        last = max(last, next(k for k in range(len(lines) - 1, -1, -1) if lines[k][1] == dive))
-    return "\n\n".join(text for text, _, _ in lines[first : last + 1])
+    lines = without_parts(Lines(page or ""))
+    near = [lines[max(0, k - REACH) : k + REACH + 1] for k in range(len(lines))]
+    dense = [k for k, line in enumerate(lines) if line.weight and sum(n.weight for n in near[k]) >= DENSE]
+    if dense:
+        first, last = dense[0], dense[-1]
+        surge, dive = (max(near[k], key=lambda line: line.weight).article for k in (first, last))
+        if surge:
+            first = min(first, next(k for k, line in enumerate(lines) if line.article == surge))
+        if dive:
+            last = max(last, next(k for k in reversed(range(len(lines))) if lines[k].article == dive))
+        lines = lines[first : last + 1]
+    return "\n\n".join(line.text for line in lines)
 
 
 def extract_text(html: Column) -> Column:

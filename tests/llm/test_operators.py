@@ -288,6 +288,22 @@ def test_text_lengths_decide_where_articles_are_only_teasers():
     assert html_text.main_text(page) == "\n\n".join(b.strip() for b in body)
 
 
+@pytest.mark.parametrize("tag", ["form", "div class='right-sidebar'", "div class='with-form'><form", "div id=page-comments"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_parts_around_the_main_text_are_kept(tag, article):
+    long = "A long paragraph, " + "with many words in it " * 6
+    items = "<ul><li>One<li><a href=/2>Two</a><li>Three<li>Four</ul>"
+    page = f"<nav>Menu</nav><{tag}><{article}><p>{long}</p>{items}<p>{long}</p></{article}><div class=ad>Buy</div>"
+    assert html_text.main_text(page).split("\n\n") == [long.strip(), "One", "Two", "Three", "Four", long.strip()]
+
+
+def test_long_comments_are_not_the_main_text():
+    story, reply = "A paragraph of the story. " * 8, "<p>" + "A reader's remark. " * 40 + "</p>"
+    for tag in ("div", "article"):
+        page = f"<form><{tag}>{story}</{tag}><div id=comments><article class=comment>{reply}</article>{reply}</div></form>"
+        assert html_text.main_text(page) == story.strip()
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_dir):
     import corpus_pipeline
 
