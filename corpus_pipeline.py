@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from showbill.llm import bpe, decontamination, quality, simhash, toxicity
 from showbill.llm.queries import table, vocabulary_file
+from showbill.operators.reuse import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``."""
     docs = table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
+    for k, (_, stage) in enumerate(STAGES):
+        # A stage reads its input several times, so what the one before it kept is stored.
+        docs = stage(spark, materialize(docs) if k else docs, data_dir)
     return docs

@@ -10,23 +10,25 @@ are combined into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from showbill.llm.linear import Sparse, fit_logistic, sigmoid
 from showbill.llm.samples import fitting_sample
+from showbill.operators.reuse import materialize
 
 BITS = 16
+VIEWS = ("text", "page")
 ROUNDS = 4
-#: Share of the unlabelled sample that a view may label in a round, and how sure it must be.
+#: Share of the unlabelled documents that a view may label in a round, and how sure it must be.
 SHARE, SURE = 0.1, 0.95
-#: Most labelled and most unlabelled documents that take part in the exchange, and bytes of text of each kind.
+#: Most labelled documents to fit on, most that a round adds from those the views labelled, and bytes of text of each kind.
 LABELLED_ROWS, POOL_ROWS, KIND_BYTES = 4_000, 3_000, 12 * 1024 * 1024
 
 # Letters become a or A and digits 0; punctuation and white space stay.
@@ -60,53 +62,100 @@ class QualityModel(NamedTuple):
     prior: float
 
 
-def co_train(views: list[Sparse], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit on rows that both views describe; a label is 1, 0 or, where unknown, -1."""
-    size = (1 << BITS) + 1
-    known = labels >= 0
-    good = (labels[known].sum() + 1) / (known.sum() + 2)
-    prior = float(np.log(good / (1 - good)))
-    weights = [np.zeros(size), np.zeros(size)]
-    if not known.any() or labels[known].min() == labels[known].max():
-        return QualityModel(*weights, [(0.0, prior)] * 2, prior)
-    held = known & (np.arange(len(labels)) % 5 == 0)
-    taught = [np.where(known & ~held, labels, -1).astype(float) for _ in views]
-    for turn in range(rounds + 1):
-        for k, view in enumerate(views):
-            use = taught[k] >= 0
-            weights[k] = fit_logistic(view, np.maximum(taught[k], 0), use * 1.0, weights[k], steps=40 if turn else 120)
-        if turn == rounds:
-            break
-        for k, view in enumerate(views):
-            sure = sigmoid(view.scores(weights[k]))
-            other = taught[1 - k]
-            for label, p in ((1, sure), (0, 1 - sure)):
-                free = np.flatnonzero(~known & (other < 0) & (p >= SURE))
-                most = int(SHARE * (~known).sum() * (good if label else 1 - good)) + 1
-                other[free[np.argsort(-p[free], kind="stable")[:most]]] = label
-    scale = []
-    judge = held if 0 < labels[held].mean() < 1 else known
-    for k, view in enumerate(views):
-        scores = view.scores(weights[k])[judge]
-        rows = Sparse(len(scores), np.arange(len(scores)), np.zeros(len(scores), np.int64), scores)
-        slope, level = fit_logistic(rows, labels[judge], np.ones(len(scores)), np.array([0.5, 0.0]), 300, 1e-3)
-        scale.append((float(max(slope, 0)), float(level)))
-    return QualityModel(*weights, scale, prior)
+def raw_scores(weights: np.ndarray, rows: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    return np.array([weights[-1] + float(weights[f] @ v) for f, v in rows], dtype=float)
+
+
+def ranks(docs: DataFrame, weights: list[np.ndarray]) -> DataFrame:
+    """(doc_id, text, page): log odds that either view gives each document; a hash of the id tells equal ones apart."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("text double, page double")
+    def scores(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        by_text, by_page = shared.value
+        for texts, langs, sources, lengths in batches:
+            page = raw_scores(by_page, map(page_view, langs, sources, lengths))
+            yield pd.DataFrame({"text": raw_scores(by_text, map(text_view, texts)), "page": page})
+
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) * 1e-4
+    scored = docs.select("doc_id", scores("text", "lang", "source", "n_chars").alias("s"))
+    return scored.select("doc_id", *[(F.round(f"s.{view}", 4) + part).alias(view) for view in VIEWS])
+
+
+def surest(ranked: DataFrame, good: float) -> DataFrame:
+    """``ranked`` with the labels that each view gives in this round, as new_text and new_page.
+
+    A view labels the documents it is surest about among those it has not
+    labelled yet (by_text, by_page), up to its share of all for each label.
+    """
+    sure = float(np.log(SURE / (1 - SURE)))
+    odds = {}
+    for view in VIEWS:
+        for label, side in ((1, F.col(view)), (0, -F.col(view))):
+            odds[view, label] = F.when(F.col(f"by_{view}").isNull() & (side >= sure), side)
+    total, *counts = ranked.agg(F.count(F.lit(1)), *[F.count(o) for o in odds.values()]).first()
+    shares = []
+    for (_, label), n in zip(odds, counts, strict=True):
+        most = int(SHARE * total * (good if label else 1 - good)) + 1
+        shares.append(max(0.0, 1 - most / max(n, 1)))
+    cuts = ranked.agg(*[F.percentile_approx(o, F.lit(q), F.lit(10_000)) for o, q in zip(odds.values(), shares, strict=True)]).first()
+    given = {key: o >= F.lit(cut).cast("double") for (key, o), cut in zip(odds.items(), cuts, strict=True)}
+    return ranked.select("*", *[F.when(given[v, 1], 1).when(given[v, 0], 0).alias(f"new_{v}") for v in VIEWS])
+
+
+def views_of(rows: list[Row]) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    return [[text_view(r.text) for r in rows], [page_view(r.lang, r.source, r.n_chars) for r in rows]]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Co-train on bounded samples of labelled and unlabelled ``docs``.
+    """Co-train on ``docs``: in each round both views score all unlabelled documents.
 
     ``docs`` has doc_id, text, lang, source and n_chars, ``labels`` doc_id and
-    quality (1 good, 0 poor).
+    quality (1 good, 0 poor).  The views are fitted on bounded samples of the
+    labelled documents and of those that a round labels.
     """
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    others = docs.select("doc_id").distinct().join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
     rows = fitting_sample(docs, known, LABELLED_ROWS, KIND_BYTES).collect()
-    rows += fitting_sample(docs, others, POOL_ROWS, KIND_BYTES).collect()
-    views = [Sparse.of([text_view(r.text) for r in rows]), Sparse.of([page_view(r.lang, r.source, r.n_chars) for r in rows])]
-    return co_train(views, np.array([r.quality for r in rows], dtype=int))
+    quality = np.array([r.quality for r in rows], dtype=float)
+    good = (quality.sum() + 1) / (len(rows) + 2)
+    prior = float(np.log(good / (1 - good)))
+    weights = [np.zeros((1 << BITS) + 1) for _ in VIEWS]
+    if not rows or quality.min() == quality.max():
+        return QualityModel(*weights, [(0.0, prior)] * 2, prior)
+    features = views_of(rows)
+    labelled = [Sparse.of(f) for f in features]
+    held = np.arange(len(rows)) % 5 == 0
+    taught = [np.where(held, -1, quality) for _ in VIEWS]
+    given = None
+    for turn in range(ROUNDS + 1):
+        for k, found in enumerate(features):
+            use = taught[k] >= 0
+            steps = 40 if turn else 120
+            weights[k] = fit_logistic(Sparse.of(found), np.maximum(taught[k], 0), use * 1.0, weights[k], steps=steps)
+        if turn == ROUNDS:
+            break
+        ranked = ranks(docs, weights).join(known, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+        if given is None:
+            ranked = ranked.select("*", *[F.lit(None).cast("int").alias(f"by_{v}") for v in VIEWS])
+        else:
+            ranked = ranked.join(given, "doc_id", "left")
+        chosen = surest(materialize(ranked), good)
+        given = chosen.select("doc_id", *[F.coalesce(f"by_{v}", f"new_{v}").alias(f"by_{v}") for v in VIEWS])
+        fresh = chosen.where("new_text is not null or new_page is not null").select("doc_id", "new_text", "new_page")
+        more = fitting_sample(docs, fresh, POOL_ROWS, KIND_BYTES).collect()
+        features = [old + new for old, new in zip(features, views_of(more), strict=True)]
+        # Each view learns what the other one says.
+        for k, teacher in enumerate(("new_page", "new_text")):
+            taught[k] = np.append(taught[k], [-1.0 if r[teacher] is None else r[teacher] for r in more])
+    scale = []
+    judge = held if 0 < quality[held].mean() < 1 else np.full(len(rows), True)
+    for view, own in zip(labelled, weights, strict=True):
+        scores = view.scores(own)[judge]
+        pairs = Sparse(len(scores), np.arange(len(scores)), np.zeros(len(scores), np.int64), scores)
+        slope, level = fit_logistic(pairs, quality[judge], np.ones(len(scores)), np.array([0.5, 0.0]), 300, 1e-3)
+        scale.append((float(max(slope, 0)), float(level)))
+    return QualityModel(*weights, scale, prior)
 
 
 def quality(docs: DataFrame, model: QualityModel) -> Column:
@@ -126,8 +175,7 @@ def quality(docs: DataFrame, model: QualityModel) -> Column:
                 (model.text, model.scale[0], map(text_view, texts)),
                 (model.page, model.scale[1], map(page_view, langs, sources, lengths)),
             ):
-                raw = np.array([weights[-1] + float(weights[f] @ v) for f, v in rows], dtype=float)
-                odds.append(slope * raw + level)
+                odds.append(slope * raw_scores(weights, rows) + level)
             combined = odds[0] + odds[1] - model.prior
             yield pd.DataFrame(
                 {"quality": sigmoid(combined), "text_quality": sigmoid(odds[0]), "page_quality": sigmoid(odds[1])}

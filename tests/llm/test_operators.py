@@ -245,6 +245,18 @@ def test_quality_of_odd_rows_and_labels(spark, odd_docs):
         assert len(rows) == 10 and all(0 <= r.quality <= 1 for r in rows)
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark, monkeypatch):
+    """A few telling documents of a new source are found among many that tell nothing."""
+    monkeypatch.setattr(quality, "POOL_ROWS", 20)
+    monkeypatch.setattr(quality, "ROUNDS", 1)
+    texts = {"good": "calm river stone", "poor": "zap zap zap", "both": "calm zap river zap stone"}
+    kinds = [("good", "a"), ("poor", "a")] * 50 + [("both", "b")] * 600 + [("poor", "new")] * 10
+    rows = [(k, texts[kind], "en", source, 20, "x") for k, (kind, source) in enumerate(kinds)]
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(100)], "doc_id long, quality int")
+    model = quality.fit_quality(spark.createDataFrame(rows, DOCS), labels)
+    assert model.page[quality.page_view("en", "new", 20)[0][1]] < 0
+
+
 def test_urls_follow_the_longest_rule_else_the_classifier(spark):
     urls = {
         "https://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
