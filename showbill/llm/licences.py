@@ -4,13 +4,12 @@ Overlapping windows of words, with three shingles each, are compared with licenc
 a window becomes a candidate if the smallest of its shingle hashes equals a
 template's under at least one of many hash orders.  Candidates are then
 verified by their exact shingles: a licence is reported where a document's
-windows hold most of its template's shingles.
+windows hold most of its template's shingles, and all that name its version
+or variant.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,8 @@ WINDOW = SHINGLES + SHINGLE - 1
 BANDS = 16
 #: Share of a template's shingles that a document must hold.
 CONTAINED = 0.8
+#: Shingles with these words tell versions and variants apart; a document must hold all of them.
+TELLING = r"\b(v?[0-9]+|gnu|sa|nc|nd|sharealike|noncommercial|noderivatives)\b"
 
 # Notices by which texts and files name their licence.
 TEMPLATES = {
@@ -36,6 +37,40 @@ TEMPLATES = {
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
     "All rights reserved": "All rights reserved",
 }
+# Names by which notices call a licence, whatever words stand around them.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "MIT": ["under the MIT License", "under the terms of the MIT License", "SPDX-License-Identifier: MIT"],
+    "ISC": ["under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero v1.0 Universal"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License, version 2.0"],
+}
+for _v in ("1.1", "2.0"):
+    NAMES[f"MPL-{_v}"] = [f"Mozilla Public License{how}{_v}" for how in (" ", " version ", " v. ", " v")]
+for _name, _title, _versions in (
+    ("GPL", "GNU General Public License", ("2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+):
+    for _v in _versions:
+        full = f"{_name}-{_v if '.' in _v else _v + '.0'}"
+        by_foundation = f"{_title} as published by the Free Software Foundation, either version {_v}"
+        NAMES[full] = [f"{_title}{how}{_v}" for how in (" ", " version ", " v")] + [by_foundation, by_foundation.replace("either ", "")]
+for _kind, _title in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _v in ("2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_kind}-{_v}"] = [f"CC {_kind} {_v}", f"Creative Commons {_title} {_v}"]
 
 
 def collision_probability(similarity: float, bands: int = BANDS) -> float:
@@ -68,11 +103,14 @@ def windows(rows: DataFrame, stride: int) -> DataFrame:
     return rows.select(*others, F.explode(F.transform(starts, cut)).alias("w")).select(*others, "w.*")
 
 
-def smallest_hashes() -> list[Column]:
-    """Smallest shingle hash of a window under each hash order."""
-    masks = random.Random(8)
-    orders = [F.lit(masks.getrandbits(64) - (1 << 63)) for _ in range(BANDS)]
-    return [F.least(*[F.col(f"h{k}").bitwiseXOR(order) for k in range(SHINGLES)]) for order in orders]
+def bands() -> Column:
+    """One row for each hash order: its number and a window's smallest shingle hash under it."""
+    hashes = F.array_compact(F.array(*[F.col(f"h{k}") for k in range(SHINGLES)]))
+
+    def smallest(band: Column) -> Column:
+        return F.struct(band.alias("band"), F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band))).alias("smallest"))
+
+    return F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), smallest)).alias("b")
 
 
 def shingles(window: Column) -> Column:
@@ -90,30 +128,33 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, text
     words and are a short list that the plan carries.
     """
     session: SparkSession = docs.sparkSession
-    listed = session.createDataFrame(list((TEMPLATES if templates is None else templates).items()), "licence string, text string")
-    listed = listed.select("licence", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    smallest = smallest_hashes()
-    bands = F.explode(F.array(*[F.struct(F.lit(b).alias("band"), s.alias("smallest")) for b, s in enumerate(smallest)])).alias("b")
-    known = windows(listed, 1).select("licence", bands).select("licence", "b.*").distinct().collect()
-    wanted = {b: sorted({r.smallest for r in known if r.band == b}) for b in range(BANDS)}
-    table = session.createDataFrame([tuple(r) for r in known], "licence string, band int, smallest long")
-    parts = listed.select("licence", shingles(F.col("words")).alias("parts"))
+    named = list((TEMPLATES if templates is None else templates).items())
+    if templates is None:
+        named += [(licence, name) for licence, names in NAMES.items() for name in names]
+    listed = session.createDataFrame([(k, *row) for k, row in enumerate(named)], "template int, licence string, text string")
+    listed = listed.select("template", "licence", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
+    known = windows(listed, 1)
+    hashes = sorted({h for row in known.select("h0", "h1", "h2").collect() for h in row if h is not None})
+    table = known.select("template", bands()).select("template", "b.*").distinct()
+    parts = listed.select("template", "licence", shingles(F.col("words")).alias("parts"))
+    parts = parts.withColumn("telling", F.filter("parts", lambda part: part.rlike(TELLING)))
 
     cut = windows(docs.select(F.col(key).alias("doc_id"), words_of(F.col(text)).alias("words")), SHINGLES)
+    # Windows that share no shingle with any template cannot meet one in a band.
     company = F.lit(False)
-    for b, values in wanted.items():
-        company = company | smallest[b].isin(values)
-    met = cut.where(company).select("doc_id", "start", "near", bands).select("doc_id", "start", "near", "b.*")
-    met = met.join(F.broadcast(table), ["band", "smallest"]).select("doc_id", "start", "near", "licence").distinct()
+    for k in range(SHINGLES):
+        company = company | F.coalesce(F.col(f"h{k}").isin(hashes), F.lit(False))
+    met = cut.where(company).select("doc_id", "start", "near", bands()).select("doc_id", "start", "near", "b.*")
+    met = met.join(F.broadcast(table), ["band", "smallest"]).select("doc_id", "start", "near", "template").distinct()
     shared = F.array_intersect(shingles(F.col("near")), F.col("parts"))
-    held = met.join(F.broadcast(parts), "licence").withColumn("shared", shared).where(F.size("shared") > 0)
-    return (
-        held.groupBy("doc_id", "licence", F.size("parts").alias("n"))
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("shared")))).alias("found"),
-            (F.min("start") - 1).alias("first_word"),
-            F.max(F.col("start") + F.size("near") - 2).alias("last_word"),
-        )
-        .select("doc_id", "licence", (F.col("found") / F.col("n")).alias("containment"), "first_word", "last_word")
-        .where(F.col("containment") >= CONTAINED)
+    held = met.join(F.broadcast(parts), "template").withColumn("shared", shared).where(F.size("shared") > 0)
+    found = held.groupBy("doc_id", "licence", "template", F.size("parts").alias("n"), "telling").agg(
+        F.array_distinct(F.flatten(F.collect_set("shared"))).alias("found"),
+        (F.min("start") - 1).alias("first_word"),
+        F.max(F.col("start") + F.size("near") - 2).alias("last_word"),
     )
+    found = found.where(F.size(F.array_except("telling", "found")) == 0)
+    found = found.withColumn("containment", F.size("found") / F.col("n")).where(F.col("containment") >= CONTAINED)
+    # Of several wordings of one licence the best contained counts, then the longest.
+    best = F.max(F.struct("containment", "n", "first_word", "last_word")).alias("best")
+    return found.groupBy("doc_id", "licence").agg(best).select("doc_id", "licence", "best.containment", "best.first_word", "best.last_word")

@@ -204,6 +204,21 @@ def test_licences_are_found_anywhere_in_a_text(spark, odd_docs):
     assert licences.collision_probability(1 / 3) > 0.99
 
 
+def test_licences_by_name_and_version(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "under the GNU Lesser General Public License as published by the Free Software Foundation, either version 3": "LGPL-3.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Licensed under the ISC License": "ISC",
+        "To the public domain by CC0 1.0": "CC0-1.0",
+    }
+    rows = [(k, f"Some words before. {notice} and some after") for k, notice in enumerate(notices)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(notices.values()))
+
+
 def test_toxicity_finds_sentences_from_document_labels(spark, odd_docs):
     """Made-up texts; the word zorg stands for an insult."""
     pick = random.Random(7)
