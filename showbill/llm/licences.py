@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SHINGLE, SHINGLES = 3, 3
 WINDOW = SHINGLES + SHINGLE - 1
 #: Hash orders, each a band of one row.
-BANDS = 16
+BANDS = 64
 #: Share of a template's shingles that a document must hold.
 CONTAINED = 0.8
 #: Shingles with these words tell versions and variants apart; a document must hold all of them.

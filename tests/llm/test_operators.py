@@ -219,6 +219,11 @@ def test_licences_by_name_and_version(spark):
     assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(notices.values()))
 
 
+def test_notices_of_one_shingle_are_all_found(spark):
+    docs = spark.range(4_000).selectExpr("id as doc_id", "concat('a', id, ' b', id, ' all rights reserved c', id, ' d', id) as text")
+    assert licences.find_licences(docs, {"All rights reserved": "All rights reserved"}).count() == 4_000
+
+
 def test_toxicity_finds_sentences_from_document_labels(spark, odd_docs):
     """Made-up texts; the word zorg stands for an insult."""
     pick = random.Random(7)
