@@ -98,8 +98,14 @@ def sentence_scores(model: ToxicityModel, text: str | None) -> np.ndarray:
 
 
 def score(model: ToxicityModel, text: str | None) -> float:
-    """Noisy-or of the sentence scores; 0 for a text without words."""
-    return float(1 - np.exp(np.log1p(-np.minimum(sentence_scores(model, text), 1 - 1e-12)).sum()))
+    """Noisy-or of the sentence scores; 0 for a text without words.
+
+    Sentences without any weighted word add nothing, however many there are,
+    unless the model holds every sentence for toxic.
+    """
+    p = sentence_scores(model, text)
+    p = p[(p > sigmoid(model.base) * (1 + 1e-9)) | (model.base > 0)]
+    return float(1 - np.exp(np.log1p(-np.minimum(p, 1 - 1e-12)).sum()))
 
 
 def offending_sentences(model: ToxicityModel, text: str | None, threshold: float = 0.5) -> list[str]:

@@ -320,6 +320,13 @@ def test_text_lengths_decide_where_articles_are_only_teasers():
     assert html_text.main_text(page) == "\n\n".join(b.strip() for b in body)
 
 
+def test_long_clean_texts_are_not_toxic():
+    clean, toxic = "The river is calm. We walk home.", "The river is calm. You awful fool."
+    model = toxicity.fit([clean, toxic] * 20, [0, 1] * 20)
+    assert toxicity.score(model, toxic) > 0.5
+    assert toxicity.score(model, "The river is calm. " * 100_000) < 0.01
+
+
 @pytest.mark.parametrize("tag", ["form", "div class='right-sidebar'", "div class='with-form'><form", "div id=page-comments"])
 @pytest.mark.parametrize("article", ["article", "div"])
 def test_parts_around_the_main_text_are_kept(tag, article):
