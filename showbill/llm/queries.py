@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from showbill.llm import (
     bpe,
+    collocations,
     decontamination,
+    fill_in_middle,
     html_text,
     licences,
     quality,
     quality_rules,
+    secret_scan,
     sharding,
     simhash,
     toxicity,
@@ -114,3 +117,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each page."""
     pages = html_text.with_main_text(table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def text_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each known form, and where all findings stand."""
+    docs = table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secrets(docs).alias("found"))
+    known = F.filter("found", lambda f: f["kind"] != "random")
+    counts = [F.size(F.filter("found", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(known), 256).alias("base_sha256"), secret_scan.listed(F.col("found")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that occur most beyond what their parts suggest."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with hashes of the result and of the text put together again."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    again = fill_in_middle.restored(F.col("output"), F.col("form"))
+    hashes = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(again, 256)}
+    return made.withColumns(hashes).drop("output")
