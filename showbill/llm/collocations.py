@@ -1,12 +1,12 @@
 """Collocations: phrases that occur far more often than their parts suggest.
 
 Words that occur often enough become numbers, and every text an array of them.
-A phrase can only be frequent if all its parts are, so a first pass over the
-arrays lists pairs of such words, and a second one joins frequent pairs to
-phrases of up to five words.  What may be frequent is put into double-array
-tries, which are broadcast.  Tasks then move all positions of their texts
-through a trie at once, one word a step, and count the states they reach.  The
-sums over all tasks are the exact frequencies that phrases are scored by.
+A phrase can only be frequent if all its parts are.  So pairs of such words are
+listed first, then phrases whose beginning and end are frequent, one word more
+each time.  Candidates stand in double-array tries, which are broadcast.  Tasks
+move all positions of their texts through a trie at once, one word a step, and
+count the states they reach.  The sums over all tasks are the frequencies that
+phrases are scored by.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ LONGEST = 5
 VOCABULARY, PHRASES = 1_000_000, 1_000_000
 #: Different words that a task counts before it hands them on, positions it handles at once, and bytes it splits at once.
 COUNTED, STRETCH, SLICE = 500_000, 1 << 21, 1 << 20
+#: Neighbouring states whose counts travel together.
+BLOCK = 4096
 
 # A-Z become a-z, signs that end a piece line feeds, and tabs blanks.
 SIGNS = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
@@ -72,8 +74,15 @@ def numbers(text: bytes, codes: dict[bytes, int]) -> np.ndarray:
     return np.concatenate([*(np.fromiter(map(codes.get, words, repeat(0)), "<i4", len(words)) for words in split), np.zeros(1, "<i4")])
 
 
+def with_company(codes: np.ndarray) -> np.ndarray:
+    """Only words that stand beside another known one, with one 0 after each run of them."""
+    beside = (codes[:-1] > 0) & (codes[1:] > 0)
+    kept = np.append(beside, False) | np.append(False, beside)
+    return np.where(kept, codes, 0)[kept | np.append(False, kept[:-1])]
+
+
 def encode_with(shared, last: bool):
-    """Fills in the codes of one portion of the vocabulary; the last one drops the texts."""
+    """Fills in the codes of one portion of the vocabulary; the last one drops texts and words without company."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +90,8 @@ def encode_with(shared, last: bool):
             found = []
             for lang, text, old in zip(langs, texts, before, strict=True):
                 codes = numbers(text, shared.value.get(lang, {}))
-                found.append((codes if old is None else codes + np.frombuffer(old, "<i4")).tobytes())
+                codes = codes if old is None else codes + np.frombuffer(old, "<i4")
+                found.append((with_company(codes) if last else codes).tobytes())
             kept = pa.nulls(len(batch), pa.binary()) if last else batch.column(1)
             yield pa.RecordBatch.from_arrays([batch.column(0), kept, pa.array(found, pa.binary())], ["lang", "text", "codes"])
 
@@ -111,7 +121,7 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for codes in stretches(batches):
         first, second = codes[: 1 - LONGEST], codes[1 : len(codes) - LONGEST + 2]
         pairs, counts = np.unique(keys(codes, np.flatnonzero((first > 0) & (second > 0)), 2)[0], return_counts=True)
-        yield counted([pairs, np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int32)], counts)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.astype(np.int64))], ["ab", "n"])
 
 
 class Trie:
@@ -186,45 +196,57 @@ def portion_of(ab: np.ndarray, portions: int) -> np.ndarray:
     return ((ab >> 32) * 31 + (ab & 0xFFFFFFFF)) % portions
 
 
-def lengthen_with(shared, portion: int, portions: int):
-    """Counts phrases of three words and more whose neighbouring words all are frequent pairs.
+def lengthen_with(shared, length: int, portion: int, portions: int):
+    """Counts phrases of ``length`` words whose first and last words but one are frequent phrases.
 
-    The trie holds the pairs of its portion; those of others count as frequent.
+    The trie holds the phrases of its portion; those of others count as frequent.
     """
 
     def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in stretches(batches):
             padded = np.append(codes, np.zeros(LONGEST - 1, "<i4"))
             own = np.zeros(len(codes), bool)
-            own[next(shared.value.walk(padded))[0]] = True
-            pairs = keys(padded, np.arange(len(codes)), 2)[0]
-            known = own | (codes > 0) & (padded[1 : len(codes) + 1] > 0) & (portion_of(pairs, portions) != portion)
-            at = np.flatnonzero(own[: 1 - LONGEST])
-            for length in range(3, LONGEST + 1):
-                at = at[known[at + length - 2]]
-                yield counted(keys(codes, at, length), np.ones(len(at)))
+            own[next(islice(shared.value.walk(padded), length - 3, None))[0]] = True
+            other = portion_of(keys(padded, np.arange(len(codes)), 2)[0], portions) != portion
+            last = padded[length - 2 : len(codes) + length - 2] > 0
+            at = np.flatnonzero(own[: 1 - LONGEST] & ((own | other & last)[1 : len(codes) - LONGEST + 2]))
+            yield counted(keys(codes, at, length), np.ones(len(at)))
 
     return lengthen
 
 
-def count_with(shared, portion: int, portions: int):
-    """Counts the phrases of a trie."""
+def lengthened(length: int):
+    """The job that finds phrases of ``length`` words."""
+
+    def job(coded: DataFrame, shared, portion: int, portions: int) -> DataFrame:
+        found = coded.mapInArrow(lengthen_with(shared, length, portion, portions), f"{KEY}, n long")
+        return found.groupBy("ab", "cd", "e").agg(F.sum("n").alias("n"))
+
+    return job
+
+
+def exactly_counted(coded: DataFrame, shared, portion: int, portions: int) -> DataFrame:
+    """The job that counts the phrases of a trie: each task its own texts, then block by block of states."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        found = np.zeros(len(trie.check), np.int64)
+        found = np.zeros(-(-len(shared.value.check) // BLOCK) * BLOCK, np.int64)
         for codes in stretches(batches):
-            for _, state in trie.walk(codes):
+            for _, state in shared.value.walk(codes):
                 found += np.bincount(state, minlength=len(found))
-        for states in np.array_split(np.flatnonzero(found), 1 + len(found) // STRETCH):
-            phrases = np.append(trie.phrases[trie.row[states]].ravel(), np.zeros(LONGEST, "<i4"))
-            yield counted(keys(phrases, np.arange(len(states)) * LONGEST, LONGEST), found[states])
-
-    return count
+        blocks = found.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[k].tobytes() for k in used], pa.binary())], ["block", "counts"])
 
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts").to_pylist():
+                total += np.frombuffer(counts, np.int64)
+        states = np.flatnonzero(total)
+        phrases = shared.value.phrases[shared.value.row[key[0].as_py() * BLOCK + states]]
+        yield counted(keys(phrases.ravel(), np.arange(len(states)) * LONGEST, LONGEST), total[states])
 
-def frequent(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("ab", "cd", "e").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return coded.mapInArrow(count, "block long, counts binary").groupBy("block").applyInArrow(add_up, f"{KEY}, n long")
 
 
 def tries(phrases: DataFrame) -> Iterator[tuple[int, int, Trie]]:
@@ -238,16 +260,14 @@ def tries(phrases: DataFrame) -> Iterator[tuple[int, int, Trie]]:
         yield portion, portions, Trie(np.stack(words, axis=1).astype(np.int32))
 
 
-def over_tries(coded: DataFrame, phrases: DataFrame, job) -> DataFrame:
-    """What ``job`` makes of the coded texts with each trie in turn; one trie is broadcast at a time."""
-    context, found = coded.sparkSession.sparkContext, None
+def over_tries(coded: DataFrame, phrases: DataFrame, least: int, job) -> DataFrame:
+    """Phrases that ``job`` finds often enough with each trie in turn; one trie is broadcast at a time."""
+    found = phrases.limit(0)
     for portion, portions, trie in tries(phrases):
-        shared = context.broadcast(trie)
-        rows = coded.mapInArrow(job(shared, portion, portions), f"{KEY}, n long").groupBy("ab", "cd", "e").agg(F.sum("n").alias("n"))
-        rows = materialize(rows)
+        shared = coded.sparkSession.sparkContext.broadcast(trie)
+        found = found.union(materialize(job(coded, shared, portion, portions).where(F.col("n") >= least)))
         shared.unpersist()
-        found = rows if found is None else found.union(rows)
-    return phrases.select("ab", "cd", "e", "n").limit(0) if found is None else found
+    return found
 
 
 def code_texts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -302,11 +322,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     words = materialize(counts.where(F.col("n") >= least))
     coded, vocabulary = code_texts(texts, words)
 
-    pairs = materialize(frequent(coded.mapInArrow(count_pairs, f"{KEY}, n long"), least))
-    longer = over_tries(coded, pairs, lengthen_with).where(F.col("n") >= least)
-    candidates = materialize(pairs.union(longer))
-    exact = over_tries(coded, candidates, count_with)
-    phrases = materialize(spelt(exact.where(F.col("n") >= least), vocabulary))
+    pairs = coded.mapInArrow(count_pairs, "ab long, n long").groupBy("ab").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    candidates = materialize(pairs.select("ab", F.lit(0).cast("long").alias("cd"), F.lit(0).alias("e"), "n"))
+    for length in range(3, LONGEST + 1):
+        candidates = candidates.union(over_tries(coded, candidates, least, lengthened(length)))
+    phrases = materialize(spelt(over_tries(coded, candidates, least, exactly_counted), vocabulary))
     return ranked(phrases, words, counts.groupBy("lang").agg(F.sum("n").alias("total")), top)
 
 

@@ -47,7 +47,7 @@ def made_up_rows(seed):
 def test_phrases_equal_brute_force(spark, monkeypatch, small):
     """Also when texts, vocabulary and phrases take many portions."""
     if small:
-        for name, value in {"VOCABULARY": 5, "PHRASES": 40, "SLICE": 20, "STRETCH": 64, "COUNTED": 3}.items():
+        for name, value in {"VOCABULARY": 5, "PHRASES": 40, "SLICE": 20, "STRETCH": 64, "BLOCK": 16, "COUNTED": 3}.items():
             monkeypatch.setattr(collocations, name, value)
     rows = made_up_rows(int(small))
     found = collocations.collocations(spark.createDataFrame(rows, TEXTS), 4, 40)
