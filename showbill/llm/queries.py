@@ -123,9 +123,10 @@ def text_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: how many of each known form, and where all findings stand."""
     docs = table(spark, data_dir, "documents")
     found = docs.select("doc_id", secret_scan.secrets(docs).alias("found"))
-    known = F.filter("found", lambda f: f["kind"] != "random")
-    counts = [F.size(F.filter("found", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(known), 256).alias("base_sha256"), secret_scan.listed(F.col("found")).alias("spans"))
+    of_kind = lambda kind: F.filter("found", lambda f: f["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    known = secret_scan.listed(F.filter("found", lambda f: f["kind"] != "random"))
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), secret_scan.listed(F.col("found")).alias("spans"))
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

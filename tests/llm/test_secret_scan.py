@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import importlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from showbill.llm import secret_scan
+from showbill.llm import queries, secret_scan
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +68,14 @@ def test_findings_in_texts(spark, ratios):
     assert found[2] == ("", None) and found[3] == ("", "") and found[4] == ("", texts[4]) and found[5] == ("", texts[5])
     assert found[6] == ("hex:2:34", "a [secret].")
     assert docs.limit(0).select(secret_scan.secrets(docs, ratios)).count() == 0
+
+
+def test_counts_over_the_documents(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in queries.table(spark, small_dir, "documents").collect()}
+    rows = queries.text_secrets(spark, small_dir).collect()
+    assert len(rows) == len(texts) and sum(r.n_hex for r in rows) > 0
+    for r in rows:
+        known = known_forms(texts[r.doc_id])
+        counts = Counter(k for k, *_ in known)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(counts[k] for k in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in known).encode()).hexdigest()
