@@ -69,6 +69,29 @@ def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[str]
     )
 
 
+def latest_before(moments: DataFrame, events: DataFrame, key_cols: list[str], time_col: str, value_cols: list[str]) -> DataFrame:
+    """For each moment, ``value_cols`` of the latest event of its key up to that time; moments before any event have no row.
+
+    Keys and times are not null, and a key has one event at a time.  Both
+    sides are sorted together and cut into ranges, whatever keys are large.
+    Each range knows its own latest event, and the one that earlier ranges hand on.
+    """
+    event = F.struct(*key_cols, *value_cols)
+    both = events.select(*key_cols, time_col, F.lit(0).alias("_asks"), event.alias("_event"))
+    both = both.unionByName(moments.select(*key_cols, time_col).distinct().withColumn("_asks", F.lit(1)), allowMissingColumns=True)
+    ordered = materialize(
+        both.orderBy(*key_cols, time_col, "_asks").select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    )
+    last = F.max_by("_event", F.when(F.col("_event").isNotNull(), F.col("_mid")))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    handed_on = ordered.groupBy("_part").agg(last.alias("_last")).select("_part", F.last("_last", True).over(earlier).alias("_before"))
+    so_far = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    found = ordered.withColumn("_event", F.last("_event", True).over(so_far)).where("_asks = 1").join(F.broadcast(handed_on), "_part")
+    found = found.withColumn("_event", F.coalesce("_event", "_before"))
+    same_key = [F.col(k) == F.col(f"_event.{k}") for k in key_cols]
+    return found.where(F.array_min(F.array(*same_key))).select(*key_cols, time_col, *[f"_event.{v}" for v in value_cols])
+
+
 def nth_in_group(df: DataFrame, group_col: str, order_cols: list[str], nth) -> DataFrame:
     """Per group, the row at 0-based position ``nth(count)`` in ``order_cols`` order.
 

@@ -75,15 +75,21 @@ def catalog_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_days.join(counts, ["state_code", "day"]).join(last, page, "left").select(*page, "day", "events", "last_listed")
 
 
+def artists_by_name(search_responses: DataFrame) -> DataFrame:
+    """For each name in any search answer its best placed artist: key, artist_id, candidates."""
+    hits = rs.search_hits(search_responses).where("artist_id is not null")
+    artists = hits.groupBy(tx.name_key("artist_name").alias("key"), "artist_id").agg(F.min("hit_pos").alias("hit_pos"))
+    found = artists.groupBy("key").agg(F.min(F.struct("hit_pos", "artist_id")).alias("best"), F.count("*").alias("candidates"))
+    return found.select("key", "best.artist_id", "candidates")
+
+
 def missed_artist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names without an artist although some search answer holds one of that name."""
     inputs = Inputs(spark, data_dir)
     rows = attach_artists(ListingBuild(inputs, with_cost=False).listings(), sh.profiles_of(inputs), "ci")
     missed = rows.where(~F.col("matched")).groupBy("name").agg(F.count("*").alias("listings"))
-    hits = rs.search_hits(inputs.search_responses).where("artist_id is not null")
-    artists = hits.groupBy(tx.name_key("artist_name").alias("key"), "artist_id").agg(F.min("hit_pos").alias("hit_pos"))
-    found = artists.groupBy("key").agg(F.min(F.struct("hit_pos", "artist_id")).alias("best"), F.count("*").alias("candidates"))
-    return missed.join(found, tx.name_key("name") == F.col("key")).select("name", "best.artist_id", "candidates", "listings")
+    found = artists_by_name(inputs.search_responses)
+    return missed.join(found, tx.name_key("name") == F.col("key")).select("name", "artist_id", "candidates", "listings")
 
 
 def concert_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,36 @@ def related_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists scored by link analysis over the related-artist graph."""
     edges = related_graph_edges(Inputs(spark, data_dir).related_responses)
     return link_rank(edges).select(F.col("id").alias("artist_id"), "score")
+
+
+def spread_genres(known: DataFrame, links: DataFrame) -> DataFrame:
+    """Artists without genres get the commonest one of their neighbours: artist_id, round, genre, votes.
+
+    ``known`` holds (artist_id, genre) and ``links`` pairs of artist ids.  An
+    artist gets its genre in the first round in which a neighbour has any, so
+    only artists that got theirs in the round before pass it on.
+    """
+    a, b = (F.col(c) for c in links.columns)
+    links = links.where(a != b)
+    pairs = materialize(links.select(a.alias("artist_id"), b.alias("of")).union(links.select(b, a)).distinct())
+    fresh, settled, found, turn = known, known.select("artist_id").distinct(), None, 0
+    while True:
+        turn += 1
+        asked = pairs.join(settled, "artist_id", "left_anti")
+        votes = asked.join(fresh.withColumnRenamed("artist_id", "of"), "of").groupBy("artist_id", "genre").agg(F.count("*").alias("votes"))
+        best = votes.groupBy("artist_id").agg(F.min(F.struct((-F.col("votes")).alias("fewer"), "genre")).alias("best"))
+        fresh = materialize(best.select("artist_id", F.lit(turn).alias("round"), "best.genre", (-F.col("best.fewer")).alias("votes")))
+        found = fresh if found is None else found.union(fresh)
+        if fresh.isEmpty():
+            return found
+        settled, fresh = settled.union(fresh.select("artist_id")), fresh.select("artist_id", "genre")
+
+
+def inferred_genres(inputs: Inputs, known: DataFrame) -> DataFrame:
+    return spread_genres(known, related_graph_edges(inputs.related_responses))
+
+
+def inferred_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres of artists that have none, taken from related artists, so that genre filters find their shows."""
+    inputs = Inputs(spark, data_dir)
+    return inferred_genres(inputs, materialize(rs.listed_genres(inputs.search_responses, inputs.related_responses)))

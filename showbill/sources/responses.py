@@ -56,6 +56,17 @@ def related_items(body: str = "body") -> Column:
     return F.transform(items, lambda e: F.struct(_field(e, "id").alias("id"), _field(e, "name").alias("name")))
 
 
+def listed_genres(search_responses: DataFrame, related_responses: DataFrame) -> DataFrame:
+    """Each artist's different non-empty genres in all current answers: artist_id, genre."""
+    hits = search_hits(search_responses).select("artist_id", "genres")
+    usable = related_responses.where(related_items().isNotNull()).select("artist_id", "fetched_at", "body")
+    listed = F.explode(F.try_variant_get(json_value("body"), "$.artists", "array<variant>"))
+    related = _latest(usable, "artist_id", "fetched_at").select(listed.alias("e"))
+    related = related.select(_field(F.col("e"), "id").alias("artist_id"), _field(F.col("e"), "genres", "array<string>").alias("genres"))
+    each = hits.union(related).select("artist_id", F.explode("genres").alias("genre"))
+    return each.where("artist_id is not null and genre != ''").distinct()
+
+
 def _latest(rows: DataFrame, key: str, time_col: str) -> DataFrame:
     picked = rows.groupBy(key).agg(F.max(F.struct(time_col, "body")).alias("v"))
     return picked.select(key, F.col(f"v.{time_col}").alias(time_col), F.col("v.body").alias("body"))

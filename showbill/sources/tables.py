@@ -140,6 +140,15 @@ EVENT_CATALOG = T.StructType(
     ]
 )
 
+URL_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "venues": VENUES,
     "site_pages": SITE_PAGES,
@@ -147,6 +156,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "related_responses": RELATED_RESPONSES,
     "event_responses": EVENT_RESPONSES,
     "event_catalog": EVENT_CATALOG,
+    "url_reviews": URL_REVIEWS,
 }
 
 

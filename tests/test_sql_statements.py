@@ -9,10 +9,10 @@ import os
 import duckdb
 import pytest
 
-from showbill.plans import analytics, events, jobs, listings, shows
+from showbill.plans import analytics, events, jobs, listings, reviews, shows
 from showbill.sources import pages, responses
 
-TABLES = ["venues", "site_pages", "search_responses", "related_responses", "event_responses", "event_catalog"]
+TABLES = ["venues", "site_pages", "search_responses", "related_responses", "event_responses", "event_catalog", "url_reviews"]
 
 CASES = {
     "scan_pages": (listings.scan_pages, pages.SCAN_PAGES_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "ticketed_events_upsert": (jobs.ticketed_events_upsert, events.TICKETED_EVENTS_UPSERT_SQL),
     "ticketed_price_changes": (events.ticketed_price_changes, events.TICKETED_PRICE_CHANGES_SQL),
     "crawl_snapshot_summary": (analytics.crawl_snapshot_summary, analytics.CRAWL_SNAPSHOT_SUMMARY_SQL),
+    "url_block_list": (reviews.url_block_list, reviews.URL_BLOCK_LIST_SQL),
 }
 
 
