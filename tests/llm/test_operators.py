@@ -352,3 +352,9 @@ def test_pipeline_keeps_clean_documents_once(spark, small_dir):
     assert 0.5 * docs.count() < len(ids) == len(set(ids)) < docs.count()
     assert all(r.decoded and len(r.ids) == r.n_tokens for r in rows)
     assert os.path.exists(queries.vocabulary_file())
+
+
+def test_quality_model_does_not_depend_on_partitions(spark, mid_dir):
+    docs, labels = (queries.table(spark, mid_dir, name) for name in ("documents", "labels"))
+    one, many = (quality.fit_quality(docs.repartition(n), labels) for n in (4, 40))
+    assert (one.text == many.text).all() and (one.page == many.page).all() and one.scale == many.scale
