@@ -117,9 +117,12 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id of each near-duplicate group.
+    """``docs`` with one document of each near-duplicate group.
 
-    Of rows that repeat that doc_id one stays.
+    Rows are told apart by all their columns, so a missing doc_id or one that
+    different texts share loses nothing.  Of equal rows one stays.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    rows = docs.withColumn("_row", row)
+    first = near_duplicates(rows, key="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
