@@ -62,11 +62,11 @@ def assign_shards(rows: DataFrame, shards: int = 8, size: str = "size", group: s
     for at, part, count in sorted(placed.groupBy("shard", "slot").count().collect()):  # at most shards x PARTS rows
         starts.append((at, part, filled[at]))
         filled[at] += count
-    offsets = rows.sparkSession.createDataFrame(starts, "shard int, slot int, start long")
+    offsets = rows.sparkSession.createDataFrame(starts, "shard int, slot int, _start long")
     within = F.row_number().over(Window.partitionBy("shard", "slot").orderBy(key)) - 1
-    numbered = placed.withColumn("within", within).join(F.broadcast(offsets), ["shard", "slot"])
+    numbered = placed.withColumn("_within", within).join(F.broadcast(offsets), ["shard", "slot"])
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    return numbered.select(*kept, "shard", (F.col("start") + F.col("within")).alias("slot"))
+    return numbered.select(*kept, "shard", (F.col("_start") + F.col("_within")).alias("slot"))
 
 
 def text_size(text: Column) -> Column:
@@ -81,8 +81,8 @@ def text_group(text: Column) -> Column:
 
 def shard_documents(docs: DataFrame, shards: int = 8, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Whole documents with their ``shard`` and ``slot``, equal texts together."""
-    sized = docs.withColumns({"size": text_size(F.col(text)), "group": text_group(F.col(text))})
-    return assign_shards(sized, shards, key=key).drop("size", "group")
+    sized = docs.withColumns({"_size": text_size(F.col(text)), "_group": text_group(F.col(text))})
+    return assign_shards(sized, shards, "_size", "_group", key).drop("_size", "_group")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
