@@ -3,14 +3,13 @@
 Overlapping windows of words, with three shingles each, are compared with licence templates by MinHash:
 a window becomes a candidate if the smallest of its shingle hashes equals a
 template's under at least one of many hash orders.  Candidates are then
-verified by their exact shingles: a licence is reported where a document's
-windows hold most of its template's shingles, and all that name its version
-or variant.
+verified by their exact shingles: a licence is reported where most of its
+template's shingles stand together, and all that name its version or variant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words in a shingle, shingles in a window, and words in a window; windows start so many shingles apart.
@@ -20,6 +19,8 @@ WINDOW = SHINGLES + SHINGLE - 1
 BANDS = 64
 #: Share of a template's shingles that a document must hold.
 CONTAINED = 0.8
+#: Words that may be missing or added between two parts of a notice.
+SLACK = 2
 #: Shingles with these words tell versions and variants apart; a document must hold all of them.
 TELLING = r"\b(v?[0-9]+|gnu|sa|nc|nd|sharealike|noncommercial|noderivatives)\b"
 
@@ -113,17 +114,24 @@ def bands() -> Column:
     return F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), smallest)).alias("b")
 
 
-def shingles(window: Column) -> Column:
-    """Different runs of SHINGLE words of an array, as texts."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(window) - (SHINGLE - 1), F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(window, at, SHINGLE), " ")))
+def shingles(words: Column) -> Column:
+    """Runs of SHINGLE words of an array, as texts."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, SHINGLE), " "))
+
+
+def runs(rows: DataFrame, keys: list[str], at: str, end: str, gap: int) -> DataFrame:
+    """``rows`` with ``run``: those of the same ``keys`` share one as long as ``at`` is at most ``gap`` beyond every earlier ``end``."""
+    in_order = Window.partitionBy(*keys).orderBy(at, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("run", F.coalesce(F.col(at) - reached > gap, F.lit(True)).cast("int")).withColumn("run", F.sum("run").over(in_order))
 
 
 def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(doc_id, licence, containment, first_word, last_word) for each licence notice that a document holds.
 
-    ``containment`` is the share of the template's shingles found, at least
-    0.8; the word positions, from 0, span its windows.  Documents without a
+    ``containment`` is the share of the template's shingles found together and
+    in order, at least 0.8; the word positions, from 0, say where.  Documents without a
     notice, null texts among them, give no row.  Templates need at least three
     words and are a short list that the plan carries.
     """
@@ -136,7 +144,7 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, text
     known = windows(listed, 1)
     hashes = sorted({h for row in known.select("h0", "h1", "h2").collect() for h in row if h is not None})
     table = known.select("template", bands()).select("template", "b.*").distinct()
-    parts = listed.select("template", "licence", shingles(F.col("words")).alias("parts"))
+    parts = listed.select("template", "licence", F.array_distinct(shingles(F.col("words"))).alias("parts"))
     parts = parts.withColumn("telling", F.filter("parts", lambda part: part.rlike(TELLING)))
 
     cut = windows(docs.select(F.col(key).alias("doc_id"), words_of(F.col(text)).alias("words")), SHINGLES)
@@ -146,15 +154,17 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, text
         company = company | F.coalesce(F.col(f"h{k}").isin(hashes), F.lit(False))
     met = cut.where(company).select("doc_id", "start", "near", bands()).select("doc_id", "start", "near", "b.*")
     met = met.join(F.broadcast(table), ["band", "smallest"]).select("doc_id", "start", "near", "template").distinct()
-    shared = F.array_intersect(shingles(F.col("near")), F.col("parts"))
-    held = met.join(F.broadcast(parts), "template").withColumn("shared", shared).where(F.size("shared") > 0)
-    found = held.groupBy("doc_id", "licence", "template", F.size("parts").alias("n"), "telling").agg(
-        F.array_distinct(F.flatten(F.collect_set("shared"))).alias("found"),
-        (F.min("start") - 1).alias("first_word"),
-        F.max(F.col("start") + F.size("near") - 2).alias("last_word"),
+    # In a notice, shingles keep about the distance to the text's start that they have to the template's.
+    near = F.transform(shingles(F.col("near")), lambda part, k: F.struct(part.alias("part"), (F.col("start") + k - 1).cast("int").alias("place")))
+    each = met.select("doc_id", "template", F.explode(near).alias("s")).select("doc_id", "template", "s.*").distinct()
+    each = each.join(F.broadcast(parts), "template").withColumn("shift", F.col("place") - F.array_position("parts", F.col("part"))).where(F.array_contains("parts", F.col("part")))
+    notice = ["doc_id", "licence", "template", F.size("parts").alias("n"), "telling"]
+    found = runs(each, ["doc_id", "template"], "shift", "shift", SLACK).groupBy(*notice, "run").agg(
+        F.collect_set("part").alias("found"), F.min("place").alias("first_word"), (F.max("place") + SHINGLE - 1).alias("last_word")
     )
     found = found.where(F.size(F.array_except("telling", "found")) == 0)
     found = found.withColumn("containment", F.size("found") / F.col("n")).where(F.col("containment") >= CONTAINED)
-    # Of several wordings of one licence the best contained counts, then the longest.
+    # Of several wordings of one licence at one place the best contained counts, then the longest.
     best = F.max(F.struct("containment", "n", "first_word", "last_word")).alias("best")
-    return found.groupBy("doc_id", "licence").agg(best).select("doc_id", "licence", "best.containment", "best.first_word", "best.last_word")
+    placed = runs(found.drop("run"), ["doc_id", "licence"], "first_word", "last_word", 0)
+    return placed.groupBy("doc_id", "licence", "run").agg(best).select("doc_id", "licence", "best.containment", "best.first_word", "best.last_word")
