@@ -42,20 +42,26 @@ PARTS = frozenset(
 )
 # Those of them that can hold more text than the article beside them.
 SPOKEN = frozenset("comment comments consent cookie cookies disqus gdpr related replies".split())
+# Words that say where such a part stands or how it is built.
+PLACES = frozenset(
+    """area bar block bottom box button container content footer form global header inline inner item items left link links list
+    main mobile outer page panel post primary reader readers right secondary section site slot sticky text top unit user wrap
+    wrapper""".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME = re.compile(r"[a-z]+")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 def part_name(attributes: list[tuple[str, str | None]]) -> str | None:
-    """The name of such a part with which a class, id or role begins or ends, as in main-nav or ad-slot."""
+    """The name of such a part that makes up a class, id or role, alone or with words for its place, as in main-nav or ad-slot."""
     for key, value in attributes:
         if key in ("class", "id", "role"):
             for name in (value or "").split():
                 words = NAME.findall(CAMEL.sub("-", name).lower())
-                if words and words[0] not in ("has", "with", "no"):
-                    for word in (words[0], words[-1]):
-                        if word in PARTS:
-                            return word
+                named = [w for w in words if w in PARTS]
+                if named and all(w in PARTS or w in PLACES for w in words):
+                    return named[0]
     return None
 
 
@@ -73,12 +79,14 @@ class Part(NamedTuple):
 
 
 class Line(NamedTuple):
-    """Text of a block, the outermost article or main element around it (0: none), its innermost part, and its characters outside links."""
+    """Text of a block, the outermost article or main element around it (0: none), its innermost part, its characters
+    outside links, and the number of the element around its block."""
 
     text: str
     article: int
     part: Part | None
     weight: int
+    around: int
 
 
 class Lines(HTMLParser):
@@ -89,7 +97,8 @@ class Lines(HTMLParser):
         self.lines: list[Line] = []
         self.parts: list[Part] = []
         self.articles: list[Part | None] = []
-        self.open: list[tuple[str, bool, int, Part | None]] = []  # tag, dropped, article, part
+        self.open: list[tuple[str, bool, int, Part | None, int, int]] = []  # tag, dropped, article, part, block, element around it
+        self.blocks = 0
         self.line: list[str] = []
         self.linked = 0
         self.feed(page)
@@ -105,8 +114,8 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.line).split())
         if text:
-            article, part = self.open[-1][2:] if self.open else (0, None)
-            self.lines.append(Line(text, article, part, max(len(text) - self.linked, 0)))
+            article, part, _, around = self.open[-1][2:] if self.open else (0, None, 0, 0)
+            self.lines.append(Line(text, article, part, max(len(text) - self.linked, 0), around))
         self.line, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -124,19 +133,20 @@ class Lines(HTMLParser):
         elif tag == "br":
             self.line.append(" ")
         if tag not in VOID:
-            _, dropped, article, part = self.open[-1] if self.open else ("", False, 0, None)
+            _, dropped, article, part, block, around = self.open[-1] if self.open else ("", False, 0, None, 0, 0)
+            if tag not in INLINE:
+                self.blocks += 1
+                block, around = self.blocks, block
             dropped = dropped or tag in DROPPED
-            if not dropped and tag not in ("html", "body", "main"):
+            if not dropped and tag not in ("html", "body", "main") and tag not in INLINE and tag not in HEADINGS:
                 name, beside = part_name(attrs), tag in BESIDE or (tag == "header" and not article)
-                if name and tag in INLINE:
-                    dropped = True
-                elif name or beside or tag == "form":
+                if name or beside or tag == "form":
                     part = Part(len(self.parts), name in SPOKEN or bool(part and part.spoken), beside, part)
                     self.parts.append(part)
             if not (dropped or article) and (tag == "main" or (tag == "article" and not (part and part.spoken))):
                 self.articles.append(part)
                 article = len(self.articles)
-            self.open.append((tag, dropped, article, part))
+            self.open.append((tag, dropped, article, part, block, around))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -198,19 +208,24 @@ def main_text(page: str | None) -> str:
     Lines count by their characters outside links.  The main text runs from
     the first line with weight in a dense window to the last, and everything
     between belongs to it.  If the text that surges or dives there stands in
-    an article, the main text reaches to that article's edge, so short first
-    and last lines stay.  Without any dense window the page is all main text.
+    an article, the main text reaches to that article's edge; else it takes in
+    neighbouring blocks of the same element that aren't mere links.  So short
+    first and last lines stay.  Without any dense window the page is all main text.
     """
     lines = without_parts(Lines(page or ""))
     near = [lines[max(0, k - REACH) : k + REACH + 1] for k in range(len(lines))]
     dense = [k for k, line in enumerate(lines) if line.weight and sum(n.weight for n in near[k]) >= DENSE]
     if dense:
         first, last = dense[0], dense[-1]
-        surge, dive = (max(near[k], key=lambda line: line.weight).article for k in (first, last))
-        if surge:
-            first = min(first, next(k for k, line in enumerate(lines) if line.article == surge))
-        if dive:
-            last = max(last, next(k for k in reversed(range(len(lines))) if lines[k].article == dive))
+        surge, dive = (max(near[k], key=lambda line: line.weight) for k in (first, last))
+        if surge.article:
+            first = min(first, next(k for k, line in enumerate(lines) if line.article == surge.article))
+        while first and lines[first - 1].weight and lines[first - 1].around == surge.around:
+            first -= 1
+        if dive.article:
+            last = max(last, next(k for k in reversed(range(len(lines))) if lines[k].article == dive.article))
+        while last + 1 < len(lines) and lines[last + 1].weight and lines[last + 1].around == dive.around:
+            last += 1
         lines = lines[first : last + 1]
     return "\n\n".join(line.text for line in lines)
 
