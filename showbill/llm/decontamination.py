@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.llm.fm_index import LIMIT, FMIndex, ranges
+from showbill.operators.reuse import materialize
 
 WINDOW_WORDS = 13
 #: Benchmark text that one pass searches for; more takes further passes.
-PASS_BYTES = 8 * 1024 * 1024
+PASS_BYTES = 2 * 1024 * 1024
 #: Words of text that one index covers; a longer document is indexed in overlapping pieces.
 SHARD_WORDS = 1 << 20
 
@@ -45,16 +46,25 @@ class Phrases:
     """Distinct windows of benchmark items, as word codes, with the items that hold each."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.codes, found = Codes(), {}
-        for item, text in items:
-            own = [self.codes.setdefault(w, len(self.codes) + 1) for w in words((text or "").encode("utf-8", "replace"))]
-            for k in range(max(len(own) - WINDOW_WORDS, 0) + 1 if own else 0):
-                found.setdefault(tuple(own[k : k + WINDOW_WORDS]), set()).add(item)
-        self.items = [sorted(i for i in who if i is not None) for who in found.values()]
-        self.lengths = np.array([len(w) for w in found], np.int64)
-        self.windows = np.zeros((len(found), WINDOW_WORDS), np.int64)
-        for k, window in enumerate(found):
-            self.windows[k, : len(window)] = window
+        self.codes = Codes()
+        windows, owners = [np.zeros((0, WINDOW_WORDS), np.int32)], [np.zeros(0, np.int32)]
+        for k, (_, text) in enumerate(items):
+            own = np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words((text or "").encode("utf-8", "replace"))], np.int32)
+            if len(own):
+                own = np.append(own, np.zeros(max(WINDOW_WORDS - len(own), 0), np.int32))
+                windows.append(np.unique(np.lib.stride_tricks.sliding_window_view(own, WINDOW_WORDS), axis=0))
+                owners.append(np.full(len(windows[-1]), k, np.int32))
+        self.windows, which = np.unique(np.concatenate(windows), axis=0, return_inverse=True)
+        self.lengths = (self.windows > 0).sum(axis=1)
+        # The items of window k are owners[first[k]:first[k + 1]].
+        order = np.argsort(which.ravel(), kind="stable")
+        self.owners, self.first = np.concatenate(owners)[order], np.searchsorted(which.ravel()[order], np.arange(len(self.windows) + 1))
+        self.names = [item for item, _ in items]
+
+    def items_of(self, windows: np.ndarray) -> set[str]:
+        """Items that hold any of the windows; those without an id are not listed."""
+        held = {k for w in windows for k in self.owners[self.first[w] : self.first[w + 1]].tolist()}
+        return {self.names[k] for k in held} - {None}
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position in ``codes`` and window number of every occurrence."""
@@ -120,7 +130,7 @@ def find_in(phrases: Phrases, texts: list[bytes | None]) -> tuple[list[int], lis
             doc, offset = sources[piece[some[0]]].tolist()
             begin = position[some] - starts[piece[some[0]]] + offset
             spans.setdefault(doc, []).append(np.stack([begin, begin + phrases.lengths[window[some]]]))
-            items.setdefault(doc, set()).update(chain.from_iterable(phrases.items[w] for w in np.unique(window[some])))
+            items.setdefault(doc, set()).update(phrases.items_of(np.unique(window[some])))
     merged = [covered(*np.concatenate(spans[d], axis=1)) if d in spans else [] for d in range(len(texts))]
     return [len(c) for c in codes], merged, [sorted(items.get(d, ())) for d in range(len(texts))]
 
@@ -152,7 +162,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     kept = [c for c in docs.columns if c not in ("n_words", "hit_words", "hit_items")]
     out = docs.select(*kept, F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("hit_words"), F.array().cast("array<string>").alias("hit_items"))
     schema, at = out.schema, kept.index(text)
-    for phrases in phrase_passes(benchmark):
+    for k, phrases in enumerate(phrase_passes(benchmark)):
+        if k:  # a pass ends before the next one begins, so that tasks hold the phrases of one
+            out = materialize(out)
         out = out.mapInArrow(search_with(docs.sparkSession.sparkContext.broadcast(phrases), at), schema)
     return out
 
@@ -182,6 +194,14 @@ def contaminated(hits: Column, n_words: Column) -> Column:
     return (hits > 0) & (20 * hits >= n_words)
 
 
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without those that benchmark passages make up a twentieth of; whatever its columns are called, they stay."""
+    numbered = docs.toDF(*[f"_{k}" for k in range(len(docs.columns))])
+    found = benchmark_hits(numbered, benchmark, f"_{docs.columns.index(text)}")
+    kept = found.where(~contaminated(hit_count(F.col("hit_words")), F.col("n_words")))
+    return kept.select(*numbered.columns).toDF(*docs.columns)
+
+
 def without_spans(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     """The text without the words of the intervals and what lies between them."""
     if not text or not spans:

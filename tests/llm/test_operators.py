@@ -126,7 +126,9 @@ def test_near_links_equal_brute_force(spark, odd_docs):
     rows = by_id(simhash.near_duplicates(odd_docs))
     assert rows[0].fingerprint == 0 and rows[0].component_id == rows[1].component_id == rows[2].component_id == 0
     assert rows[5].component_id == 4
-    assert sorted(r.doc_id for r in simhash.one_of_each(odd_docs).collect()) == [0, 3, 4, 6, 7, 8]
+    kept = simhash.one_of_each(odd_docs)
+    groups = sorted(0 if r.doc_id < 3 else 4 if r.doc_id == 5 else r.doc_id for r in kept.collect())
+    assert groups == [0, 3, 4, 6, 7, 8] and kept.columns == odd_docs.columns
 
 
 def test_components_of_a_long_path(spark):
@@ -358,3 +360,62 @@ def test_quality_model_does_not_depend_on_partitions(spark, mid_dir):
     docs, labels = (queries.table(spark, mid_dir, name) for name in ("documents", "labels"))
     one, many = (quality.fit_quality(docs.repartition(n), labels) for n in (4, 40))
     assert (one.text == many.text).all() and (one.page == many.page).all() and one.scale == many.scale
+
+
+def test_no_document_is_lost_for_its_id(spark):
+    texts = ["one text about rivers and boats", "another text on quite different things", "a third one that nobody has seen before"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[0] + " again and again"), (7, texts[2]), (8, texts[2])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
+
+
+def test_columns_named_like_results_stay(spark):
+    rows = [(k, f"text {k} " * k, "mine", "mine", "mine", "mine") for k in range(1, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size string, group string, start string, n_words string")
+    sharded = sharding.shard_documents(docs, 2)
+    assert sharded.columns == [*docs.columns, "shard", "slot"] and {tuple(r)[2:6] for r in sharded.collect()} == {("mine",) * 4}
+    items = spark.createDataFrame([(1, "text 3 text 3 text 3")], "item_id long, text string")
+    kept = decontamination.uncontaminated(docs, items)
+    assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == [r for r in rows if r[0] != 3]
+
+
+def test_each_notice_is_judged_where_it_stands(spark):
+    """Made-up notices; the second licence lends its version to none before it."""
+    gpl = "under the GNU General Public License, version 2"
+    texts = {
+        f"Distributed {gpl}. The logo is under the Acme License, version 3.": [("GPL-2.0", 2)],
+        f"Distributed {gpl}." + " Then come other words." * 9 + f" Here again {gpl}.": [("GPL-2.0", 2), ("GPL-2.0", 48)],
+        "GNU General words. Public License words. License version words. version 3": [],
+    }
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for k, (text, wanted) in enumerate(texts.items()):
+        own = sorted((r.licence, r.first_word) for r in found if r.doc_id == k)
+        assert [name for name, _ in own] == [name for name, _ in wanted], text
+        assert all(abs(a - b) <= 3 for (_, a), (_, b) in zip(own, wanted, strict=True))
+
+
+def test_articles_stay_whole_whatever_their_parts_are_called():
+    long = "A long paragraph, " + "with many words in it " * 6
+    parts = [
+        "<h2 id='search-algorithms'>Search algorithms</h2>",
+        "<h2 class='comments'>Sharing data</h2>",
+        f"<section id='related-work'><p>Earlier work. {long}</p></section>",
+        "<p>We look for <span class='search-term'>gold</span> here.</p>",
+        "<pre>x = 1 <span class='hljs-comment'># one</span></pre>",
+    ]
+    kept = ["Search algorithms", "Sharing data", f"Earlier work. {long.strip()}", "We look for gold here.", "x = 1 # one"]
+    gone = "<div class='ad-slot'>Buy</div><div id='reader-comments'><p>So true!</p></div><ul class='share'><li>Post it</ul>"
+    page = PAGE % f"<article><p>{long}</p>{''.join(parts)}{gone}<p>{long}</p></article>"
+    assert html_text.main_text(page).split("\n\n") == [long.strip(), *kept, long.strip()]
+    plain = PAGE % f"<div><h1>Title</h1><p>By Someone</p><p>May 5</p><p>{long}</p><p>{long}</p><p>{long}</p><p>Goodbye.</p><p>The end.</p></div>"
+    assert html_text.main_text(plain).split("\n\n") == ["Title", "By Someone", "May 5", *[long.strip()] * 3, "Goodbye.", "The end."]
+
+
+def test_no_documents_give_no_rows(spark, odd_docs):
+    none, labels = odd_docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert none.select(quality.quality(none, quality.fit_quality(none, labels))).count() == 0
+    assert none.select(toxicity.toxicity(none, toxicity.fit_toxicity(none, labels))).count() == 0
+    assert [simhash.one_of_each(none).count(), decontamination.uncontaminated(none, items).count(), licences.find_licences(none).count()] == [0, 0, 0]
+    assert decontamination.uncontaminated(odd_docs, items).count() == odd_docs.count()
+    assert bpe.encode_and_decode(none, queries.vocabulary_file()).count() == 0
