@@ -8,7 +8,6 @@ its input; the last returns tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showbill.llm import bpe, decontamination, quality, simhash, toxicity
 from showbill.llm.queries import table, vocabulary_file
@@ -28,15 +27,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """One document of each group of near duplicates."""
     return simhash.one_of_each(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not consist of benchmark passages to a twentieth or more."""
-    found = decontamination.benchmark_hits(docs, table(spark, data_dir, "benchmark"))
-    hits = decontamination.hit_count(F.col("hit_words"))
-    return found.where(~decontamination.contaminated(hits, F.col("n_words"))).select(*docs.columns)
+    return decontamination.uncontaminated(docs, table(spark, data_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
