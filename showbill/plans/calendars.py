@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.operators.enrich import attach_artists
+from showbill.operators.reuse import materialize
 from showbill.plans import events as ev
 from showbill.plans import shows as sh
 from showbill.plans.listings import METRO_LAYOUTS, ListingBuild
-from showbill.plans.sinks import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, as_text_columns, new_run_folder, write_table
+from showbill.plans.sinks import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, as_text_columns, new_run_folder, path_exists, write_table
 from showbill.sources import responses as rs
 from showbill.sources.tables import Inputs
 
@@ -149,14 +150,25 @@ CALENDAR_FILE_COLUMNS = ["row_index", "show_date", "name", "openers", "date", "d
 
 
 def export_venue_calendars(build: ListingBuild, folder: str) -> None:
-    """Write one CSV file per venue and snapshot, in date order; files of an earlier export are replaced."""
+    """Write one CSV file per venue and snapshot, in date order; files of an earlier export are replaced.
+
+    A page that lists no shows any more gets a file with the header alone in
+    place of its earlier one.
+    """
     page = ["snapshot_id", "venue_id"]
     by_date = Window.partitionBy(*page).orderBy(F.col("show_date").asc_nulls_last(), "card_pos")
     shows = sh.metro_shows_df(build, show_date=tx.dated_near("date", "fetched_at")).withColumn("row_index", F.row_number().over(by_date) - 1)
+    shows = materialize(as_text_columns(shows, [*page, *CALENDAR_FILE_COLUMNS]))
+    filled = shows.select(*page).distinct()
+    if path_exists(build.inputs.spark, os.path.join(folder, "snapshot_id=*")):
+        exported = build.inputs.spark.read.text(folder).select(*page).distinct()
+        filled = filled.union(build.pages.select(*page).join(exported, page, "left_semi")).distinct()
+    # The header is a row of its own, so that a file can consist of it.
+    header = filled.select(*page, *[F.lit(c).alias(c) for c in CALENDAR_FILE_COLUMNS])
+    lines = header.withColumn("line", F.lit(-1)).union(shows.withColumn("line", F.col("row_index").cast("int")))
     # One task holds all shows of a page, a few dozen, and so writes one file.
-    gathered = shows.repartition(*page).sortWithinPartitions(*page, "row_index")
-    files = as_text_columns(gathered, [*page, *CALENDAR_FILE_COLUMNS])
-    writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
+    gathered = lines.repartition(*page).sortWithinPartitions(*page, "line").drop("line")
+    writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS | {"header": "false"})
     writer.partitionBy(*page).csv(folder)
 
 

@@ -24,6 +24,7 @@ from showbill.plans.listings import METRO_LAYOUTS, ListingBuild
 from showbill.plans.sinks import (
     SHOW_EXPORT_COLUMNS,
     export_csv,
+    latest_run,
     new_run_folder,
     path_exists,
     read_csv_export,
@@ -118,13 +119,10 @@ def merge_ticketed_events(responses: DataFrame, table_dir: str, run_id: int | No
 
 def current_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """The events table that :func:`merge_ticketed_events` keeps."""
-    # A run's _SUCCESS file is written last and names the complete ones.
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "run=*", "_SUCCESS"))
-    runs = [status.getPath().getParent().toString() for status in done.getFileSystem(conf).globStatus(done)]
-    if not runs:
+    run = latest_run(spark, table_dir)
+    if run is None:
         return ev.latest_event_versions(ev.response_events(spark.createDataFrame([], EVENT_RESPONSES)))
-    return spark.read.parquet(max(runs, key=lambda path: int(path.rpartition("=")[2])))
+    return spark.read.parquet(run)
 
 
 def ticketed_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +135,24 @@ def ticketed_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_events(spark, table).drop("event_pos")
 
 
-def run_events_job(inputs: Inputs, out_dir: str, states: list[str], start: str, end: str) -> None:
-    """Write every US music event of ``states`` that starts from ``start`` up to, not including, ``end``."""
+def run_events_job(inputs: Inputs, table_dir: str, states: list[str], start: str, end: str, run_id: int | None = None) -> None:
+    """Add every US music event of ``states`` that starts from ``start`` up to, not including, ``end``.
+
+    Events of earlier requests stay, and those asked for again are replaced.
+    The table is written as a new run beside the previous one.
+    """
     wanted = ev.requested_events(inputs.event_catalog, states, F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
     table = wanted.select("event_id", "state_code", "start_ts", *ev.flatten_event_struct(F.col("event")))
-    write_table(table, out_dir, ["state_code"])
+    before = latest_run(inputs.spark, table_dir)
+    if before is not None:
+        table = table.unionByName(inputs.spark.read.parquet(before).join(table.select("event_id"), "event_id", "left_anti"))
+    run_id = time.time_ns() // 1000 if run_id is None else run_id
+    table.write.parquet(os.path.join(table_dir, f"run={run_id}"))
+
+
+def requested_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events table that :func:`run_events_job` keeps."""
+    return spark.read.parquet(latest_run(spark, table_dir))
 
 
 def shows_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a glob pattern and were written to the end, the newest last."""
+    # Spark writes a table's _SUCCESS file last.
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return [f.getPath().getParent().toString() for f in sorted(found or [], key=lambda f: f.getModificationTime())]
+
+
+def latest_run(spark: SparkSession, table_dir: str) -> str | None:
+    """The complete version run=N of a table with the greatest N."""
+    return max(complete_tables(spark, os.path.join(table_dir, "run=*")), key=lambda path: int(path.rpartition("=")[2]), default=None)
+
+
 def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write ``df`` by ``columns``, replacing exactly the partitions it has rows for.
 

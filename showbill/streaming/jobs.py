@@ -11,7 +11,8 @@ checkpoint therefore never loses or doubles rows.
 * ``listings_stream`` — each batch parses its listing and ticket pages in one
   pass and writes their cards with the fetch time.  Reading takes the latest
   version of each page.  No markup is kept between batches.
-* ``search_cache_stream`` — the same pattern for search answers per query.
+* ``search_cache_stream`` — merges each batch of search answers into a table
+  with one answer per query.
 * ``ticketed_events_stream`` — stateless: every response body is flattened
   once, rejects and corrupt bodies go to their own partitions.
 * ``crawl_progress_stream`` — pages per venue and hourly event-time window,
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from showbill.operators.extract import TICKET_PRICES
 from showbill.plans import events as ev
 from showbill.plans.listings import ListingBuild, parse_pages_to_rows, union_listings_df
-from showbill.plans.sinks import new_run_folder, path_exists
+from showbill.plans.sinks import complete_tables, new_run_folder, path_exists
 from showbill.sources import pages as pg
 from showbill.sources import responses as rs
 from showbill.sources.tables import SCHEMAS, Inputs, read_table
@@ -130,23 +131,33 @@ def listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_search_cache_stream(spark: SparkSession, folder: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None):
-    """Add every parsable answer to ``out_dir``; readers take the latest one per exact query text."""
+    """Merge every parsable answer into a table in ``out_dir`` with the latest one per exact query text.
+
+    The table has two slots.  A batch writes what the one before it left,
+    merged with its own answers, into the other slot, so the last complete
+    table stays until the next one is, and a batch that runs again repeats its result.
+    """
     responses = read_stream(spark, folder, "search_responses", files_per_batch=files_per_batch)
-    parsable = responses.where(rs.json_value("body").isNotNull())
+    parsable = responses.where(rs.json_value("body").isNotNull()).select("query", "searched_at", "body")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("query", "searched_at", "body"), os.path.join(out_dir, "answers"), batch_id)
+        for before in complete_tables(batch.sparkSession, _answer_slot(out_dir, batch_id - 1)):
+            batch = batch.unionByName(batch.sparkSession.read.parquet(before))
+        latest = batch.groupBy("query").agg(F.max(F.struct("searched_at", "body")).alias("v")).select("query", "v.*")
+        latest.write.mode("overwrite").parquet(_answer_slot(out_dir, batch_id))
 
     writer = parsable.writeStream.foreachBatch(write)
     return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
 
 
+def _answer_slot(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, "answers", f"slot-{batch_id % 2}")
+
+
 def cached_search_hits(spark: SparkSession, out_dir: str) -> DataFrame:
     """Ranked hits of the cached answers (same rows as the batch search hits)."""
-    answers = _table_or_none(spark, os.path.join(out_dir, "answers"))
-    if answers is None:
-        answers = spark.createDataFrame([], SCHEMAS["search_responses"])
-    return rs.search_hits(answers.select("query", "searched_at", "body"))
+    tables = complete_tables(spark, os.path.join(out_dir, "answers", "slot-*"))
+    return rs.search_hits(spark.read.parquet(tables[-1]) if tables else spark.createDataFrame([], SCHEMAS["search_responses"]))
 
 
 def search_cache_stream(spark: SparkSession, data_dir: str) -> DataFrame:

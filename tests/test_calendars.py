@@ -7,6 +7,7 @@ import glob
 
 import pytest
 import test_listings as crawl
+from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.plans import calendars, shows
@@ -103,3 +104,14 @@ def test_one_calendar_file_for_each_venue(spark, data_dir, tmp_path):
     assert len(files) == 2 == len({f.rpartition("/")[0] for f in files})
     back = rows(calendars.venue_calendar_export(spark, data_dir).where("venue_id = 1"), "row_index", "show_date", "name")
     assert back == [("0", "2023-02-03", "Low Orbit"), ("1", "2023-02-06", "Low Orbit"), ("2", None, "X")]
+
+
+def test_a_page_without_shows_loses_its_earlier_file(spark, data_dir, tmp_path):
+    """The page of venue 1 is exported again after all its made-up shows are gone."""
+    folder = str(tmp_path / "csv")
+    calendars.export_venue_calendars(shows.metro_build(spark, data_dir), folder)
+    inputs = tb.Inputs(spark, data_dir)
+    emptied = inputs.site_pages.withColumn("html", F.when(F.col("url") == "https://nine.example/", "<html><body>soon</body></html>").otherwise(F.col("html")))
+    calendars.export_venue_calendars(calendars.ListingBuild(inputs.replace(site_pages=emptied), calendars.METRO_LAYOUTS), folder)
+    files = {f.split("venue_id=")[1].split("/")[0]: open(f, encoding="utf-8").read().splitlines() for f in glob.glob(f"{folder}/*/*/*.csv")}
+    assert files["1"] == [",".join(calendars.CALENDAR_FILE_COLUMNS)] and sorted(len(f) for f in files.values()) == [1, 3]

@@ -188,12 +188,14 @@ def test_quarantine_keeps_corrupt_bodies_as_received(spark, small_dir):
 
 def test_events_of_a_chosen_state_and_period(spark, small_dir):
     inputs, out = Inputs(spark, small_dir), _scratch("chosen") + "/events"
-    jobs.run_events_job(inputs, out, ["NC", "VA"], "2023-03-01", "2023-09-01")
+    jobs.run_events_job(inputs, out, ["NC"], "2023-03-01", "2023-09-01")
+    for _ in range(2):  # a second state joins the first, and asking again adds nothing
+        jobs.run_events_job(inputs, out, ["VA"], "2023-03-01", "2023-09-01")
     wanted = inputs.event_catalog.where(
         "state_code in ('NC', 'VA') and country_code = 'US' and lower(classification) = 'music'"
         " and start_ts >= '2023-03-01' and start_ts < '2023-09-01'"
     )
-    got = spark.read.parquet(out)
+    got = jobs.requested_events(spark, out)
     assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in wanted.collect()) != []
 
 

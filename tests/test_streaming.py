@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -71,8 +72,10 @@ def test_search_cache_ignores_older_late_answers(spark, small_dir, landing):
     _publish(files[1:])
     st.start_search_cache_stream(spark, landing, out, files_per_batch=1)
     got = _sorted(st.cached_search_hits(spark, out).collect())
-    want = rs.search_hits(Inputs(spark, small_dir).search_responses)
-    assert got == _sorted(want.collect())
+    answers = Inputs(spark, small_dir).search_responses
+    assert got == _sorted(rs.search_hits(answers).collect())
+    tables = glob.glob(f"{out}/answers/*")
+    assert len(tables) == 2 and spark.read.parquet(max(tables, key=os.path.getmtime)).count() <= answers.select("query").distinct().count()
 
 
 def test_ticketed_events_stream_each_response_once(spark, mid_dir, landing):
