@@ -39,7 +39,7 @@ def fit_logistic(
     share = weight / max(weight.sum(), 1e-9)
     for step in range(1, steps + 1):
         error = (sigmoid(rows.scores(weights)) - target) * share
-        slope = np.bincount(rows.feature, rows.value * error[rows.row], minlength=len(weights))
+        slope = np.bincount(rows.feature, rows.value * error[rows.row], minlength=len(weights)).astype(float)
         slope[-1] += error.sum()
         slope[:-1] += ridge * weights[:-1]
         mean = 0.9 * mean + 0.1 * slope

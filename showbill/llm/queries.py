@@ -1,7 +1,7 @@
 """The operators applied to the corpus tables: functions of (spark, data_dir).
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``benchmark``.
-Every query reads its whole table.
+``data_dir`` holds ``documents``, ``labels``, ``pages``, ``benchmark`` and
+``url_reviews``.  Every query reads its whole table.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from showbill.llm import (
     url_filter,
 )
 from showbill.operators.reuse import materialize
+from showbill.plans.reviews import labelled_urls
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,8 +82,9 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page's URL, by rule or by classifier."""
-    return url_filter.judge_urls(table(spark, data_dir, "pages")).select("page_id", "url_verdict.*")
+    """Whether to allow or block each page's URL, by rule or by a classifier learnt from moderators' reviews."""
+    model = url_filter.fit_url_classifier(labelled_urls(table(spark, data_dir, "url_reviews")))
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), model).select("page_id", "url_verdict.*")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """URL filter: hand-written rules first, a character n-gram classifier for the rest.
 
 The classifier is a logistic regression on hashed n-grams of a URL's host and
-path.  It learns from a small table of labelled URLs; the one below names the
-kinds of sites that crawls usually leave out, and callers may pass their own.
+path, fitted on a table of labelled URLs.  Some of the labelled sites only set
+its threshold, so that few ordinary sites that it doesn't know are blocked.
 """
 
 from __future__ import annotations
@@ -13,13 +13,19 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.llm.linear import Sparse, fit_logistic
+from showbill.llm.linear import Sparse, fit_logistic, sigmoid
 
 BITS = 16
 SIZES = (3, 4, 5)
+#: Most labelled URLs the classifier is fitted on, most of one site, and the most characters of one.
+LABELLED_URLS = 8_000
+URLS_OF_A_SITE = 4
+LONGEST_URL = 2_000
+#: The share of ordinary URLs, on sites kept back from fitting, that may be blocked.
+WRONGLY_BLOCKED = 0.05
 
 
 class Rule(NamedTuple):
@@ -41,26 +47,6 @@ RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-# Words that mark unwanted hosts: gambling, pills, adult pages, loans, adverts and trackers, spam, pirated goods.
-UNWANTED = """casino poker slots jackpot betting free-bets sportsbet roulette win-big pills pharmacy viagra meds-cheap
-cheap-pills adult porn xxx sex-cams escort payday-loans fast-cash ads adserver ads-click banner-ads track tracker
-click-track spam spam-link link-farm seo-farm warez torrent-crack keygen replica-watches miracle-diet get-rich""".split()
-# Words of ordinary hosts, rich in the letter groups of everyday English.
-WANTED = """news library museum university school garden recipes history science weather travel music concerts theatre
-books journal city council hospital research archive gallery forum wiki docs blog photo sports cinema gazette
-kitchen nature maps radio letters bakery harbour village orchestra festival theory thinking nothing stations
-that then this those other another mother father brother weather northern southern earth truth month anthem athlete
-chat hats whats matter letters there where here hero heron threads thrones thirteen thousand tithe tenth seventh
-eleventh reading writing morning evening street stand island nation motion action edition mention station fortune
-handmade andes ensemble theme gather within without health wealth birth cathedral method lighthouse""".split()
-
-
-def labelled_urls() -> list[tuple[str, int]]:
-    """Labelled URLs (1: unwanted) of every listed word, on plain hosts and on subdomains."""
-    shapes = ("https://{}.example.com/en/1", "http://www.{}.example.org/fr/22.html", "https://blog.{}.example.net/de/3/")
-    return [(s.format(w), y) for kind, y in ((UNWANTED, 1), (WANTED, 0)) for w in kind for s in shapes]
-
-
 def host_of(url: Column) -> Column:
     """What follows the first ://, up to / ? # or the end, with A-Z in lower case; empty without ://."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://([^/?#]*)", 1)
@@ -81,54 +67,75 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     return found
 
 
+DIGITS = str.maketrans("123456789", "000000000")
+
+
 def grams(host: str, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character n-grams of host and path, each kind weighted by its length."""
+    """Hashed character n-grams of host and path, each kind weighted by its length; all digits count as 0."""
     keys, values = [], []
     for seed, part in enumerate((f"^{host}$", f"^{path}$")):
-        raw = part.encode("utf-8", "replace")
+        raw = part.translate(DIGITS).encode("utf-8", "replace")
         own = {crc32(raw[i : i + n], seed) & ((1 << BITS) - 1) for n in SIZES for i in range(len(raw) - n + 1)}
         keys += sorted(own)
         values += [1 / max(len(own), 1) ** 0.5] * len(own)
     return np.array(keys, dtype=np.int64), np.array(values)
 
 
-def split_url(url: str) -> tuple[str, str]:
-    """Host and path as :func:`host_of` and :func:`path_of` give them, for the labelled table."""
-    rest = url.partition("://")[2].split("?")[0].split("#")[0]
-    host, slash, path = rest.partition("/")
-    return host.lower(), slash + path
+class UrlModel(NamedTuple):
+    """Weights of the n-grams, and the probability from which a URL is blocked."""
 
+    weights: np.ndarray
+    threshold: float
 
-def fit_url_classifier(labelled: list[tuple[str, int]]) -> np.ndarray:
-    """Weights from labelled URLs (1: unwanted)."""
-    rows = Sparse.of([grams(*split_url(url)) for url, _ in labelled])
-    target = np.array([y for _, y in labelled], dtype=float)
+    def unwanted(self, hosts, paths) -> np.ndarray:
+        """Probability of each URL that it is unwanted."""
+        return sigmoid(Sparse.of([grams(h, p) for h, p in zip(hosts, paths, strict=True)]).scores(self.weights))
+
+
+def fitting_urls(labelled: DataFrame) -> DataFrame:
+    """The labelled URLs to fit on: (site, host, path, unwanted), in the order of a hash and within the bounds above."""
+    host = host_of(F.col("url"))
+    parts = labelled.where((F.length("url") <= LONGEST_URL) & F.col("unwanted").isNotNull() & (host != ""))
+    parts = parts.select(F.regexp_replace(host, r"^www\.", "").alias("site"), host.alias("host"), path_of(F.col("url")).alias("path"), "unwanted")
+    order = [F.xxhash64("site", "path"), "site", "path", "host", "unwanted"]
+    place = F.row_number().over(Window.partitionBy("site").orderBy(*order))
+    few = parts.distinct().withColumn("place", place).where(F.col("place") <= URLS_OF_A_SITE).drop("place")
+    return few.orderBy(*order).limit(LABELLED_URLS)
+
+
+def fit_url_classifier(labelled: DataFrame) -> UrlModel:
+    """Model from labelled URLs: columns ``url`` and ``unwanted`` (boolean).
+
+    A quarter of the sites set the threshold, the others the weights.  Without
+    labelled URLs every URL is allowed.
+    """
+    urls = fitting_urls(labelled).toPandas()
+    target = urls["unwanted"].to_numpy(dtype=float)
+    kept_back = np.array([crc32(site.encode()) % 4 == 0 for site in urls["site"]], dtype=bool)
+    learnt = urls[~kept_back]
+    rows = Sparse.of([grams(h, p) for h, p in zip(learnt["host"], learnt["path"], strict=True)])
     start = np.zeros((1 << BITS) + 1)
     start[-1] = -1.0
-    return fit_logistic(rows, target, np.ones(len(target)), start, steps=200, ridge=1e-4)
+    weights = fit_logistic(rows, target[~kept_back], np.ones(len(learnt)), start)
+    ordinary = urls[kept_back & (target == 0)]
+    scores = UrlModel(weights, 0.5).unwanted(ordinary["host"], ordinary["path"])
+    return UrlModel(weights, max(0.5, float(np.quantile(scores, 1 - WRONGLY_BLOCKED))) if len(scores) else 0.5)
 
 
-def judge_urls(
-    pages: DataFrame,
-    url: str = "url",
-    rules: tuple[Rule, ...] = RULES,
-    labelled: list[tuple[str, int]] | None = None,
-    threshold: float = 0.4,
-) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, url: str = "url", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``pages`` with one more column ``url_verdict``: struct (host, path, rule, verdict, score).
 
     ``score`` is the classifier's probability that the URL is unwanted; it
     decides where no rule fits, also for null URLs and those without a host.
     """
-    weights = pages.sparkSession.sparkContext.broadcast(fit_url_classifier(labelled_urls() if labelled is None else labelled))
+    shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        rows = Sparse.of([grams(h, p) for h, p in zip(hosts, paths, strict=True)])
-        return pd.Series(1 / (1 + np.exp(-rows.scores(weights.value))), dtype=float)
+        return pd.Series(shared.value.unwanted(hosts, paths), dtype=float)
 
     host, path = host_of(pages[url]), path_of(pages[url])
     rule, score = matching_rule(host, path, rules), unwanted(host, path)
-    verdict = F.coalesce(rule["verdict"], F.when(score >= threshold, "block").otherwise("allow"))
+    verdict = F.coalesce(rule["verdict"], F.when(score > model.threshold, "block").otherwise("allow"))
     columns = {"host": host, "path": path, "rule": rule["name"], "verdict": verdict, "score": score}
     return pages.withColumn("url_verdict", F.struct(*[c.alias(k) for k, c in columns.items()]))

@@ -27,6 +27,7 @@ from showbill.llm import (
 from showbill.llm.samples import fitting_sample
 from showbill.operators.components import components
 from showbill.operators.reuse import materialize
+from showbill.plans.reviews import labelled_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -279,7 +280,42 @@ def test_quality_learns_from_all_unlabelled_documents(spark, monkeypatch):
     assert model.page[quality.page_view("en", "new", 20)[0][1]] < 0
 
 
-def test_urls_follow_the_longest_rule_else_the_classifier(spark):
+@pytest.fixture(scope="module")
+def url_labels(spark, data_root):
+    return labelled_urls(spark.read.parquet(f"{data_root}/sf0.1/url_reviews.parquet")).cache()
+
+
+@pytest.fixture(scope="module")
+def url_model(url_labels):
+    return url_filter.fit_url_classifier(url_labels.where("not held_out"))
+
+
+def test_url_classifier_on_sites_it_has_not_seen(url_labels, url_model):
+    rows = url_filter.judge_urls(url_labels.where("held_out"), url_model, rules=()).collect()
+    blocked = {kind: [r.url_verdict.verdict == "block" for r in rows if r.unwanted == kind] for kind in (True, False)}
+    right = sum(blocked[True]) + len(blocked[False]) - sum(blocked[False])
+    assert len(rows) > 3_000 and right >= 0.8 * len(rows)
+    # Some sites have pages of both kinds, and some names tell nothing.
+    assert sum(blocked[False]) <= 0.15 * len(blocked[False]) and sum(blocked[True]) >= 0.7 * len(blocked[True])
+
+
+def test_ordinary_names_that_hold_unwanted_words_are_allowed(spark, url_model):
+    names = "trackandfieldnews.com spamhaus.org essex.ac.uk pillsbury.com racetrack-history.org middlesex.gov librarything.com".split()
+    pages = spark.createDataFrame([(f"https://{n}/",) for n in names], "url string")
+    assert {r.url_verdict.verdict for r in url_filter.judge_urls(pages, url_model, rules=()).collect()} == {"allow"}
+
+
+def test_url_classifier_of_odd_labels(spark):
+    """Made-up labels: none at all, one site with very many pages, and rows without a URL or label."""
+    many = spark.range(3_000).selectExpr("concat('http://www.big.example/', id) AS url", "id % 2 = 0 AS unwanted")
+    odd = spark.createDataFrame([(None, True), ("no address", True), ("http://a.example/", None), ("http://b.example/" + "x" * 5_000, True)], "url string, unwanted boolean")
+    assert url_filter.fitting_urls(many.union(odd)).count() == url_filter.URLS_OF_A_SITE
+    for labels in (many.limit(0), odd):
+        verdicts = url_filter.judge_urls(many.limit(5), url_filter.fit_url_classifier(labels)).select("url_verdict.verdict").collect()
+        assert [v[0] for v in verdicts] == ["allow"] * 5
+
+
+def test_urls_follow_the_longest_rule_else_the_classifier(spark, url_model):
     urls = {
         "https://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/de/1#en": ("example.net", "/de/1", "net/", "block"),
@@ -292,7 +328,7 @@ def test_urls_follow_the_longest_rule_else_the_classifier(spark):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "x") for u in urls], "url string, host string")
-    rows = url_filter.judge_urls(pages).collect()
+    rows = url_filter.judge_urls(pages, url_model).collect()
     assert {r.url: tuple(r.url_verdict)[:4] for r in rows} == urls
 
 
