@@ -193,6 +193,70 @@ def test_votes_of_unreliable_rules_count_less():
     assert trust.log_odds({"a": 1, "b": 1, "c": 0}) > 0 > trust.log_odds({"a": 0, "b": 0, "c": 1})
 
 
+def test_document_quality_equals_bayes_over_single_documents(spark):
+    """Made-up texts in small letters, capitals or with marks; the same estimate, taken document by document."""
+    pick, texts = random.Random(12), []
+    for _ in range(160):
+        style = pick.choice(["{}", "{}", "{} the {} and of", "#{}!", "{}" * 4])
+        words = [style.format(*["".join(pick.choices("abcdefgh", k=5))] * 4) for _ in range(pick.randint(40, 130))]
+        text = " ".join(words) + "\nsame line" * pick.choice([0, 1, 8])
+        texts.append(text.upper() if pick.random() < 0.3 else text)
+    judged = quality_rules.judged(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    names = list(quality_rules.rules())
+    rows = judged.select("base_failed", "quality", "kept", *[v.alias(n) for n, v in quality_rules.rules().items()]).collect()
+    votes = np.array([[np.nan if r[n] is None else r[n] for n in names] for r in rows], dtype=float)
+    fits = np.array([not r.base_failed for r in rows])
+    share, on_good, on_poor = 0.8, np.full(len(names), 0.99), np.full(len(names), 0.2)
+
+    def posterior():
+        good = share * np.nanprod(np.where(votes == 1, on_good, np.where(votes == 0, 1 - on_good, np.nan)), axis=1)
+        poor = (1 - share) * np.nanprod(np.where(votes == 0, on_poor, np.where(votes == 1, 1 - on_poor, np.nan)), axis=1)
+        return good / (good + poor)
+
+    for _ in range(50):
+        p = posterior()[fits, None]
+        cast, yes = ~np.isnan(votes[fits]), votes[fits] == 1
+        share = (8 + p.sum()) / (10 + len(p))
+        on_good = np.minimum((9.9 + (p * yes).sum(0)) / (10 + (p * cast).sum(0)), 0.9999)
+        on_poor = np.clip((2 + ((1 - p) * (cast & ~yes)).sum(0)) / (10 + ((1 - p) * cast).sum(0)), 0.001, 0.999)
+    assert 20 < fits.sum() < len(rows)
+    assert np.allclose([r.quality for r in rows], posterior(), atol=1e-6)
+    assert {r.kept for r in rows if not r.base_failed} == {True, False}
+
+
+def test_licences_equal_a_scan_of_all_words(spark):
+    """Random mixtures of notices, whole and damaged, against a search of every place without windows or bands."""
+    templates = {"first": "one two three four five six seven", "second": "three four five nine ten two", "third": "ten ten one"}
+    pick = random.Random(3)
+    texts = []
+    for _ in range(400):
+        words: list[str] = []
+        for _ in range(pick.randint(0, 5)):
+            part = pick.choice(list(templates.values())).split()
+            if pick.random() < 0.4:
+                part[pick.randrange(len(part))] = pick.choice(["one", "ten", "other"])
+            words += part + pick.choices(["other", "two", "four"], k=pick.choice([0, 1, 12]))
+        texts.append(" ".join(words))
+
+    def scanned(text: str) -> set[str]:
+        words, names = text.split(), set()
+        for name, template in templates.items():
+            t = template.split()
+            parts = [tuple(t[k : k + 3]) for k in range(len(t) - 2)]
+            seen = [(at - parts.index(part), part) for at in range(len(words) - 2) if (part := tuple(words[at : at + 3])) in parts]
+            groups: list[list] = []
+            for shift, part in sorted(seen):
+                if not groups or shift - groups[-1][-1][0] > licences.SLACK:
+                    groups.append([])
+                groups[-1].append((shift, part))
+            names |= {name for g in groups if len({part for _, part in g}) >= licences.CONTAINED * len(parts)}
+        return names
+
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates).collect()
+    wanted = {(k, name) for k, text in enumerate(texts) for name in scanned(text)}
+    assert len(wanted) > 300 and {(r.doc_id, r.licence) for r in found} == wanted
+
+
 def test_licences_are_found_anywhere_in_a_text(spark, odd_docs):
     filler = [f"word{k}" for k in range(40)]
     rows, planted = [], {}
