@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 import test_listings as crawl
+from pyspark.sql import functions as F
 
 from showbill.plans import jobs, listings, shows
 from showbill.sources import tables as tb
@@ -113,9 +114,8 @@ def test_progress_counts_every_window(spark, data_dir):
 def test_distinct_catalog_names_are_about_right(spark, mid_dir):
     from showbill.plans import events
 
-    names = Inputs(spark, mid_dir).event_catalog.selectExpr("state_code", "event.name AS name").distinct().collect()
-    found = events.approx_catalog_names(spark, mid_dir)
-    state, estimate = found.columns[:2]
-    for r in found.where(found[state].isNotNull()).collect():
-        true = sum(n.state_code == r[state] and n.name is not None for n in names)
-        assert abs(r[estimate] - true) <= max(2, 0.15 * true)
+    names = Inputs(spark, mid_dir).event_catalog.selectExpr("state_code", "nullif(lower(trim(event.name)), '') AS name").distinct()
+    true = {r.state_code: r.n for r in names.groupBy("state_code").agg(F.count("name").alias("n")).collect()}
+    found = {r.state_code: r.names for r in events.approx_catalog_names(spark, mid_dir).collect()}
+    assert found.keys() == true.keys() and max(true.values()) > 50
+    assert all(abs(found[state] - n) <= 0.05 * n for state, n in true.items())
