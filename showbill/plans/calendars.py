@@ -189,10 +189,8 @@ def period(name: str) -> Column:
 def event_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of dates that ticketing requests asked for and no answer covers, per state."""
     decoded = ev.decode_responses(Inputs(spark, data_dir).event_responses)
-    body = rs.json_value("body")
-    total = F.try_variant_get(body, "$.page.totalElements", "bigint")
     dates = F.transform("events", lambda e: F.try_to_date(F.try_variant_get(e, "$.dates.start.localDate", "string"), "yyyy-MM-dd"))
-    cut_off = F.coalesce(total > F.size("events"), F.lit(False))
+    cut_off = F.coalesce(F.col("total") > F.size("events"), F.lit(False))
     start, end = period("start_param"), period("end_param")
     first = F.date_add(F.to_date(start), F.when(start > F.to_date(start).cast("timestamp"), 1).otherwise(0))
     last = F.date_sub(F.to_date(end), 1)
@@ -207,21 +205,31 @@ def event_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     days = asked.select("state_code", "open_from", F.explode(F.sequence("first", "last")).alias("day"))
     answered = F.max(F.coalesce(F.col("day") < F.col("open_from"), F.lit(False)))
     missing = days.groupBy("state_code", "day").agg(answered.alias("answered")).where("not answered")
-    # Consecutive dates share their distance from their rank.
+    # Consecutive dates share their distance from their rank.  Each date of a state is here once, however many requests ask for it.
     rank = F.row_number().over(Window.partitionBy("state_code").orderBy("day"))
     runs = missing.withColumn("run", F.date_sub("day", rank)).groupBy("state_code", "run")
     return runs.agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").cast("int").alias("days")).drop("run")
 
 
-def covered_periods(requests: DataFrame) -> DataFrame:
-    """Requested periods (state_code, start, end) of a state joined where they touch or overlap."""
-    in_order = Window.partitionBy("state_code").orderBy("start", "end")
+def joined_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Periods (start, end) with equal ``keys`` joined where they touch or overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = requests.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    grouped = marked.withColumn("run", F.sum("opens").over(in_order)).groupBy("state_code", "run")
+    marked = periods.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    grouped = marked.withColumn("run", F.sum("opens").over(in_order)).groupBy(*keys, "run")
     return grouped.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
+def covered_periods(requests: DataFrame) -> DataFrame:
+    """Requested periods (state_code, start, end) of a state joined where they touch or overlap.
+
+    Those that begin on one day are joined first, so a state asked for very
+    often brings only a few rows a day to the task that joins its days.
+    """
+    by_day = joined_periods(requests.distinct().withColumn("day", F.to_date("start")), "state_code", "day")
+    return joined_periods(by_day.drop("day"), "state_code")
+
+
 def events_of_periods(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """US music events of the catalog that start in a requested period of their state, each once."""
     music = catalog.where((F.col("country_code") == "US") & ev.is_music())

@@ -5,7 +5,7 @@ genre (of the first classification), low_price and high_price (of the first
 price range), and venue, city, state, address, lat and lon (of the first
 venue; coordinates stay text).  A missing leaf gives NULL.
 
-API bodies are decoded with ``json_value`` and read per field with
+API bodies are decoded with ``with_json_value`` and read per field with
 ``try_variant_get``, so one malformed event or field never fails the job.  An
 event without its ``dates.start`` object, a genre object on its first
 classification, a first venue, or that venue's city, state, address or
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from showbill.functions import text as tx
 from showbill.operators.sequence import pair_with_previous
-from showbill.sources.responses import json_value
+from showbill.sources.responses import with_json_value
 from showbill.sources.tables import Inputs
 
 EVENT_COLUMNS = ["name", "date", "genre", "low_price", "high_price", "venue", "city", "state", "address", "lat", "lon"]
@@ -187,17 +187,17 @@ def _is_object(event: Column, path: str) -> Column:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add ``status`` (null / corrupt / empty / ok) and ``events`` (array of variants)."""
-    # As the output of a generator the value is parsed once, not again in every expression and filter on it.
-    parsed = responses.select("*", F.explode(F.array(json_value("body"))).alias("_v"))
-    events = F.try_variant_get(F.col("_v"), "$._embedded.events", "array<variant>")
+    """Add ``status`` (null / corrupt / empty / ok), ``events`` (array of variants) and ``total``, the events that match the request."""
+    parsed = with_json_value(responses)
+    events = F.try_variant_get("value", "$._embedded.events", "array<variant>")
+    total = F.try_variant_get("value", "$.page.totalElements", "bigint")
     status = (
         F.when(F.col("body").isNull(), "null")
-        .when(F.col("_v").isNull(), "corrupt")
+        .when(F.col("value").isNull(), "corrupt")
         .when(events.isNull(), "empty")
         .otherwise("ok")
     )
-    return parsed.select(*responses.columns, status.alias("status"), F.when(status == "ok", events).alias("events"))
+    return parsed.select(*responses.columns, status.alias("status"), F.when(status == "ok", events).alias("events"), total.alias("total"))
 
 
 def scan_event_responses_df(responses: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def run_quarantine_job(inputs: Inputs, out_dir: str) -> dict[str, str]:
     names = ("fetch_rejects", "corrupt_responses", "empty_responses", "event_rejects")
     paths = {name: os.path.join(out_dir, name) for name in names}
     write_table(pg.fetch_rejects(inputs.site_pages), paths["fetch_rejects"])
-    decoded = ev.decode_responses(inputs.event_responses).drop("events")
+    decoded = ev.decode_responses(inputs.event_responses).drop("events", "total")
     write_table(decoded.where(F.col("status") == "corrupt"), paths["corrupt_responses"])
     write_table(decoded.where(F.col("status").isin("null", "empty")).drop("body"), paths["empty_responses"])
     write_table(ev.ticketed_event_rejects(inputs.event_responses), paths["event_rejects"])

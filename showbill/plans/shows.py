@@ -255,7 +255,7 @@ def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     names = ListingBuild(inputs, with_cost=False).listings().where(F.col("name").isNotNull() & (F.col("name") != ""))
     counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("listings"))
-    answered = inputs.search_responses.where(rs.search_items().isNotNull()).select(F.col("query").alias("name"))
+    answered = rs.with_json_value(inputs.search_responses).where(rs.search_items().isNotNull()).select(F.col("query").alias("name"))
     return counts.join(answered, "name", "left_anti")
 
 
@@ -264,5 +264,5 @@ def pending_related(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     matched = _all_enriched(spark, data_dir, "ci").where(F.col("matched"))
     counts = matched.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listings"))
-    answered = inputs.related_responses.where(rs.related_items().isNotNull()).select("artist_id")
+    answered = rs.with_json_value(inputs.related_responses).where(rs.related_entries().isNotNull()).select("artist_id")
     return counts.join(answered, "artist_id", "left_anti")

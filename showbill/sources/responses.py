@@ -28,17 +28,25 @@ def json_value(body: str) -> Column:
     return F.when((F.size(values) == 1) & in_object.isNotNull(), F.get(values, 0))
 
 
+def with_json_value(rows: DataFrame) -> DataFrame:
+    """``rows`` with the JSON value of their ``body`` as ``value``.
+
+    As the output of a generator the value is parsed once, not again in every expression and filter on it.
+    """
+    return rows.select("*", F.explode(F.array(json_value("body"))).alias("value"))
+
+
 def _field(element: Column, name: str, type_: str = "string") -> Column:
     return F.try_variant_get(element, f"$.{name}", type_)
 
 
-def search_items(body: str = "body") -> Column:
-    """``artists.items`` of a search body as ranked structs (id, name, genres).
+def search_items(value: str = "value") -> Column:
+    """``artists.items`` of a search answer as ranked structs (id, name, genres).
 
-    NULL when the body does not parse or has no ``artists.items`` list; a
-    field of the wrong type is NULL on its own without hiding the hit.
+    NULL when the value is NULL or has no ``artists.items`` list; a field of
+    the wrong type is NULL on its own without hiding the hit.
     """
-    items = F.try_variant_get(json_value(body), "$.artists.items", "array<variant>")
+    items = F.try_variant_get(value, "$.artists.items", "array<variant>")
     return F.transform(
         items,
         lambda e: F.struct(
@@ -49,27 +57,30 @@ def search_items(body: str = "body") -> Column:
     )
 
 
-def related_items(body: str = "body") -> Column:
-    """``artists`` of a related-artists body as (id, name) structs; NULL for
-    error objects and malformed bodies."""
-    items = F.try_variant_get(json_value(body), "$.artists", "array<variant>")
-    return F.transform(items, lambda e: F.struct(_field(e, "id").alias("id"), _field(e, "name").alias("name")))
+def related_entries(value: str = "value") -> Column:
+    """``artists`` of a related-artists answer; NULL for error objects and malformed bodies."""
+    return F.try_variant_get(value, "$.artists", "array<variant>")
 
 
 def listed_genres(search_responses: DataFrame, related_responses: DataFrame) -> DataFrame:
     """Each artist's different non-empty genres in all current answers: artist_id, genre."""
     hits = search_hits(search_responses).select("artist_id", "genres")
-    usable = related_responses.where(related_items().isNotNull()).select("artist_id", "fetched_at", "body")
-    listed = F.explode(F.try_variant_get(json_value("body"), "$.artists", "array<variant>"))
-    related = _latest(usable, "artist_id", "fetched_at").select(listed.alias("e"))
+    related = latest_related(related_responses).select(F.explode(related_entries()).alias("e"))
     related = related.select(_field(F.col("e"), "id").alias("artist_id"), _field(F.col("e"), "genres", "array<string>").alias("genres"))
     each = hits.union(related).select("artist_id", F.explode("genres").alias("genre"))
     return each.where("artist_id is not null and genre != ''").distinct()
 
 
 def _latest(rows: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The latest row of each key: key, time and ``value``."""
     picked = rows.groupBy(key).agg(F.max(F.struct(time_col, "body")).alias("v"))
-    return picked.select(key, F.col(f"v.{time_col}").alias(time_col), F.col("v.body").alias("body"))
+    return with_json_value(picked.select(key, f"v.{time_col}", "v.body")).drop("body")
+
+
+def latest_related(related_responses: DataFrame) -> DataFrame:
+    """Per artist, its latest response holding an ``artists`` list: artist_id, fetched_at, value."""
+    usable = with_json_value(related_responses).where(related_entries().isNotNull())
+    return _latest(usable, "artist_id", "fetched_at")
 
 
 def search_answers(search_responses: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def search_answers(search_responses: DataFrame) -> DataFrame:
 
     ``items`` is NULL when the answer parses but has no ``artists.items`` list.
     """
-    parsable = search_responses.where(json_value("body").isNotNull()).select("query", "searched_at", "body")
+    parsable = with_json_value(search_responses).where("value is not null")
     return _latest(parsable, "query", "searched_at").select("query", "searched_at", search_items().alias("items"))
 
 
@@ -94,9 +105,9 @@ def search_hits(search_responses: DataFrame) -> DataFrame:
 
 
 def related_answers(related_responses: DataFrame) -> DataFrame:
-    """Per artist, its latest response holding an ``artists`` list: artist_id, items."""
-    usable = related_responses.where(related_items().isNotNull()).select("artist_id", "fetched_at", "body")
-    return _latest(usable, "artist_id", "fetched_at").select("artist_id", related_items().alias("items"))
+    """Per artist, the (id, name) entries of its latest response holding an ``artists`` list: artist_id, items."""
+    entries = F.transform(related_entries(), lambda e: F.struct(_field(e, "id").alias("id"), _field(e, "name").alias("name")))
+    return latest_related(related_responses).select("artist_id", entries.alias("items"))
 
 
 def related_edges(related_responses: DataFrame) -> DataFrame:

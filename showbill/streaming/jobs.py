@@ -138,7 +138,7 @@ def start_search_cache_stream(spark: SparkSession, folder: str, out_dir: str, av
     table stays until the next one is, and a batch that runs again repeats its result.
     """
     responses = read_stream(spark, folder, "search_responses", files_per_batch=files_per_batch)
-    parsable = responses.where(rs.json_value("body").isNotNull()).select("query", "searched_at", "body")
+    parsable = rs.with_json_value(responses).where("value is not null").select("query", "searched_at", "body")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for before in complete_tables(batch.sparkSession, _answer_slot(out_dir, batch_id - 1)):
@@ -184,7 +184,7 @@ def start_ticketed_events_stream(spark: SparkSession, folder: str, out_dir: str,
             batch_id,
         )
         _write_batch(events.where(F.size("errors") > 0), os.path.join(out_dir, "rejects"), batch_id)
-        decoded = ev.decode_responses(batch).drop("events")
+        decoded = ev.decode_responses(batch).drop("events", "total")
         _write_batch(decoded.where(F.col("status") == "corrupt"), os.path.join(out_dir, "corrupt_bodies"), batch_id)
         _write_batch(decoded.where(F.col("status").isin("null", "empty")), os.path.join(out_dir, "empty_bodies"), batch_id)
         batch.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import random
 
 import pytest
 import test_listings as crawl
@@ -115,3 +116,17 @@ def test_a_page_without_shows_loses_its_earlier_file(spark, data_dir, tmp_path):
     calendars.export_venue_calendars(calendars.ListingBuild(inputs.replace(site_pages=emptied), calendars.METRO_LAYOUTS), folder)
     files = {f.split("venue_id=")[1].split("/")[0]: open(f, encoding="utf-8").read().splitlines() for f in glob.glob(f"{folder}/*/*/*.csv")}
     assert files["1"] == [",".join(calendars.CALENDAR_FILE_COLUMNS)] and sorted(len(f) for f in files.values()) == [1, 3]
+
+
+def test_joined_periods_equal_brute_force(spark):
+    pick, start = random.Random(4), dt.datetime(2023, 1, 1)
+    hours = [(pick.choice(["DC", "NC"]), a := pick.randint(0, 2000), a + pick.choice([1, 3, 30, 100])) for _ in range(120)]
+    hours += hours[:20] + [("NC", 5000, 5024), ("NC", 5024, 5025)]
+    at = lambda hour: start + dt.timedelta(hours=hour)
+    table = spark.createDataFrame([(s, at(a), at(b)) for s, a, b in hours], "state_code string, start timestamp, end timestamp")
+    wanted = []
+    for state in ("DC", "NC"):
+        covered = {h for s, a, b in hours if s == state for h in range(a, b)}
+        firsts, lasts = (sorted(h for h in covered if h + step not in covered) for step in (-1, 1))
+        wanted += [(state, at(a), at(b + 1)) for a, b in zip(firsts, lasts, strict=True)]
+    assert rows(calendars.covered_periods(table)) == sorted(wanted, key=repr) and len(wanted) > 10
