@@ -29,6 +29,7 @@ from showbill.functions import text as tx
 from showbill.operators.extract import card_rows, parse_listing_pages, ticket_prices
 from showbill.operators.index import explode_indexed
 from showbill.operators.reuse import materialize
+from showbill.session import small_batches
 from showbill.sources import pages as pg
 from showbill.sources.tables import Inputs
 
@@ -74,7 +75,8 @@ class ListingBuild:
         with_tickets = self.with_cost and "songbyrd" in self.layouts
         routed = pg.crawl_pages(self.inputs.site_pages, self.inputs.venues, self.layouts, with_tickets)
         newest = pg.newest_versions(parse_listing_pages(routed), PARSED_KEYS)
-        return materialize(card_rows(newest, fix=self.fix).drop("cards"))
+        with small_batches(self.inputs.spark):
+            return materialize(card_rows(newest, fix=self.fix).drop("cards"))
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +84,21 @@ def build_session(
     return spark
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand at most :data:`ARROW_BATCH_ROWS` rows at once to Python, whatever the session's setting."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if 0 < int(before) <= ARROW_BATCH_ROWS:
+        yield
+        return
+    spark.conf.set(setting, str(ARROW_BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
