@@ -74,14 +74,15 @@ def link_rank(edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: floa
     Duplicate edges and self-links are removed; every vertex starts at 1/N;
     each step gives (1 - d)/N + d * (inbound share + dangling mass / N).
     The dangling mass is summed while a round's scores are stored, so a round
-    is one job.
+    is one job.  All tables grow with the graph, so joins are merge joins: a
+    broadcast would bring one of them to the driver in every round.
     """
     links = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = materialize(links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    weighted = materialize(links.join(out_degree.hint("merge"), "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     vertices = materialize(
-        ends.join(out_degree.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left").select(
+        ends.join(out_degree.select(F.col("src").alias("id"), F.lit(False).alias("dangling")).hint("merge"), "id", "left").select(
             "id", F.coalesce("dangling", F.lit(True)).alias("dangling")
         )
     )
@@ -90,12 +91,12 @@ def link_rank(edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: floa
     dangling = ends_here / max(n, 1)
     for _ in range(iterations if n else 0):
         inbound = (
-            weighted.join(scores.select("id", "score"), weighted["src"] == scores["id"])
+            weighted.join(scores.select("id", "score").hint("merge"), weighted["src"] == scores["id"])
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("w")).alias("share"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        following = vertices.join(inbound, vertices["id"] == inbound["dst"], "left").select(
+        following = vertices.join(inbound.hint("merge"), vertices["id"] == inbound["dst"], "left").select(
             "id", "dangling", (F.lit(base) + damping * F.coalesce("share", F.lit(0.0))).alias("score")
         )
         mass = Observation()

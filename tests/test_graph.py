@@ -6,6 +6,7 @@ from collections import deque
 
 import pytest
 
+from showbill.operators.reuse import materialize
 from showbill.plans import graph as G
 
 EDGES = [
@@ -59,3 +60,19 @@ def test_link_rank_matches_power_iteration(edges):
     for v in vertices:
         assert got[v] == pytest.approx(score[v], rel=1e-9)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_link_rank_brings_no_table_to_the_driver(edges, monkeypatch, capsys):
+    stored = []
+
+    def recorded(df):
+        stored.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(G, "materialize", recorded)
+    G.link_rank(edges, iterations=2)
+    capsys.readouterr()
+    for df in stored:
+        df.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
